@@ -46,7 +46,7 @@ def decode_transactions(messages: DataFrame, keep_value: bool = False) -> DataFr
     return df.select(*cols)
 
 
-def usable_transaction(df: DataFrame) -> Column:
+def usable_transaction(df: DataFrame | None = None) -> Column:
     """The monitor can use a transaction when its id, amount, fraud class and event time are known."""
     return (
         F.col("transaction_id").isNotNull()
@@ -72,11 +72,12 @@ def decode_card_transactions(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_sensors(messages: DataFrame) -> DataFrame:
+def decode_sensors(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Sensor readings with ``sensor_id, temperature, vibration, label`` (NaN and wrong types NULL)."""
     p = J.parse_fields("value", SENSOR_FIELDS)
     return messages.withColumn("_p", p).select(
         *_key(messages),
+        *([F.col("value")] if keep_value else []),
         J.is_object("_p").alias("is_object"),
         J.as_string("_p.sensor_id").alias("sensor_id"),
         J.as_double("_p.temperature").alias("temperature"),
