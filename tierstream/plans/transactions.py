@@ -25,8 +25,14 @@ TXN_TABLE = "txn_feed"
 
 TXN_COLUMNS = ["topic", "partition", "offset", "ts", "transaction_id", "amount", "edge_node", "fraud", "score", "timestamp"]
 
-_fraud = F.col("fraud") > 0
-_frauds = F.count_if(_fraud).alias("frauds")
+
+
+def _is_fraud():
+    return F.col("fraud") > 0
+
+
+def _frauds():
+    return F.count_if(_is_fraud()).alias("frauds")
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +71,10 @@ def fraud_only_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpis_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency: transactions, frauds, total and blocked amounts, blocked share of the amount."""
     t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull())
-    blocked_amount = F.when(_fraud, F.col("amount"))
+    blocked_amount = F.when(_is_fraud(), F.col("amount"))
     agg = t.groupBy("edge_node").agg(
         F.count(F.lit(1)).alias("transactions"),
-        _frauds,
+        _frauds(),
         money_total("amount").alias("total_amount"),
         money_total(blocked_amount).alias("blocked_amount"),
         exact_sum("amount").cast("double").alias("_total"),
@@ -83,14 +89,14 @@ def kpis_by_agency_day(spark: SparkSession, data_dir: str) -> DataFrame:
     t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull() & F.col("timestamp").isNotNull())
     t = t.withColumn("day", epoch_utc_date("timestamp")).filter(F.col("day").isNotNull())
     return t.groupBy("edge_node", "day").agg(
-        F.count(F.lit(1)).alias("transactions"), _frauds, money_total("amount").alias("total_amount")
+        F.count(F.lit(1)).alias("transactions"), _frauds(), money_total("amount").alias("total_amount")
     )
 
 
 def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, frauds, amount and fraud rate by UTC hour of day of the event time."""
     t = transactions(spark, data_dir).withColumn("hour", epoch_utc_hour("timestamp")).filter(F.col("hour").isNotNull())
-    agg = t.groupBy("hour").agg(F.count(F.lit(1)).alias("transactions"), _frauds, money_total("amount").alias("total_amount"))
+    agg = t.groupBy("hour").agg(F.count(F.lit(1)).alias("transactions"), _frauds(), money_total("amount").alias("total_amount"))
     return agg.withColumn("fraud_rate", F.col("frauds") / F.col("transactions"))
 
 
@@ -108,7 +114,7 @@ def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     t = transactions(spark, data_dir).withColumn("risk_score", M.risk_score()).filter(F.col("risk_score").isNotNull())
     bin_start = (F.col("risk_score") - F.pmod(F.col("risk_score"), F.lit(5.0))) + F.lit(0.0)
     return t.groupBy(bin_start.alias("bin_start")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(_fraud).alias("blocked")
+        F.count(F.lit(1)).alias("messages"), F.count_if(_is_fraud()).alias("blocked")
     )
 
 
@@ -134,7 +140,7 @@ def fraud_counts_by_window(spark: SparkSession, data_dir: str, width_seconds: in
     t = transactions(spark, data_dir).withColumn("window_start", epoch_window_start("timestamp", width_seconds))
     t = t.filter(F.col("window_start").isNotNull())
     return t.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("transactions"), _frauds, money_total("amount").alias("total_amount")
+        F.count(F.lit(1)).alias("transactions"), _frauds(), money_total("amount").alias("total_amount")
     )
 
 
@@ -153,7 +159,7 @@ def fraud_rate_sliding_windows(
         F.col("timestamp").isNotNull() & F.col("edge_node").isNotNull() & F.col("fraud").isNotNull()
     )
     steps = t.withColumn("_step", epoch_window_start("timestamp", slide_seconds)).filter(F.col("_step").isNotNull())
-    steps = steps.groupBy("edge_node", "_step").agg(F.count(F.lit(1)).alias("_n"), F.count_if(_fraud).alias("_f"))
+    steps = steps.groupBy("edge_node", "_step").agg(F.count(F.lit(1)).alias("_n"), F.count_if(_is_fraud()).alias("_f"))
     fanned = steps.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1)))).withColumn(
         "window_start", F.timestamp_micros(F.unix_micros("_step") - F.col("_k").cast("bigint") * F.lit(slide_seconds * 1_000_000))
     )
@@ -166,7 +172,7 @@ def fraud_rate_sliding_windows(
 def agency_burst_sessions(spark: SparkSession, data_dir: str, gap: float = 2.0) -> DataFrame:
     """Per agency, bursts of transactions separated by more than ``gap`` seconds of event-time silence."""
     t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull() & F.col("timestamp").isNotNull())
-    s = gap_sessions(t, "edge_node", "timestamp", gap, sums={"frauds": F.when(_fraud, 1).otherwise(0)})
+    s = gap_sessions(t, "edge_node", "timestamp", gap, sums={"frauds": F.when(_is_fraud(), 1).otherwise(0)})
     return s.select(
         "edge_node", "session_start", "session_end",
         F.col("events").alias("transactions"), F.col("frauds").cast("bigint").alias("frauds"),
