@@ -43,5 +43,5 @@ def running_totals(
     joined = base.join(prefixes, keys)
     return joined.select(
         *[c for c in df.columns],
-        *[(F.col(f"_bp_{n}") + F.sum(f"_v_{n}").over(inside)).alias(n) for n in names],
+        *[(F.col(f"_bp_{n}") + F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0))).alias(n) for n in names],
     )
