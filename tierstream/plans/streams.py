@@ -29,6 +29,12 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _landed(spark: SparkSession, data_dir: str, table: str, run: str) -> DataFrame:
+    """Land the feed exactly once (first stage), then stream the landed files (second stage)."""
+    _run(landing.dedupe_messages(_feed(spark, data_dir, table), f"{run}/landed", f"{run}/checkpoint-landing", True))
+    return landing.read_landed_stream(spark, f"{run}/landed")
+
+
 def land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions table (unknown keys in ``extra``); unusable messages go to quarantine."""
     run = work_dir(spark, "land_transactions")
@@ -94,7 +100,7 @@ def card_transaction_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fog(spark: SparkSession, data_dir: str, name: str, strict: bool) -> DataFrame:
     run = work_dir(spark, name)
     topics = FileTopics(f"{run}/topics")
-    _run(models.fog_local_model(_feed(spark, data_dir, "sensor_feed"), topics, f"{run}/model", f"{run}/checkpoint", strict=strict, available_now=True))
+    _run(models.fog_local_model(_landed(spark, data_dir, "sensor_feed", run), topics, f"{run}/model", f"{run}/checkpoint", strict=strict, available_now=True))
     return latest_per_key(spark, f"{run}/model", ["node_id"]).select(
         "node_id", "readings", "anomalies", "avg_temp", "avg_vib", "weight"
     )
@@ -113,14 +119,14 @@ def fog_local_model_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cloud job: the global weight after the last micro-batch."""
     run = work_dir(spark, "cloud_global_model")
-    _run(models.cloud_global_model(_feed(spark, data_dir, "weight_feed"), f"{run}/global", f"{run}/checkpoint", available_now=True))
+    _run(models.cloud_global_model(_landed(spark, data_dir, "weight_feed", run), f"{run}/global", f"{run}/checkpoint", available_now=True))
     return last_batch(spark, f"{run}/global").select("messages", "global_weight")
 
 
 def stream_local_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running means per node; the final state after the whole feed."""
     run = work_dir(spark, "stream_local_means")
-    _run(models.stream_local_means(_feed(spark, data_dir, "sensor_feed"), f"{run}/means", f"{run}/checkpoint", available_now=True))
+    _run(models.stream_local_means(_landed(spark, data_dir, "sensor_feed", run), f"{run}/means", f"{run}/checkpoint", available_now=True))
     return latest_per_key(spark, f"{run}/means", ["node"]).select("node", "readings", "avg_temp", "avg_vib")
 
 
@@ -129,7 +135,7 @@ def stream_fraud_kpis(
 ) -> DataFrame:
     """The monitor's KPI row after the last micro-batch of the live stream."""
     run = work_dir(spark, "stream_fraud_kpis")
-    _run(monitor.stream_fraud_kpis(_feed(spark, data_dir, "txn_feed"), f"{run}/kpis", f"{run}/checkpoint", classes, agencies, available_now=True))
+    _run(monitor.stream_fraud_kpis(_landed(spark, data_dir, "txn_feed", run), f"{run}/kpis", f"{run}/checkpoint", classes, agencies, available_now=True))
     return last_batch(spark, f"{run}/kpis").select("n_transactions", "n_frauds", "total_amount", "active_agencies")
 
 

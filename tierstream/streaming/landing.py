@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tierstream.functions.timeparts import utc_date
@@ -137,8 +138,33 @@ def land_weight_messages(stream: DataFrame, target: str, quarantine: str, checkp
     return land_typed(stream, decode, usable, reason, columns, target, quarantine, checkpoint, available_now)
 
 
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("value", T.BinaryType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("timestampType", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField(DAY, T.DateType()),
+    ]
+)
+
+
+def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of an exactly-once landed feed as they are committed."""
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def dedupe_messages(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Land raw messages exactly once per (topic, partition, offset), payload bytes unchanged."""
+    """Land raw messages exactly once per (topic, partition, offset), payload bytes unchanged.
+
+    This is the input of the stateful jobs: they then need no dedupe state.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_once(_with_day(batch), batch_id, target, MESSAGE_KEY, [DAY])

@@ -1,8 +1,9 @@
 """The federated model as streams: fog nodes publish local weights, the cloud averages them.
 
-Fog job: one grouped query serves every node. Readings are deduplicated by
-message (state kept only for ``lateness`` of broker time), grouped by the node
-that owns the topic, and emitted in ``update`` mode, so each micro-batch
+Fog job: one grouped query serves every node. Its input is the exactly-once
+landed feed (each message once, see ``landing.dedupe_messages``), so the only
+streaming state is one row per node. Readings are grouped by the node that owns
+the topic and emitted in ``update`` mode, so each micro-batch
 publishes one weight for every node that received rows in it and none for idle
 nodes (republishing idle nodes would move the cloud's mean). Publication and the
 node table are keyed by batch id, so a replayed batch publishes nothing twice.
@@ -24,12 +25,19 @@ from tierstream.sources.feeds import MESSAGE_KEY
 from tierstream.sources.transport import FileTopics
 from tierstream.streaming.sinks import write_batch
 
-DEFAULT_LATENESS = "3 days"
 WEIGHTS_TOPIC = "model-weights"
 
 
-def dedupe_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Drop repeated landings of a message; state is kept for ``lateness`` of broker time."""
+def dedupe_stream(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Optionally drop repeated landings inside the stream itself.
+
+    With ``lateness`` (for sources whose broker times arrive nearly in order)
+    duplicates are dropped with state kept for that much broker time; a message
+    older than the watermark would be dropped too, so the default is no
+    in-stream dedupe and an exactly-once landed feed as input.
+    """
+    if lateness is None:
+        return stream
     return stream.withWatermark("ts", lateness).dropDuplicates([*MESSAGE_KEY, "ts"])
 
 
@@ -53,7 +61,7 @@ def _means(df: DataFrame) -> DataFrame:
 
 
 def stream_local_means(
-    sensor_stream: DataFrame, target: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = False
+    sensor_stream: DataFrame, target: str, checkpoint: str, lateness: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Running means per node (topic text after ``sensor-data-``), updated rows written per micro-batch."""
     readings = decode_sensors(dedupe_stream(sensor_stream, lateness)).withColumn("node", S.node_of("topic"))
@@ -73,7 +81,7 @@ def fog_local_model(
     checkpoint: str,
     strict: bool = False,
     samples: str = "one",
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Per node fog-K (topic ``sensor-data-node-K``): cumulative means and the weight it publishes.
@@ -103,7 +111,7 @@ def fog_local_model(
 
 
 def cloud_global_model(
-    weight_stream: DataFrame, target: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = False
+    weight_stream: DataFrame, target: str, checkpoint: str, lateness: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Unweighted mean of every weight message so far; the one-row result is written after every batch."""
     w = decode_weights(dedupe_stream(weight_stream, lateness))

@@ -1,7 +1,7 @@
 """The fraud monitor on the live transactions stream.
 
-* KPIs: messages are deduplicated (state bounded by ``lateness``), filtered,
-  and counted per agency; the aggregate state has one row per listed agency,
+* KPIs: the input is the exactly-once landed feed; messages are filtered and
+  counted per agency, so the aggregate state has one row per listed agency,
   however many transactions arrive. Each micro-batch rolls those rows up into
   the KPI row, keyed by batch id.
 * Latest rows: each micro-batch merges the previous snapshot (n rows) with the
@@ -26,7 +26,7 @@ from tierstream.functions.numeric import SUM_DECIMAL
 from tierstream.operators import monitor as M
 from tierstream.operators.decode import decode_transactions, usable_transaction
 from tierstream.sources.feeds import MESSAGE_KEY
-from tierstream.streaming.models import DEFAULT_LATENESS, dedupe_stream
+from tierstream.streaming.models import dedupe_stream
 from tierstream.streaming.sinks import land_once, read_if_exists, write_batch
 
 ARRIVAL = ("ts", "partition", "offset")
@@ -44,7 +44,7 @@ def stream_fraud_kpis(
     checkpoint: str,
     classes: Sequence[int] = M.DEFAULT_CLASSES,
     agencies: Sequence[str] = M.DEFAULT_AGENCIES,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Keep the four monitor KPIs current; one KPI row is written per micro-batch."""
