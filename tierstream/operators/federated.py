@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,30 +37,46 @@ def scaled_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _logit(w: dict[str, F.Column]) -> F.Column:
-    return w["b"] + w["wt"] * F.col("x_t") + w["wv"] * F.col("x_v")
-
-
-def _gradients(data: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per node: mean log-loss gradient at the node's current weights (one aggregation pass)."""
+def _newton_terms(data: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per node: mean gradient and Hessian of the log-loss at the node's weights (one aggregation pass)."""
     joined = data.join(weights, "node_id")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_logit({"b": F.col("b"), "wt": F.col("wt"), "wv": F.col("wv")})))
-    err = p - F.col("y")
-    return joined.groupBy("node_id").agg(
-        F.avg(err).alias("gb"), F.avg(err * F.col("x_t")).alias("gt"), F.avg(err * F.col("x_v")).alias("gv")
-    )
+    z = F.col("b") + F.col("wt") * F.col("x_t") + F.col("wv") * F.col("x_v")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    err, curv = p - F.col("y"), p * (F.lit(1.0) - p)
+    xs = {"b": F.lit(1.0), "t": F.col("x_t"), "v": F.col("x_v")}
+    grads = [F.avg(err * x).alias(f"g_{k}") for k, x in xs.items()]
+    keys = list(xs)
+    hess = [F.avg(curv * xs[a] * xs[b]).alias(f"h_{a}{b}") for i, a in enumerate(keys) for b in keys[i:]]
+    return joined.groupBy("node_id").agg(*grads, *hess)
+
+
+def _newton_step(w: dict[str, float], row, ridge: float) -> dict[str, float]:
+    keys = ["b", "t", "v"]
+    g = np.array([row[f"g_{k}"] for k in keys])
+    h = np.zeros((3, 3))
+    for i, a in enumerate(keys):
+        for j in range(i, 3):
+            h[i, j] = h[j, i] = row[f"h_{a}{keys[j]}"]
+    # L2-regularised log-loss (the bias is not penalised): strictly convex, so Newton converges.
+    penalty = np.diag([0.0, ridge, ridge])
+    current = np.array([w["b"], w["wt"], w["wv"]])
+    step = np.linalg.solve(h + penalty + 1e-9 * np.eye(3), g + penalty @ current)
+    return {"b": float(w["b"] - step[0]), "wt": float(w["wt"] - step[1]), "wv": float(w["wv"] - step[2])}
 
 
 def federated_logistic(
     data: DataFrame,
     rounds: int = 5,
-    local_steps: int = 10,
-    learning_rate: float = 2.0,
+    local_steps: int = 2,
+    ridge: float = 1e-2,
 ) -> tuple[dict[str, float], dict[str, dict[str, float]], dict[str, int]]:
     """Train with federated averaging; ``data`` has ``node_id, x_t, x_v, y``.
 
-    Returns the global weights, the last local weights of every node and the
-    node sample counts.
+    Each round every node starts from the global model and takes
+    ``local_steps`` Newton steps on its own data (gradient and Hessian come
+    from one grouped aggregation per step); the global model is then the
+    sample-weighted mean of the node models. Returns the global weights, the
+    last local weights of every node and the node sample counts.
     """
     spark = data.sparkSession
     data = data.select("node_id", "x_t", "x_v", F.col("y").cast("double").alias("y")).persist()
@@ -71,11 +89,8 @@ def federated_logistic(
             weights = spark.createDataFrame(
                 [(n, w["b"], w["wt"], w["wv"]) for n, w in local.items()], "node_id string, b double, wt double, wv double"
             )
-            for g in _gradients(data, weights).collect():
-                w = local[g["node_id"]]
-                w["b"] -= learning_rate * g["gb"]
-                w["wt"] -= learning_rate * g["gt"]
-                w["wv"] -= learning_rate * g["gv"]
+            for row in _newton_terms(data, weights).collect():
+                local[row["node_id"]] = _newton_step(local[row["node_id"]], row, ridge)
         total = sum(counts.values())
         global_w = {k: sum(local[n][k] * counts[n] for n in counts) / total for k in global_w}
     data.unpersist()

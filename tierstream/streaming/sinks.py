@@ -39,9 +39,13 @@ def land_once(
         cols = list(dict.fromkeys([*partition_by, *key]))
         earlier = existing.filter(F.col("batch_id") != F.lit(batch_id)).select(*cols)
         rows = rows.join(earlier, cols, "left_anti")
+    # Rebalance on the folder columns: each output folder gets few files, and AQE
+    # splits a folder too large for one task (a hot topic or day) over several.
+    out = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", *partition_by)
         .parquet(target)
