@@ -1,0 +1,53 @@
+"""Run a job and its reference SQL on the same tables and compare the results as multisets."""
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ("txn_feed", "sensor_feed", "weight_feed", "card_history")
+
+
+def run_sql(data_dir, text):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    cur = con.execute(text)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, float) and v == 0.0:
+        return 0.0
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return float(a) == float(b)
+    return a == b
+
+
+def assert_same(spark_df, data_dir, text):
+    cols, duck_rows = run_sql(data_dir, text)
+    assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols]
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)

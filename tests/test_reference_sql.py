@@ -1,0 +1,28 @@
+import pytest
+
+from tests.reference_sql import assert_same
+from tierstream.plans import transactions as T
+
+TRANSACTION_JOBS = [
+    (T.fraud_monitor_kpis, T.FRAUD_MONITOR_KPIS_SQL),
+    (T.fraud_only_transactions, T.FRAUD_ONLY_TRANSACTIONS_SQL),
+    (T.kpis_by_agency, T.KPIS_BY_AGENCY_SQL),
+    (T.kpis_by_agency_day, T.KPIS_BY_AGENCY_DAY_SQL),
+    (T.hourly_fraud_profile, T.HOURLY_FRAUD_PROFILE_SQL),
+    (T.fraud_class_mix_by_agency, T.FRAUD_CLASS_MIX_BY_AGENCY_SQL),
+    (T.risk_score_histogram, T.RISK_SCORE_HISTOGRAM_SQL),
+    (T.top_agencies_by_blocked_amount, T.TOP_AGENCIES_BY_BLOCKED_AMOUNT_SQL),
+    (T.fraud_counts_by_window, T.FRAUD_COUNTS_BY_WINDOW_SQL),
+    (T.fraud_rate_sliding_windows, T.FRAUD_RATE_SLIDING_WINDOWS_SQL),
+    (T.agency_burst_sessions, T.AGENCY_BURST_SESSIONS_SQL),
+    (T.latest_rows_per_agency, T.LATEST_ROWS_PER_AGENCY_SQL),
+    (T.fraud_monitor_latest_rows, T.FRAUD_MONITOR_LATEST_ROWS_SQL),
+    (T.late_transactions, T.LATE_TRANSACTIONS_SQL),
+    (T.transaction_id_collisions, T.TRANSACTION_ID_COLLISIONS_SQL),
+    (T.amount_range_violations, T.AMOUNT_RANGE_VIOLATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,text", TRANSACTION_JOBS, ids=[j.__name__ for j, _ in TRANSACTION_JOBS])
+def test_transaction_jobs_match_sql(spark, odd_dir, job, text):
+    assert_same(job(spark, odd_dir), odd_dir, text)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tierstream.functions.numeric import exact_sum, money_total
 from tierstream.functions.timeparts import epoch_seconds, epoch_utc_date, epoch_utc_hour, epoch_window_start, utc_date
 from tierstream.operators import monitor as M
+from tierstream.plans import sqltext as sql
 from tierstream.operators.decode import decode_transactions
 from tierstream.operators.sessions import gap_sessions
 from tierstream.operators.topn import latest_n_per_group
@@ -248,3 +249,124 @@ def amount_range_violations(spark: SparkSession, data_dir: str, low: float = 50.
     return t.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "ts", "transaction_id", "edge_node", "amount", "reason"
     )
+
+
+# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+_TXN = sql.decoded("txn_feed", sql.TRANSACTION_FIELDS)
+_FRAUDS = "count(*) FILTER (WHERE fraud > 0)"
+_RISK = sql.py_round("(fraud * 25.0 + amount / 200.0)", 2)
+_ARRIVAL_DESC = 'ts DESC, "partition" DESC, "offset" DESC'
+
+FRAUD_MONITOR_KPIS_SQL = f"""WITH {_TXN}
+SELECT count(*) AS n_transactions, {_FRAUDS} AS n_frauds, {sql.money('amount')} AS total_amount,
+       count(DISTINCT edge_node) AS active_agencies
+FROM dec WHERE fraud IN (0, 1, 2, 3) AND edge_node IN ('nouakchott', 'rosso', 'kaedi')"""
+
+FRAUD_ONLY_TRANSACTIONS_SQL = f"""WITH {_TXN}
+SELECT topic, "partition", "offset", ts, transaction_id, amount, edge_node, fraud, score, "timestamp"
+FROM dec WHERE fraud > 0"""
+
+KPIS_BY_AGENCY_SQL = f"""WITH {_TXN}
+SELECT edge_node, count(*) AS transactions, {_FRAUDS} AS frauds, {sql.money('amount')} AS total_amount,
+       {sql.money('CASE WHEN fraud > 0 THEN amount END')} AS blocked_amount,
+       CASE WHEN CAST(sum(CAST(amount AS {sql.SUM_DECIMAL})) AS DOUBLE) <> 0
+            THEN coalesce(CAST(sum(CAST(CASE WHEN fraud > 0 THEN amount END AS {sql.SUM_DECIMAL})) AS DOUBLE), 0.0)
+                 / CAST(sum(CAST(amount AS {sql.SUM_DECIMAL})) AS DOUBLE) END AS blocked_share
+FROM dec WHERE edge_node IS NOT NULL GROUP BY edge_node"""
+
+KPIS_BY_AGENCY_DAY_SQL = f"""WITH {_TXN}
+SELECT edge_node, {sql.epoch_date('"timestamp"')} AS day, count(*) AS transactions, {_FRAUDS} AS frauds,
+       {sql.money('amount')} AS total_amount
+FROM dec WHERE edge_node IS NOT NULL AND {sql.epoch_date('"timestamp"')} IS NOT NULL
+GROUP BY 1, 2"""
+
+HOURLY_FRAUD_PROFILE_SQL = f"""WITH {_TXN}
+SELECT {sql.epoch_hour('"timestamp"')} AS hour, count(*) AS transactions, {_FRAUDS} AS frauds,
+       {sql.money('amount')} AS total_amount, {_FRAUDS} / count(*) AS fraud_rate
+FROM dec WHERE {sql.epoch_hour('"timestamp"')} IS NOT NULL GROUP BY 1"""
+
+FRAUD_CLASS_MIX_BY_AGENCY_SQL = f"""WITH {_TXN}
+SELECT edge_node, fraud, count(*) AS messages, {sql.money('amount')} AS total_amount,
+       count(*) / sum(count(*)) OVER (PARTITION BY edge_node) AS share
+FROM dec WHERE edge_node IS NOT NULL AND fraud IS NOT NULL GROUP BY edge_node, fraud"""
+
+RISK_SCORE_HISTOGRAM_SQL = f"""WITH {_TXN},
+scored AS (SELECT fraud, {_RISK} AS r FROM dec)
+SELECT (r - {sql.pmod('r', '5.0')}) + 0.0 AS bin_start, count(*) AS messages, {_FRAUDS} AS blocked
+FROM scored WHERE r IS NOT NULL GROUP BY 1"""
+
+TOP_AGENCIES_BY_BLOCKED_AMOUNT_SQL = f"""WITH {_TXN},
+per AS (
+  SELECT edge_node, coalesce(sum(CAST(amount AS {sql.SUM_DECIMAL})), 0) AS s, count(*) AS blocked
+  FROM dec WHERE fraud > 0 AND edge_node IS NOT NULL GROUP BY edge_node
+)
+SELECT CAST(row_number() OVER (ORDER BY s DESC, edge_node) AS INTEGER) AS rank_no, edge_node,
+       CAST(round(s, 2) AS DOUBLE) AS blocked_amount, blocked
+FROM per ORDER BY s DESC, edge_node LIMIT 10"""
+
+FRAUD_COUNTS_BY_WINDOW_SQL = f"""WITH {_TXN}
+SELECT {sql.epoch_window('"timestamp"', 300)} AS window_start, count(*) AS transactions, {_FRAUDS} AS frauds,
+       {sql.money('amount')} AS total_amount
+FROM dec WHERE {sql.epoch_window('"timestamp"', 300)} IS NOT NULL GROUP BY 1"""
+
+FRAUD_RATE_SLIDING_WINDOWS_SQL = f"""WITH {_TXN},
+steps AS (
+  SELECT edge_node, fraud, epoch_us({sql.epoch_window('"timestamp"', 900)}) AS step_us
+  FROM dec WHERE "timestamp" IS NOT NULL AND edge_node IS NOT NULL AND fraud IS NOT NULL
+)
+SELECT edge_node, make_timestamptz(step_us - k * 900000000) AS window_start, count(*) AS transactions,
+       {_FRAUDS} AS frauds, {_FRAUDS} / count(*) AS fraud_rate
+FROM steps, range(4) AS r(k) WHERE step_us IS NOT NULL GROUP BY 1, 2"""
+
+AGENCY_BURST_SESSIONS_SQL = f"""WITH {_TXN},
+flagged AS (
+  SELECT edge_node, "timestamp" AS t, fraud,
+         CASE WHEN lag("timestamp") OVER w IS NULL OR "timestamp" - lag("timestamp") OVER w > 2.0 THEN 1 ELSE 0 END AS new
+  FROM dec WHERE edge_node IS NOT NULL AND "timestamp" IS NOT NULL
+  WINDOW w AS (PARTITION BY edge_node ORDER BY "timestamp")
+),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY edge_node ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM flagged
+)
+SELECT edge_node, min(t) AS session_start, max(t) AS session_end, count(*) AS transactions, {_FRAUDS} AS frauds
+FROM numbered GROUP BY edge_node, sid"""
+
+LATEST_ROWS_PER_AGENCY_SQL = f"""WITH {_TXN},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY edge_node ORDER BY {_ARRIVAL_DESC}) AS rn,
+         count(*) OVER (PARTITION BY edge_node) AS n
+  FROM dec WHERE edge_node IS NOT NULL
+)
+SELECT edge_node, CAST(least(n, 40) - rn + 1 AS INTEGER) AS pos, topic, "partition", "offset", ts, transaction_id, amount, fraud
+FROM ranked WHERE rn <= 40"""
+
+FRAUD_MONITOR_LATEST_ROWS_SQL = f"""WITH {_TXN},
+latest AS (
+  SELECT * FROM dec WHERE fraud IN (0, 1, 2, 3) AND edge_node IN ('nouakchott', 'rosso', 'kaedi')
+  ORDER BY {_ARRIVAL_DESC} LIMIT 40
+)
+SELECT CAST(row_number() OVER (ORDER BY ts, "partition", "offset") AS INTEGER) AS pos,
+       topic, "partition", "offset", ts, transaction_id, amount, edge_node, fraud, score, "timestamp",
+       {_RISK} AS risk_score,
+       CASE WHEN fraud > 0 THEN 'BLOCKED' WHEN fraud <= 0 THEN 'APPROVED' END AS status,
+       {sql.epoch_hour('"timestamp"')} AS hour,
+       CAST(day({sql.epoch_date('"timestamp"')}) AS INTEGER) AS day,
+       CAST(month({sql.epoch_date('"timestamp"')}) AS INTEGER) AS month,
+       CAST(50 + 20 * fraud AS INTEGER) AS latency_ms
+FROM latest"""
+
+LATE_TRANSACTIONS_SQL = f"""WITH {_TXN}
+SELECT topic, "partition", "offset", transaction_id, edge_node, "timestamp", ts,
+       CAST(epoch_us(ts) AS DOUBLE) / 1e6 - "timestamp" AS lag_seconds
+FROM dec WHERE "timestamp" IS NOT NULL AND CAST(epoch_us(ts) AS DOUBLE) / 1e6 - "timestamp" > 60.0"""
+
+TRANSACTION_ID_COLLISIONS_SQL = f"""WITH {_TXN}
+SELECT transaction_id, count(*) AS messages,
+       count(DISTINCT struct_pack(a := amount, e := edge_node, f := fraud, s := score, t := "timestamp")) AS variants,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM dec WHERE is_object AND transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2"""
+
+AMOUNT_RANGE_VIOLATIONS_SQL = f"""WITH {_TXN}
+SELECT topic, "partition", "offset", ts, transaction_id, edge_node, amount,
+       CASE WHEN amount < 0 THEN 'negative' WHEN amount < 50 THEN 'low' ELSE 'high' END AS reason
+FROM dec WHERE amount < 50 OR amount > 5000"""
