@@ -26,3 +26,59 @@ TRANSACTION_JOBS = [
 @pytest.mark.parametrize("job,text", TRANSACTION_JOBS, ids=[j.__name__ for j, _ in TRANSACTION_JOBS])
 def test_transaction_jobs_match_sql(spark, odd_dir, job, text):
     assert_same(job(spark, odd_dir), odd_dir, text)
+
+
+from tierstream.plans import cards as C  # noqa: E402
+from tierstream.plans import quality as Q  # noqa: E402
+from tierstream.plans import sensors as S  # noqa: E402
+from tierstream.plans import streams as ST  # noqa: E402
+from tierstream.plans import weights as W  # noqa: E402
+
+OTHER_JOBS = [
+    (S.misrouted_readings, S.MISROUTED_READINGS_SQL),
+    (S.sensor_label_audit, S.SENSOR_LABEL_AUDIT_SQL),
+    (S.sensor_range_violations, S.SENSOR_RANGE_VIOLATIONS_SQL),
+    (S.anomaly_rate_by_node_hour, S.ANOMALY_RATE_BY_NODE_HOUR_SQL),
+    (S.sensor_means_by_sensor, S.SENSOR_MEANS_BY_SENSOR_SQL),
+    (S.fog_local_model_result, S.FOG_LOCAL_MODEL_SQL),
+    (S.node_weight_trajectory, S.NODE_WEIGHT_TRAJECTORY_SQL),
+    (S.federated_model_rounds, S.FEDERATED_MODEL_ROUNDS_SQL),
+    (S.sensor_running_means, S.SENSOR_RUNNING_MEANS_SQL),
+    (S.sensor_quality_report, S.SENSOR_QUALITY_REPORT_SQL),
+    (W.cloud_global_model_result, W.CLOUD_GLOBAL_MODEL_SQL),
+    (W.global_weight_deduplicated, W.GLOBAL_WEIGHT_DEDUPLICATED_SQL),
+    (W.weight_replay_audit, W.WEIGHT_REPLAY_AUDIT_SQL),
+    (W.weights_by_node, W.WEIGHTS_BY_NODE_SQL),
+    (W.global_weight_by_round, W.GLOBAL_WEIGHT_BY_ROUND_SQL),
+    (C.card_duplicate_records, C.CARD_DUPLICATE_RECORDS_SQL),
+    (C.card_class_summary, C.CARD_CLASS_SUMMARY_SQL),
+    (Q.offset_gaps, Q.OFFSET_GAPS_SQL),
+    (Q.card_schema_share, Q.CARD_SCHEMA_SHARE_SQL),
+    (Q.unknown_key_inventory, Q.UNKNOWN_KEY_INVENTORY_SQL),
+    (Q.transaction_quality_report, Q.TRANSACTION_QUALITY_REPORT_SQL),
+]
+
+STREAM_JOBS = [
+    (ST.dedupe_transaction_messages, ST.DEDUPE_TRANSACTION_MESSAGES_SQL),
+    (ST.card_transaction_consumer, ST.CARD_TRANSACTION_CONSUMER_SQL),
+    (ST.enriched_transaction_history, ST.ENRICHED_TRANSACTION_HISTORY_SQL),
+    (ST.stream_latest_rows, ST.STREAM_LATEST_ROWS_SQL),
+    (ST.upsert_transactions_by_id, ST.UPSERT_TRANSACTIONS_BY_ID_SQL),
+    (ST.archive_feeds_by_day, ST.ARCHIVE_FEEDS_BY_DAY_SQL),
+    (ST.land_sensor_readings, ST.LAND_SENSOR_READINGS_SQL),
+    (ST.land_weight_messages, W.LAND_WEIGHT_MESSAGES_SQL),
+    (ST.fog_local_model, S.FOG_LOCAL_MODEL_SQL),
+    (ST.cloud_global_model, W.CLOUD_GLOBAL_MODEL_SQL),
+    (ST.stream_local_means, S.STREAM_LOCAL_MEANS_SQL),
+    (ST.stream_fraud_kpis, T.FRAUD_MONITOR_KPIS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,text", OTHER_JOBS, ids=[j.__name__ for j, _ in OTHER_JOBS])
+def test_other_jobs_match_sql(spark, odd_dir, job, text):
+    assert_same(job(spark, odd_dir), odd_dir, text)
+
+
+@pytest.mark.parametrize("job,text", STREAM_JOBS, ids=[j.__name__ for j, _ in STREAM_JOBS])
+def test_stream_jobs_match_sql(spark, small_dir, job, text):
+    assert_same(job(spark, small_dir), small_dir, text)

@@ -176,3 +176,19 @@ def card_fraud_classifier(spark: SparkSession, data_dir: str, seed: int = 42) ->
         F.col("prediction").cast("int").alias("predicted_class"),
         F.lit(auc).alias("holdout_auc"),
     )
+
+
+# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+_CARD_COLS = ", ".join(f'"{c}"' for c in CARD_COLUMNS)
+
+CARD_DUPLICATE_RECORDS_SQL = f"""SELECT {_CARD_COLS}, count(*) AS copies
+FROM card_history GROUP BY {_CARD_COLS} HAVING count(*) > 1"""
+
+CARD_CLASS_SUMMARY_SQL = f"""WITH records AS (SELECT DISTINCT {_CARD_COLS} FROM card_history),
+per AS (SELECT "Class", count(*) AS distinct_records FROM records GROUP BY "Class")
+SELECT c."Class", count(*) AS rows, any_value(p.distinct_records) AS distinct_records,
+       coalesce(CAST(round(sum(CAST("Amount" AS DECIMAL(38,10))), 2) AS DOUBLE), 0.0) AS total_amount,
+       CAST(sum(CAST("Amount" AS DECIMAL(38,10))) AS DOUBLE) / count("Amount") AS mean_amount,
+       max("Amount") AS max_amount, count(*) FILTER (WHERE "Amount" = 0) AS zero_amounts
+FROM card_history c JOIN per p ON c."Class" IS NOT DISTINCT FROM p."Class" GROUP BY c."Class"
+"""

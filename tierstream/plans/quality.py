@@ -9,6 +9,7 @@ from tierstream.functions import json as J
 from tierstream.functions.text import canonical_agency_col
 from tierstream.operators.decode import TRANSACTION_FIELDS
 from tierstream.operators.keys import extra_keys, has_any, has_key, present
+from tierstream.plans import sqltext as sql
 from tierstream.sources.feeds import MESSAGE_KEY, read_feed_table
 
 FEEDS = ("txn_feed", "sensor_feed", "weight_feed")
@@ -145,3 +146,70 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_rows") - F.col("distinct_offsets")).alias("repeated_rows"),
         "conflicting",
     )
+
+
+# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+_OBJ = sql.decoded("txn_feed", {"edge_node": "string"})
+_HAS = "json_type(_j, '$.\"{k}\"') IS NOT NULL"
+_CARD = (
+    "(NOT (" + " OR ".join(_HAS.format(k=k) for k in CURRENT_ONLY_KEYS) + ")"
+    " AND (" + " OR ".join(_HAS.format(k=k) for k in CARD_ONLY_KEYS) + "))"
+)
+
+OFFSET_GAPS_SQL = """WITH feeds AS (
+  SELECT topic, "partition", "offset", value, "timestamp" FROM txn_feed
+  UNION ALL SELECT topic, "partition", "offset", value, "timestamp" FROM sensor_feed
+  UNION ALL SELECT topic, "partition", "offset", value, "timestamp" FROM weight_feed
+),
+per_offset AS (
+  SELECT topic, "partition", "offset", count(*) AS rows,
+         count(DISTINCT struct_pack(v := value, t := "timestamp")) > 1 AS conflict
+  FROM feeds GROUP BY 1, 2, 3
+)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS distinct_offsets,
+       max("offset") - min("offset") + 1 - count(*) AS missing, CAST(sum(rows) - count(*) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE conflict) AS conflicting
+FROM per_offset GROUP BY 1, 2"""
+
+CARD_SCHEMA_SHARE_SQL = f"""WITH {_OBJ}
+SELECT edge_node, count(*) AS messages, count(*) FILTER (WHERE {_CARD}) AS card_messages,
+       count(*) FILTER (WHERE {_CARD}) / count(*) AS share
+FROM obj JOIN dec USING (topic, "partition", "offset") WHERE is_object AND edge_node IS NOT NULL GROUP BY edge_node"""
+
+UNKNOWN_KEY_INVENTORY_SQL = f"""WITH {_OBJ},
+keys AS (SELECT DISTINCT topic, "partition", "offset", ts, _j, unnest(json_keys(_j)) AS key_name FROM obj WHERE _j IS NOT NULL)
+SELECT key_name, count(*) AS messages,
+       CAST(max(CASE WHEN json_type(_j, '$."' || key_name || '"') = 'VARCHAR'
+                     THEN length(json_extract_string(_j, '$."' || key_name || '"')) END) AS INTEGER) AS max_chars,
+       min(ts) AS first_ts
+FROM keys WHERE key_name NOT IN ('transaction_id', 'amount', 'edge_node', 'fraud', 'score', 'timestamp')
+GROUP BY key_name"""
+
+_TYPE_OK = {
+    "transaction_id": "('BIGINT', 'UBIGINT')", "fraud": "('BIGINT', 'UBIGINT')", "amount": "('BIGINT', 'UBIGINT', 'DOUBLE')",
+    "score": "('BIGINT', 'UBIGINT', 'DOUBLE')", "timestamp": "('BIGINT', 'UBIGINT', 'DOUBLE')", "edge_node": "('VARCHAR')",
+}
+_PRESENT = "coalesce(json_type(_j, '$.\"{k}\"'), 'NULL') <> 'NULL'"
+_MISSING = " OR ".join(f"NOT {_PRESENT.format(k=k)}" for k in TRANSACTION_FIELDS)
+_WRONG = " OR ".join(f"({_PRESENT.format(k=k)} AND json_type(_j, '$.\"{k}\"') NOT IN {t})" for k, t in _TYPE_OK.items())
+_FRAUD_INT = "CASE WHEN json_type(_j, '$.\"fraud\"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(_j, '$.\"fraud\"') AS HUGEINT) END"
+
+TRANSACTION_QUALITY_REPORT_SQL = f"""WITH {_OBJ},
+copies AS (SELECT topic, "partition", "offset", count(*) AS c FROM txn_feed GROUP BY 1, 2, 3),
+flags AS (
+  SELECT o.topic, o."partition", c.c, _j IS NULL AS undecodable,
+         coalesce({_CARD}, false) AS card, coalesce({_MISSING}, false) AS missing, coalesce({_WRONG}, false) AS wrong,
+         coalesce(json_type(_j, '$."amount"') = 'DOUBLE' AND isnan(TRY_CAST(json_extract(_j, '$."amount"') AS DOUBLE)), false) AS nan_amount,
+         coalesce({_FRAUD_INT} NOT BETWEEN 0 AND 3, false) AS unlisted,
+         coalesce(len(list_filter(json_keys(_j), lambda k: k NOT IN ('transaction_id', 'amount', 'edge_node', 'fraud', 'score', 'timestamp'))) > 0, false) AS extra
+  FROM obj o JOIN copies c USING (topic, "partition", "offset")
+)
+SELECT topic, "partition", count(*) AS messages, CAST(sum(c) - count(*) AS BIGINT) AS landed_copies,
+       count(*) FILTER (WHERE undecodable) AS undecodable,
+       count(*) FILTER (WHERE NOT undecodable AND card) AS card_schema,
+       count(*) FILTER (WHERE NOT undecodable AND NOT card AND missing) AS missing_field,
+       count(*) FILTER (WHERE NOT undecodable AND wrong) AS wrong_type,
+       count(*) FILTER (WHERE NOT undecodable AND nan_amount) AS nan_amount,
+       count(*) FILTER (WHERE NOT undecodable AND unlisted) AS unlisted_fraud,
+       count(*) FILTER (WHERE NOT undecodable AND extra) AS extra_keys
+FROM flags GROUP BY 1, 2"""

@@ -14,6 +14,7 @@ from tierstream.functions.timeparts import utc_date, utc_hour_start
 from tierstream.operators import sensors as S
 from tierstream.operators.decode import decode_sensors, encode_messages
 from tierstream.operators.running import running_totals
+from tierstream.plans import sqltext as sql
 from tierstream.session import work_dir
 from tierstream.sources.feeds import distinct_messages, read_feed_table
 from tierstream.sources.transport import FileTopics
@@ -210,3 +211,110 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(ok & F.col("bad_v")).alias("bad_vibration"),
         F.count_if(ok & F.col("bad_l")).alias("bad_label"),
     )
+
+
+# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+_SENS = sql.decoded("sensor_feed", sql.SENSOR_FIELDS)
+_NODE = "CASE WHEN starts_with(topic, 'sensor-data-') THEN substr(topic, 13) END"
+_FOG = "CASE WHEN starts_with(topic, 'sensor-data-node-') THEN 'fog-' || substr(topic, 18) END"
+_RULE = (
+    f"CASE WHEN coalesce({sql.py_round('temperature', 2)} > 85, false) "
+    f"OR coalesce({sql.py_round('vibration', 3)} > 0.08, false) THEN 1 ELSE 0 END"
+)
+_RAW_ANOMALY = "CASE WHEN coalesce(temperature > 85, false) OR coalesce(vibration > 0.08, false) THEN 1 ELSE 0 END"
+
+MISROUTED_READINGS_SQL = f"""WITH {_SENS}
+SELECT topic, "partition", "offset", ts, sensor_id FROM dec
+WHERE is_object AND sensor_id IS NOT NULL AND 'sensor-data-' || sensor_id <> topic"""
+
+SENSOR_LABEL_AUDIT_SQL = f"""WITH {_SENS},
+ruled AS (SELECT *, {_RULE} AS rule_label FROM dec WHERE is_object)
+SELECT topic, "partition", "offset", sensor_id, temperature, vibration, label AS given_label,
+       CAST(rule_label AS INTEGER) AS rule_label
+FROM ruled WHERE label IS NULL OR label <> rule_label"""
+
+SENSOR_RANGE_VIOLATIONS_SQL = f"""WITH {_SENS}
+SELECT {_NODE} AS node, count(*) AS readings,
+       count(*) FILTER (WHERE temperature < 60 OR temperature > 90) AS temp_out,
+       count(*) FILTER (WHERE vibration < 0.01 OR vibration > 0.1) AS vib_out
+FROM dec WHERE {_NODE} IS NOT NULL GROUP BY 1"""
+
+ANOMALY_RATE_BY_NODE_HOUR_SQL = f"""WITH {_SENS}
+SELECT {_NODE} AS node, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour_start, count(*) AS readings,
+       CAST(sum({_RULE}) AS BIGINT) AS anomalies, sum({_RULE}) / count(*) AS rate
+FROM dec WHERE {_NODE} IS NOT NULL GROUP BY 1, 2"""
+
+SENSOR_MEANS_BY_SENSOR_SQL = f"""WITH {_SENS},
+means AS (
+  SELECT sensor_id, count(*) AS readings, {sql.exact_mean('temperature')} AS avg_temp,
+         {sql.exact_mean('vibration')} AS avg_vib
+  FROM dec WHERE is_object GROUP BY sensor_id
+)
+SELECT sensor_id, readings, avg_temp, avg_vib, {sql.weight('avg_temp', 'avg_vib')} AS weight FROM means"""
+
+FOG_LOCAL_MODEL_SQL = f"""WITH {_SENS},
+means AS (
+  SELECT {_FOG} AS node_id, count(*) AS readings, CAST(sum({_RAW_ANOMALY}) AS BIGINT) AS anomalies,
+         {sql.exact_mean('temperature')} AS avg_temp, {sql.exact_mean('vibration')} AS avg_vib
+  FROM dec WHERE {_FOG} IS NOT NULL GROUP BY 1
+)
+SELECT node_id, readings, anomalies, avg_temp, avg_vib, {sql.weight('avg_temp', 'avg_vib')} AS weight FROM means"""
+
+STREAM_LOCAL_MEANS_SQL = f"""WITH {_SENS}
+SELECT {_NODE} AS node, count(*) AS readings, {sql.exact_mean('temperature')} AS avg_temp,
+       {sql.exact_mean('vibration')} AS avg_vib
+FROM dec WHERE {_NODE} IS NOT NULL GROUP BY 1"""
+
+_PARTIALS = f"""partials AS (
+  SELECT {_FOG} AS node_id, {sql.utc_date('ts')} AS round_date, count(*) AS n,
+         sum(CAST(temperature AS {sql.SUM_DECIMAL})) AS st, count(temperature) AS ct,
+         sum(CAST(vibration AS {sql.SUM_DECIMAL})) AS sv, count(vibration) AS cv
+  FROM dec WHERE {_FOG} IS NOT NULL GROUP BY 1, 2
+),
+trajectory AS (
+  SELECT node_id, round_date, sum(n) OVER w AS readings,
+         CAST(sum(st) OVER w AS DOUBLE) / sum(ct) OVER w AS avg_temp,
+         CAST(sum(sv) OVER w AS DOUBLE) / sum(cv) OVER w AS avg_vib
+  FROM partials WINDOW w AS (PARTITION BY node_id ORDER BY round_date ROWS UNBOUNDED PRECEDING)
+)"""
+
+NODE_WEIGHT_TRAJECTORY_SQL = f"""WITH {_SENS},
+{_PARTIALS}
+SELECT node_id, round_date, CAST(readings AS BIGINT) AS readings, avg_temp, avg_vib,
+       {sql.weight('avg_temp', 'avg_vib')} AS weight
+FROM trajectory"""
+
+FEDERATED_MODEL_ROUNDS_SQL = f"""WITH {_SENS},
+{_PARTIALS},
+per_round AS (
+  SELECT round_date, count(*) AS nodes_published,
+         sum(CAST({sql.weight('avg_temp', 'avg_vib')} AS {sql.SUM_DECIMAL})) AS s
+  FROM trajectory GROUP BY round_date
+)
+SELECT round_date, nodes_published, CAST(sum(nodes_published) OVER w AS BIGINT) AS messages_total,
+       CAST(sum(s) OVER w AS DOUBLE) / sum(nodes_published) OVER w AS global_weight
+FROM per_round WINDOW w AS (ORDER BY round_date ROWS UNBOUNDED PRECEDING)"""
+
+SENSOR_RUNNING_MEANS_SQL = f"""WITH {_SENS},
+run AS (
+  SELECT topic, "partition", "offset", count(*) OVER w AS run_readings,
+         CASE WHEN count(temperature) OVER w > 0
+              THEN CAST(sum(CAST(temperature AS {sql.SUM_DECIMAL})) OVER w AS DOUBLE) / count(temperature) OVER w END AS run_avg_temp,
+         CASE WHEN count(vibration) OVER w > 0
+              THEN CAST(sum(CAST(vibration AS {sql.SUM_DECIMAL})) OVER w AS DOUBLE) / count(vibration) OVER w END AS run_avg_vib
+  FROM dec WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset" ROWS UNBOUNDED PRECEDING)
+)
+SELECT topic, "partition", "offset", run_readings, run_avg_temp, run_avg_vib,
+       {sql.weight('run_avg_temp', 'run_avg_vib')} AS run_weight
+FROM run"""
+
+SENSOR_QUALITY_REPORT_SQL = f"""WITH {_SENS},
+copies AS (SELECT topic, "partition", "offset", count(*) AS c FROM sensor_feed GROUP BY 1, 2, 3)
+SELECT d.topic, count(*) AS messages, CAST(sum(c.c) - count(*) AS BIGINT) AS landed_copies,
+       count(*) FILTER (WHERE NOT is_object) AS undecodable,
+       count(*) FILTER (WHERE is_object AND sensor_id IS NULL) AS no_sensor_id,
+       count(*) FILTER (WHERE is_object AND sensor_id IS NOT NULL AND 'sensor-data-' || sensor_id <> d.topic) AS misrouted,
+       count(*) FILTER (WHERE is_object AND temperature IS NULL) AS bad_temperature,
+       count(*) FILTER (WHERE is_object AND vibration IS NULL) AS bad_vibration,
+       count(*) FILTER (WHERE is_object AND (label IS NULL OR label NOT IN (0, 1))) AS bad_label
+FROM dec d JOIN copies c USING (topic, "partition", "offset") GROUP BY d.topic"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierstream.operators import monitor as M
+from tierstream.plans import sqltext as sql
 from tierstream.session import table_path, work_dir
 from tierstream.sources.feeds import stream_feed
 from tierstream.sources.transport import FileTopics
@@ -158,3 +159,60 @@ def upsert_transactions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_dir(spark, "upsert_transactions_by_id")
     _run(monitor.upsert_by_id(_feed(spark, data_dir, "txn_feed"), f"{run}/log", f"{run}/table", f"{run}/checkpoint", True))
     return last_batch(spark, f"{run}/table").select(*monitor.UPSERT_COLUMNS, "versions")
+
+
+# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+_TXN = sql.decoded("txn_feed", sql.TRANSACTION_FIELDS, keep_value=True)
+_CARD = sql.decoded("txn_feed", {"Time": "double_nan", "Amount": "double_nan", "Class": "int", "edge_node": "string"})
+_RISK = sql.py_round("(fraud * 25.0 + amount / 200.0)", 2)
+_STATUS = "CASE WHEN fraud > 0 THEN 'BLOCKED' WHEN fraud <= 0 THEN 'APPROVED' END"
+
+DEDUPE_TRANSACTION_MESSAGES_SQL = """SELECT topic, "partition", "offset", min(value) AS value, min("timestamp") AS "timestamp",
+       min(timestampType) AS timestampType
+FROM txn_feed GROUP BY topic, "partition", "offset"
+"""
+
+CARD_TRANSACTION_CONSUMER_SQL = f"""WITH {_CARD}
+SELECT topic, "partition", "offset", "Time", "Amount", "Class", edge_node FROM dec"""
+
+ENRICHED_TRANSACTION_HISTORY_SQL = f"""WITH {_TXN}
+SELECT topic, "partition", "offset", transaction_id, amount, edge_node, fraud, score, "timestamp",
+       {_RISK} AS risk_score, 'MRU' AS currency, 'Mobile' AS channel, 'Mauritania' AS country, {_STATUS} AS status,
+       'Android' AS device, 'Mobile Money' AS operator, {sql.epoch_hour('"timestamp"')} AS hour,
+       CAST(day({sql.epoch_date('"timestamp"')}) AS INTEGER) AS day, CAST(month({sql.epoch_date('"timestamp"')}) AS INTEGER) AS month,
+       CAST(50 + 20 * fraud AS INTEGER) AS latency_ms
+FROM dec"""
+
+STREAM_LATEST_ROWS_SQL = f"""WITH {_TXN},
+latest AS (
+  SELECT * FROM dec WHERE fraud IN (0, 1, 2, 3) AND edge_node IN ('nouakchott', 'rosso', 'kaedi')
+  ORDER BY ts DESC, "partition" DESC, "offset" DESC LIMIT 40
+)
+SELECT CAST(row_number() OVER (ORDER BY ts, "partition", "offset") AS INTEGER) AS pos, topic, "partition", "offset", ts,
+       transaction_id, amount, edge_node, fraud, {_RISK} AS risk_score, {_STATUS} AS status
+FROM latest"""
+
+UPSERT_TRANSACTIONS_BY_ID_SQL = f"""WITH {_TXN},
+usable AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn,
+         count(*) OVER (PARTITION BY transaction_id) AS versions
+  FROM dec WHERE is_object AND transaction_id IS NOT NULL AND amount IS NOT NULL AND fraud IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT transaction_id, amount, edge_node, fraud, score, "timestamp", ts, "partition", "offset", versions
+FROM usable WHERE rn = 1"""
+
+ARCHIVE_FEEDS_BY_DAY_SQL = """WITH feeds AS (
+  SELECT topic, "partition", "offset", min(value) AS value, min("timestamp") AS ts FROM (
+    SELECT * FROM txn_feed UNION ALL SELECT * FROM sensor_feed UNION ALL SELECT * FROM weight_feed
+  ) GROUP BY 1, 2, 3
+)
+SELECT topic, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes, min("offset") AS min_offset, max("offset") AS max_offset
+FROM feeds GROUP BY 1, 2"""
+
+_SENS = sql.decoded("sensor_feed", sql.SENSOR_FIELDS)
+
+LAND_SENSOR_READINGS_SQL = f"""WITH {_SENS}
+SELECT topic, "partition", "offset", ts, CASE WHEN starts_with(topic, 'sensor-data-') THEN substr(topic, 13) END AS node,
+       sensor_id, temperature, vibration, label
+FROM dec WHERE is_object AND sensor_id IS NOT NULL AND (temperature IS NOT NULL OR vibration IS NOT NULL)"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierstream.functions.numeric import SUM_DECIMAL, exact_mean
 from tierstream.functions.timeparts import utc_date
 from tierstream.operators.decode import decode_weights
+from tierstream.plans import sqltext as sql
 from tierstream.sources.feeds import distinct_messages, read_feed_table
 
 WEIGHT_TABLE = "weight_feed"
@@ -90,3 +91,43 @@ def global_weight_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
         total.alias("messages_total"),
         F.when(total > 0, F.sum("_s").over(upto).cast("double") / total).alias("global_weight"),
     )
+
+
+# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+_WEIGHT_FIELDS = {"node_id": "string", "fog_id": "string", "weight": "double", "samples": "long"}
+_W = sql.decoded("weight_feed", _WEIGHT_FIELDS, keep_value=True)
+_NODE_ID = "coalesce(node_id, fog_id)"
+_REPUBLISHED = """EXISTS (SELECT 1 FROM dec p WHERE p.topic = d.topic AND p."partition" = d."partition"
+                          AND p."offset" = d."offset" - 1 AND p.value = d.value)"""
+
+CLOUD_GLOBAL_MODEL_SQL = f"""WITH {_W}
+SELECT count(weight) AS messages, {sql.exact_mean('weight')} AS global_weight FROM dec"""
+
+GLOBAL_WEIGHT_DEDUPLICATED_SQL = f"""WITH {_W}
+SELECT count(weight) AS messages, {sql.exact_mean('weight')} AS global_weight
+FROM dec d WHERE NOT {_REPUBLISHED}"""
+
+WEIGHT_REPLAY_AUDIT_SQL = f"""WITH {_W}
+SELECT {_NODE_ID} AS node_id, count(*) AS messages, count(*) FILTER (WHERE {_REPUBLISHED}) AS republished
+FROM dec d WHERE is_object AND {_NODE_ID} IS NOT NULL GROUP BY 1"""
+
+WEIGHTS_BY_NODE_SQL = f"""WITH {_W},
+usable AS (SELECT *, {_NODE_ID} AS nid FROM dec WHERE {_NODE_ID} IS NOT NULL AND weight IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY nid ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn FROM usable)
+SELECT nid AS node_id, count(*) AS messages, {sql.exact_mean('weight')} AS mean_weight,
+       count(*) FILTER (WHERE weight = 0) AS zero_weights, max(CASE WHEN rn = 1 THEN weight END) AS latest_weight,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ranked GROUP BY nid"""
+
+GLOBAL_WEIGHT_BY_ROUND_SQL = f"""WITH {_W},
+per_round AS (
+  SELECT {sql.utc_date('ts')} AS round_date, count(weight) AS n, sum(CAST(weight AS {sql.SUM_DECIMAL})) AS s
+  FROM dec GROUP BY 1
+)
+SELECT round_date, CAST(sum(n) OVER w AS BIGINT) AS messages_total,
+       CASE WHEN sum(n) OVER w > 0 THEN CAST(sum(s) OVER w AS DOUBLE) / sum(n) OVER w END AS global_weight
+FROM per_round WINDOW w AS (ORDER BY round_date ROWS UNBOUNDED PRECEDING)"""
+
+LAND_WEIGHT_MESSAGES_SQL = f"""WITH {_W}
+SELECT topic, "partition", "offset", ts, {_NODE_ID} AS node_id, weight, samples
+FROM dec WHERE is_object AND {_NODE_ID} IS NOT NULL AND weight IS NOT NULL"""
