@@ -106,3 +106,44 @@ def is_nan(v) -> Column:
 def parse_map(value) -> Column:
     """Parse a payload into ``map<string, variant>``: every top-level key, NULL unless an object."""
     return F.from_json(payload_text(value), "map<string, variant>")
+
+
+_TYPED = {"long": "BIGINT", "int": "INT", "double": "DOUBLE", "double_nan": "DOUBLE", "string": "VARIANT"}
+
+
+def decode_object(value, fields: dict[str, str]) -> Column:
+    """Decode a payload into typed fields plus ``_object`` in one typed ``from_json``.
+
+    ``fields`` maps each key to ``long``, ``int``, ``double`` (NaN becomes
+    NULL), ``double_nan`` or ``string``. Numbers are parsed typed, which already
+    rejects quoted numbers, booleans and fractional values for integers;
+    strings are parsed as VARIANT and kept only when the JSON value is a string.
+    Two cases the typed parse cannot settle alone are rechecked with a second,
+    VARIANT parse that runs only on those rows: an object whose declared fields
+    all failed or are absent (object or junk?) and a non-finite double (the
+    token ``Infinity`` or the quoted text ``"Infinity"``?).
+    """
+    text = payload_text(value)
+    schema = ", ".join(f"`{k}` {_TYPED[kind]}" for k, kind in fields.items()) + f", `{CORRUPT}` STRING"
+    p = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    any_field = F.lit(False)
+    for k in fields:
+        any_field = any_field | p.getField(k).isNotNull()
+    clean = p.getField(CORRUPT).isNull() | any_field
+    recheck = F.from_json(text, f"`{CORRUPT}` STRING", {"columnNameOfCorruptRecord": CORRUPT})
+    is_obj = F.coalesce(
+        p.isNotNull() & F.when(clean, F.lit(True)).otherwise(recheck.getField(CORRUPT).isNull()), F.lit(False)
+    )
+    out = {}
+    for k, kind in fields.items():
+        v = p.getField(k)
+        if kind == "string":
+            out[k] = F.when(is_string(v), v.cast("string"))
+        elif kind in ("double", "double_nan"):
+            finite = F.abs(v) < F.lit(float("inf"))
+            token = F.from_json(text, f"`{k}` VARIANT").getField(k)
+            checked = F.when(v.isNull() | finite, v).when(is_number(token), v)
+            out[k] = F.when(~F.isnan(checked), checked) if kind == "double" else checked
+        else:
+            out[k] = v
+    return F.struct(*[c.alias(k) for k, c in out.items()], is_obj.alias("_object"))

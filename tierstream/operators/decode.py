@@ -27,23 +27,31 @@ def _key(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in KEY_COLUMNS if c in df.columns]
 
 
+TRANSACTION_KINDS = {
+    "transaction_id": "long", "amount": "double", "edge_node": "string",
+    "fraud": "int", "score": "double", "timestamp": "double",
+}
+CARD_KINDS = {"Time": "double_nan", "Amount": "double_nan", "Class": "int", "edge_node": "string"}
+SENSOR_KINDS = {"sensor_id": "string", "temperature": "double", "vibration": "double", "label": "int"}
+WEIGHT_KINDS = {"node_id": "string", "fog_id": "string", "weight": "double", "samples": "long"}
+
+
+def _decoded(messages: DataFrame, kinds: dict[str, str], keep_value: bool) -> DataFrame:
+    d = messages.withColumn("_d", J.decode_object("value", kinds))
+    return d.select(
+        *_key(messages),
+        *([F.col("value")] if keep_value else []),
+        F.col("_d._object").alias("is_object"),
+        *[F.col(f"_d.{k}").alias(k) for k in kinds],
+    )
+
+
 def decode_transactions(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Transactions with ``transaction_id, amount, edge_node, fraud, score, timestamp``.
 
     A wrong JSON type or NaN gives NULL; ``edge_node`` is kept exactly as sent.
     """
-    p = J.parse_fields("value", TRANSACTION_FIELDS)
-    df = messages.withColumn("_p", p)
-    cols = _key(messages) + ([F.col("value")] if keep_value else []) + [
-        J.is_object("_p").alias("is_object"),
-        J.as_long("_p.transaction_id").alias("transaction_id"),
-        J.as_double("_p.amount").alias("amount"),
-        J.as_string("_p.edge_node").alias("edge_node"),
-        J.as_int("_p.fraud").alias("fraud"),
-        J.as_double("_p.score").alias("score"),
-        J.as_double("_p.timestamp").alias("timestamp"),
-    ]
-    return df.select(*cols)
+    return _decoded(messages, TRANSACTION_KINDS, keep_value)
 
 
 def usable_transaction(df: DataFrame | None = None) -> Column:
@@ -62,28 +70,12 @@ def decode_card_transactions(messages: DataFrame) -> DataFrame:
     Current-schema messages (lower-case keys) give NULL ``Time, Amount, Class``
     and keep ``edge_node``; undecodable payloads give four NULLs.
     """
-    p = J.parse_fields("value", CARD_FIELDS)
-    return messages.withColumn("_p", p).select(
-        *_key(messages),
-        J.as_double("_p.Time", keep_nan=True).alias("Time"),
-        J.as_double("_p.Amount", keep_nan=True).alias("Amount"),
-        J.as_int("_p.Class").alias("Class"),
-        J.as_string("_p.edge_node").alias("edge_node"),
-    )
+    return _decoded(messages, CARD_KINDS, False).drop("is_object")
 
 
 def decode_sensors(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Sensor readings with ``sensor_id, temperature, vibration, label`` (NaN and wrong types NULL)."""
-    p = J.parse_fields("value", SENSOR_FIELDS)
-    return messages.withColumn("_p", p).select(
-        *_key(messages),
-        *([F.col("value")] if keep_value else []),
-        J.is_object("_p").alias("is_object"),
-        J.as_string("_p.sensor_id").alias("sensor_id"),
-        J.as_double("_p.temperature").alias("temperature"),
-        J.as_double("_p.vibration").alias("vibration"),
-        J.as_int("_p.label").alias("label"),
-    )
+    return _decoded(messages, SENSOR_KINDS, keep_value)
 
 
 def decode_weights(messages: DataFrame, id_field: str = "node_id", keep_value: bool = False) -> DataFrame:
@@ -94,19 +86,9 @@ def decode_weights(messages: DataFrame, id_field: str = "node_id", keep_value: b
     what a reader expecting the old key sees. ``weight`` counts only as a JSON
     number that is not NaN.
     """
-    p = J.parse_fields("value", WEIGHT_FIELDS)
-    if id_field == "node_id":
-        node = F.coalesce(J.as_string("_p.node_id"), J.as_string("_p.fog_id"))
-    else:
-        node = J.as_string(f"_p.{id_field}")
-    return messages.withColumn("_p", p).select(
-        *_key(messages),
-        *([F.col("value")] if keep_value else []),
-        J.is_object("_p").alias("is_object"),
-        node.alias("node_id"),
-        J.as_double("_p.weight").alias("weight"),
-        J.as_long("_p.samples").alias("samples"),
-    )
+    d = _decoded(messages, WEIGHT_KINDS, keep_value)
+    node = F.coalesce(F.col("node_id"), F.col("fog_id")) if id_field == "node_id" else F.col(id_field)
+    return d.withColumn("node_id", node).drop("fog_id")
 
 
 def encode_messages(df: DataFrame, columns: list[str], alias: str = "value") -> Column:

@@ -38,9 +38,29 @@ def _as_messages(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("timestamp", "ts")
 
 
+
+
+def spread_by_message(df: DataFrame) -> DataFrame:
+    """Hash-partition by message key when the scan gives fewer tasks than the cluster has cores.
+
+    Decoding payloads is CPU-bound. A feed stored as a few large row groups
+    scans in a handful of tasks; spreading the rows by ``(topic, partition,
+    offset)`` with an explicit partition count (``spark.sql.shuffle.partitions``,
+    so adaptive execution keeps it) lets every core decode, and the per-message
+    dedupe that follows reuses this partitioning instead of shuffling again.
+    Scans that already have enough splits are left as they are.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return df.repartition(n, *MESSAGE_KEY)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a landed feed (Parquet file or folder), broker time as ``ts``."""
-    return _as_messages(spark.read.schema(FEED_SCHEMA).parquet(path))
+    return spread_by_message(_as_messages(spark.read.schema(FEED_SCHEMA).parquet(path)))
 
 
 def read_feed_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
