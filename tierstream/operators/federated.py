@@ -66,7 +66,7 @@ def _newton_step(w: dict[str, float], row, ridge: float) -> dict[str, float]:
 
 def federated_logistic(
     data: DataFrame,
-    rounds: int = 5,
+    rounds: int = 3,
     local_steps: int = 2,
     ridge: float = 1e-2,
 ) -> tuple[dict[str, float], dict[str, dict[str, float]], dict[str, int]]:

@@ -71,7 +71,8 @@ def shard_dataset(
     cols = source.columns
     n = source.count()
     shuffled = seeded_shuffle(source, seed)
-    sharded = split_even(shuffled, list(names), n).select("pos", "edge_node", *cols)
+    # Computed once (lineage cut in the shared checkpoint folder), then written and returned.
+    sharded = split_even(shuffled, list(names), n).select("pos", "edge_node", *cols).checkpoint()
     write_shards(sharded.drop("pos"), target, "edge_node")
     return sharded
 
@@ -117,7 +118,8 @@ def replay_agency_transactions(
         published.alias("timestamp"),
     )
     tx = tx.withColumn("score", py_round(F.col("_u") + F.lit(0.8) * F.col("fraud"), 2)).drop("_u")
-    tx = tx.select("transaction_id", "burst", "draw", "edge_node", "amount", "fraud", "score", "timestamp")
+    # One evaluation fixes the publish time; the same rows are published and returned.
+    tx = tx.select("transaction_id", "burst", "draw", "edge_node", "amount", "fraud", "score", "timestamp").checkpoint()
     messages = tx.orderBy("transaction_id").select(encode_messages(tx, TRANSACTION_FIELDS))
     FileTopics(topics_root).write(messages, topic="transactions")
     return tx
@@ -159,7 +161,7 @@ def card_fraud_classifier(spark: SparkSession, data_dir: str, seed: int = 42) ->
         stages=[
             VectorAssembler(inputCols=["f_amount", "f_sin", "f_cos"], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features"),
-            LogisticRegression(weightCol="_w", maxIter=50, regParam=0.001),
+            LogisticRegression(weightCol="_w", maxIter=30, regParam=0.001),
         ]
     )
     model = pipeline.fit(cards.filter(~F.col("_holdout")))

@@ -10,7 +10,7 @@ from tierstream.operators.sensors import fog_node_of_topic, rule_label
 from tierstream.plans.sensors import readings
 
 
-def federated_anomaly_classifier(spark: SparkSession, data_dir: str, rounds: int = 5, local_steps: int = 2) -> DataFrame:
+def federated_anomaly_classifier(spark: SparkSession, data_dir: str, rounds: int = 3, local_steps: int = 2) -> DataFrame:
     """Per-node anomaly classifiers combined into one global model by federated averaging.
 
     Nodes train on their own readings that carry a valid producer label (0 or 1)

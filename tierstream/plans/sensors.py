@@ -41,6 +41,8 @@ def route_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | Non
         S.route_by_node(r).alias("out_topic"),
         "sensor_id", "temperature", "vibration", F.col("label").cast("int").alias("label"),
     ).withColumn("value", encode_messages(r, ["sensor_id", "temperature", "vibration", "label"]))
+    # Computed once (lineage cut in the shared checkpoint folder), then published and returned.
+    routed = routed.checkpoint()
     out = out_dir or work_dir(spark, "route_sensor_readings")
     FileTopics(f"{out}/topics").write(routed.select(F.col("out_topic").alias("topic"), "value"))
     return routed

@@ -150,7 +150,7 @@ def stream_latest_rows(spark: SparkSession, data_dir: str, n: int = 40) -> DataF
 def stream_window_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute event-time fraud counts finalised by a ten-minute watermark (late events dropped)."""
     run = work_dir(spark, "stream_window_counts_with_watermark")
-    _run(monitor.stream_window_counts(_feed(spark, data_dir, "txn_feed"), f"{run}/windows", f"{run}/checkpoint", available_now=True))
+    _run(monitor.stream_window_counts(_landed(spark, data_dir, "txn_feed", run), f"{run}/windows", f"{run}/checkpoint", available_now=True))
     return spark.read.parquet(f"{run}/windows")
 
 

@@ -29,7 +29,7 @@ from tierstream.operators.keys import extra_object
 from tierstream.functions import json as J
 from tierstream.operators.decode import TRANSACTION_FIELDS
 from tierstream.operators.sensors import node_of
-from tierstream.sources.feeds import MESSAGE_KEY
+from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
 from tierstream.streaming.sinks import land_once
 
 DAY = "broker_day"
@@ -62,13 +62,19 @@ def land_typed(
     quarantine: str,
     checkpoint: str,
     available_now: bool = False,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Decode a feed stream; land usable messages typed and the rest raw with a reason."""
+    """Decode a feed stream; land usable messages typed and the rest raw with a reason.
+
+    ``finish`` adds columns computed only for usable messages.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = _with_day(decode(batch)).withColumn("_usable", F.coalesce(usable, F.lit(False)))
+        decoded = _with_day(decode(spread_by_message(batch))).withColumn("_usable", F.coalesce(usable, F.lit(False)))
         decoded = decoded.persist()
-        land_once(decoded.filter("_usable").select(*columns, DAY), batch_id, target, MESSAGE_KEY, [DAY])
+        good = decoded.filter("_usable")
+        good = finish(good) if finish is not None else good
+        land_once(good.select(*columns, DAY), batch_id, target, MESSAGE_KEY, [DAY])
         bad = decoded.filter(~F.col("_usable")).select(*MESSAGE_KEY, "ts", "value", reason.alias("reason"), DAY)
         land_once(bad, batch_id, quarantine, MESSAGE_KEY, [DAY])
         decoded.unpersist()
@@ -80,9 +86,11 @@ def land_transactions(stream: DataFrame, target: str, quarantine: str, checkpoin
     """Typed transactions with unknown keys kept as a JSON ``extra``; unusable messages quarantined."""
 
     def decode(batch: DataFrame) -> DataFrame:
-        return decode_transactions(batch, keep_value=True).withColumn(
-            "extra", extra_object(J.parse_map("value"), TRANSACTION_FIELDS)
-        )
+        return decode_transactions(batch, keep_value=True)
+
+    def finish(good: DataFrame) -> DataFrame:
+        # The key-level parse runs on usable messages only.
+        return good.withColumn("extra", extra_object(J.parse_map("value"), TRANSACTION_FIELDS))
 
     usable = F.col("is_object") & usable_transaction(None)
     reason = _reason(
@@ -96,7 +104,7 @@ def land_transactions(stream: DataFrame, target: str, quarantine: str, checkpoin
         ]
     )
     columns = ["topic", "partition", "offset", "ts", "transaction_id", "amount", "edge_node", "fraud", "score", "timestamp", "extra"]
-    return land_typed(stream, decode, usable, reason, columns, target, quarantine, checkpoint, available_now)
+    return land_typed(stream, decode, usable, reason, columns, target, quarantine, checkpoint, available_now, finish)
 
 
 def land_sensor_readings(stream: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -167,7 +175,7 @@ def dedupe_messages(stream: DataFrame, target: str, checkpoint: str, available_n
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_once(_with_day(batch), batch_id, target, MESSAGE_KEY, [DAY])
+        land_once(_with_day(spread_by_message(batch)), batch_id, target, MESSAGE_KEY, [DAY])
 
     return _start(stream, handle, checkpoint, available_now)
 
@@ -176,7 +184,7 @@ def archive_by_day(stream: DataFrame, target: str, checkpoint: str, available_no
     """Archive raw messages into folders per topic and UTC day, each message once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_once(_with_day(batch, "day"), batch_id, target, MESSAGE_KEY, ["topic", "day"])
+        land_once(_with_day(spread_by_message(batch), "day"), batch_id, target, MESSAGE_KEY, ["topic", "day"])
 
     return _start(stream, handle, checkpoint, available_now)
 
@@ -185,7 +193,7 @@ def enriched_history(stream: DataFrame, target: str, checkpoint: str, available_
     """Append every arriving transaction, enriched, to a durable history (before any filter)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = M.enrich(decode_transactions(batch)).select("topic", "partition", "offset", "ts", *M.ENRICHED_COLUMNS)
+        rows = M.enrich(decode_transactions(spread_by_message(batch))).select("topic", "partition", "offset", "ts", *M.ENRICHED_COLUMNS)
         land_once(_with_day(rows), batch_id, target, MESSAGE_KEY, [DAY])
 
     return _start(stream, handle, checkpoint, available_now)
@@ -195,6 +203,6 @@ def card_consumer(stream: DataFrame, target: str, checkpoint: str, available_now
     """Decode every message with the card schema and append it once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_once(_with_day(decode_card_transactions(batch)), batch_id, target, MESSAGE_KEY, [DAY])
+        land_once(_with_day(decode_card_transactions(spread_by_message(batch))), batch_id, target, MESSAGE_KEY, [DAY])
 
     return _start(stream, handle, checkpoint, available_now)

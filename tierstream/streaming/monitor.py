@@ -7,8 +7,9 @@
 * Latest rows: each micro-batch merges the previous snapshot (n rows) with the
   batch's own top n and keeps the newest n, so state never exceeds n rows; the
   snapshot is versioned by batch id and a replay recomputes the same version.
-* Window counts: five-minute event-time windows with a lateness watermark,
-  emitted once final (append mode); events later than the watermark are dropped.
+* Window counts: five-minute event-time windows with a lateness watermark over
+  the landed stream, emitted once final (append mode); events later than the
+  watermark are dropped.
 * Upsert: a table keyed by ``transaction_id`` kept as versioned snapshots; each
   batch lands its new messages exactly once and folds them into the previous
   snapshot.
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierstream.functions.numeric import SUM_DECIMAL
 from tierstream.operators import monitor as M
 from tierstream.operators.decode import decode_transactions, usable_transaction
-from tierstream.sources.feeds import MESSAGE_KEY
+from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
 from tierstream.streaming.models import dedupe_stream
 from tierstream.streaming.sinks import land_once, read_if_exists, write_batch
 
@@ -107,7 +108,7 @@ def stream_window_counts(
     """Five-minute event-time fraud counts, finalised once the watermark passes; later events dropped."""
     t = decode_transactions(stream).filter(F.col("timestamp").isNotNull())
     t = t.withColumn("event_time", F.timestamp_micros((F.col("timestamp") * F.lit(1e6)).cast("bigint")))
-    t = t.withWatermark("event_time", watermark).dropDuplicates([*MESSAGE_KEY, "event_time"])
+    t = t.withWatermark("event_time", watermark)
     counts = t.groupBy(F.window("event_time", width)).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col("fraud") > 0).alias("frauds"),
@@ -144,7 +145,7 @@ def upsert_by_id(stream: DataFrame, log: str, table: str, checkpoint: str, avail
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
-        usable = decode_transactions(batch).filter(F.col("is_object") & usable_transaction())
+        usable = decode_transactions(spread_by_message(batch)).filter(F.col("is_object") & usable_transaction())
         land_once(usable.select("topic", *UPSERT_COLUMNS), batch_id, log, MESSAGE_KEY)
         landed = read_if_exists(spark, log)
         if landed is None:
