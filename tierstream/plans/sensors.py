@@ -6,7 +6,7 @@ dedupe shuffle carries a handful of typed columns, not payloads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierstream.functions.numeric import SUM_DECIMAL, nan_to_null, py_round, weight_of
@@ -22,9 +22,14 @@ from tierstream.sources.transport import FileTopics
 SENSOR_TABLE = "sensor_feed"
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded readings, one row per distinct message (junk kept with NULL fields)."""
-    return distinct_messages(decode_sensors(read_feed_table(spark, data_dir, SENSOR_TABLE)))
+def readings(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Decoded readings, one row per distinct message (junk kept with NULL fields).
+
+    ``where`` is applied before the dedupe (landed copies are identical, so the
+    result is the same and dropped rows never reach the shuffle).
+    """
+    decoded = decode_sensors(read_feed_table(spark, data_dir, SENSOR_TABLE))
+    return distinct_messages(decoded if where is None else decoded.filter(where))
 
 
 def route_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +39,7 @@ def route_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder under the shared checkpoint folder by default); the returned table
     lists every routed message with its source key.
     """
-    r = readings(spark, data_dir).filter(F.col("is_object") & F.col("sensor_id").isNotNull())
+    r = readings(spark, data_dir, F.col("is_object") & F.col("sensor_id").isNotNull())
     r = S.round_measures(r).withColumn("label", S.rule_label())
     routed = r.select(
         "topic", "partition", "offset",
@@ -50,15 +55,16 @@ def route_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def misrouted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived on another topic than the one their sensor id names (exact comparison)."""
-    r = readings(spark, data_dir).filter(F.col("is_object") & F.col("sensor_id").isNotNull())
-    return r.filter(S.route_by_node(r) != F.col("topic")).select("topic", "partition", "offset", "ts", "sensor_id")
+    misrouted = F.col("is_object") & (F.concat(F.lit(S.TOPIC_PREFIX), F.col("sensor_id")) != F.col("topic"))
+    r = readings(spark, data_dir, misrouted)
+    return r.select("topic", "partition", "offset", "ts", "sensor_id")
 
 
 def sensor_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose producer label is missing or disagrees with the anomaly rule."""
-    r = readings(spark, data_dir).filter(F.col("is_object")).withColumn("rule_label", S.rule_label())
-    bad = F.col("label").isNull() | (F.col("label") != F.col("rule_label"))
-    return r.filter(bad).select(
+    bad = F.col("is_object") & (F.col("label").isNull() | (F.col("label") != S.rule_label()))
+    r = readings(spark, data_dir, bad).withColumn("rule_label", S.rule_label())
+    return r.select(
         "topic", "partition", "offset", "sensor_id", "temperature", "vibration",
         F.col("label").alias("given_label"), F.col("rule_label").cast("int").alias("rule_label"),
     )
@@ -87,7 +93,7 @@ def anomaly_rate_by_node_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_means_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local means and weight grouped by the payload's sensor id (NULL is its own group)."""
-    r = readings(spark, data_dir).filter(F.col("is_object"))
+    r = readings(spark, data_dir, F.col("is_object"))
     means = S.local_means(r, by="sensor_id")
     return S.local_weight(means).select("sensor_id", "readings", "avg_temp", "avg_vib", "weight")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierstream.functions.numeric import exact_sum, money_total
@@ -36,16 +36,22 @@ def _frauds():
     return F.count_if(_is_fraud()).alias("frauds")
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded transactions, one row per distinct message (junk kept with NULL fields)."""
-    return distinct_messages(decode_transactions(read_feed_table(spark, data_dir, TXN_TABLE)))
+def transactions(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Decoded transactions, one row per distinct message (junk kept with NULL fields).
+
+    Landed copies of a message are identical, so a job's row filter ``where``
+    gives the same result before the dedupe as after it; applying it first
+    keeps rows the job drops out of the dedupe shuffle.
+    """
+    decoded = decode_transactions(read_feed_table(spark, data_dir, TXN_TABLE))
+    return distinct_messages(decoded if where is None else decoded.filter(where))
 
 
 def fraud_monitor_kpis(
     spark: SparkSession, data_dir: str, classes: Sequence[int] = M.DEFAULT_CLASSES, agencies: Sequence[str] = M.DEFAULT_AGENCIES
 ) -> DataFrame:
     """Headline figures for the chosen fraud classes and agencies: transactions, frauds, total amount, agencies."""
-    return M.monitor_kpis(M.filter_transactions(transactions(spark, data_dir), classes, agencies))
+    return M.monitor_kpis(transactions(spark, data_dir, M.passes_filter(classes, agencies)))
 
 
 def fraud_monitor_latest_rows(
@@ -56,7 +62,7 @@ def fraud_monitor_latest_rows(
     n: int = 40,
 ) -> DataFrame:
     """The ``n`` latest enriched transactions passing the filters, oldest first (``pos`` 1..n)."""
-    passing = M.filter_transactions(transactions(spark, data_dir), classes, agencies)
+    passing = transactions(spark, data_dir, M.passes_filter(classes, agencies))
     latest = M.latest_rows(M.enrich(passing), n)
     return latest.select(
         "pos", "topic", "partition", "offset", "ts", "transaction_id", "amount", "edge_node", "fraud", "score",
@@ -66,12 +72,12 @@ def fraud_monitor_latest_rows(
 
 def fraud_only_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions the monitor blocks (fraud class above 0, any agency)."""
-    return M.fraud_only(transactions(spark, data_dir)).select(*TXN_COLUMNS)
+    return transactions(spark, data_dir, _is_fraud()).select(*TXN_COLUMNS)
 
 
 def kpis_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency: transactions, frauds, total and blocked amounts, blocked share of the amount."""
-    t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull())
+    t = transactions(spark, data_dir, F.col("edge_node").isNotNull())
     blocked_amount = F.when(_is_fraud(), F.col("amount"))
     agg = t.groupBy("edge_node").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -87,8 +93,8 @@ def kpis_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_by_agency_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-agency transactions, frauds and total amount by UTC event date."""
-    t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull() & F.col("timestamp").isNotNull())
-    t = t.withColumn("day", epoch_utc_date("timestamp")).filter(F.col("day").isNotNull())
+    t = transactions(spark, data_dir, F.col("edge_node").isNotNull() & epoch_utc_date("timestamp").isNotNull())
+    t = t.withColumn("day", epoch_utc_date("timestamp"))
     return t.groupBy("edge_node", "day").agg(
         F.count(F.lit(1)).alias("transactions"), _frauds(), money_total("amount").alias("total_amount")
     )
@@ -96,14 +102,14 @@ def kpis_by_agency_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, frauds, amount and fraud rate by UTC hour of day of the event time."""
-    t = transactions(spark, data_dir).withColumn("hour", epoch_utc_hour("timestamp")).filter(F.col("hour").isNotNull())
+    t = transactions(spark, data_dir, epoch_utc_hour("timestamp").isNotNull()).withColumn("hour", epoch_utc_hour("timestamp"))
     agg = t.groupBy("hour").agg(F.count(F.lit(1)).alias("transactions"), _frauds(), money_total("amount").alias("total_amount"))
     return agg.withColumn("fraud_rate", F.col("frauds") / F.col("transactions"))
 
 
 def fraud_class_mix_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency and fraud class: messages, total amount and the class's share of the agency."""
-    t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull() & F.col("fraud").isNotNull())
+    t = transactions(spark, data_dir, F.col("edge_node").isNotNull() & F.col("fraud").isNotNull())
     agg = t.groupBy("edge_node", "fraud").agg(F.count(F.lit(1)).alias("messages"), money_total("amount").alias("total_amount"))
     # The window runs over the aggregate (agencies x classes rows), not over messages.
     per_agency = Window.partitionBy("edge_node")
@@ -112,7 +118,7 @@ def fraud_class_mix_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of the monitor's risk score in bins of width 5 (negative bins for refunds)."""
-    t = transactions(spark, data_dir).withColumn("risk_score", M.risk_score()).filter(F.col("risk_score").isNotNull())
+    t = transactions(spark, data_dir, M.risk_score().isNotNull()).withColumn("risk_score", M.risk_score())
     bin_start = (F.col("risk_score") - F.pmod(F.col("risk_score"), F.lit(5.0))) + F.lit(0.0)
     return t.groupBy(bin_start.alias("bin_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(_is_fraud()).alias("blocked")
@@ -121,7 +127,7 @@ def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_agencies_by_blocked_amount(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` agencies with the largest blocked amount (ties by name), ranked 1..k."""
-    t = M.fraud_only(transactions(spark, data_dir)).filter(F.col("edge_node").isNotNull())
+    t = transactions(spark, data_dir, _is_fraud() & F.col("edge_node").isNotNull())
     agg = t.groupBy("edge_node").agg(
         F.coalesce(exact_sum("amount"), F.lit(0).cast("decimal(38,10)")).alias("_sum"),
         F.count(F.lit(1)).alias("blocked"),
@@ -138,8 +144,8 @@ def top_agencies_by_blocked_amount(spark: SparkSession, data_dir: str, k: int =
 
 def fraud_counts_by_window(spark: SparkSession, data_dir: str, width_seconds: int = 300) -> DataFrame:
     """Transactions, frauds and amount per tumbling event-time window (late events in their own window)."""
-    t = transactions(spark, data_dir).withColumn("window_start", epoch_window_start("timestamp", width_seconds))
-    t = t.filter(F.col("window_start").isNotNull())
+    t = transactions(spark, data_dir, epoch_window_start("timestamp", width_seconds).isNotNull())
+    t = t.withColumn("window_start", epoch_window_start("timestamp", width_seconds))
     return t.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("transactions"), _frauds(), money_total("amount").alias("total_amount")
     )
@@ -156,8 +162,8 @@ def fraud_rate_sliding_windows(
     if width_seconds % slide_seconds:
         raise ValueError("window width must be a multiple of the slide")
     per_window = width_seconds // slide_seconds
-    t = transactions(spark, data_dir).filter(
-        F.col("timestamp").isNotNull() & F.col("edge_node").isNotNull() & F.col("fraud").isNotNull()
+    t = transactions(
+        spark, data_dir, F.col("timestamp").isNotNull() & F.col("edge_node").isNotNull() & F.col("fraud").isNotNull()
     )
     steps = t.withColumn("_step", epoch_window_start("timestamp", slide_seconds)).filter(F.col("_step").isNotNull())
     steps = steps.groupBy("edge_node", "_step").agg(F.count(F.lit(1)).alias("_n"), F.count_if(_is_fraud()).alias("_f"))
@@ -172,7 +178,7 @@ def fraud_rate_sliding_windows(
 
 def agency_burst_sessions(spark: SparkSession, data_dir: str, gap: float = 2.0) -> DataFrame:
     """Per agency, bursts of transactions separated by more than ``gap`` seconds of event-time silence."""
-    t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull() & F.col("timestamp").isNotNull())
+    t = transactions(spark, data_dir, F.col("edge_node").isNotNull() & F.col("timestamp").isNotNull())
     s = gap_sessions(t, "edge_node", "timestamp", gap, sums={"frauds": F.when(_is_fraud(), 1).otherwise(0)})
     return s.select(
         "edge_node", "session_start", "session_end",
@@ -182,7 +188,7 @@ def agency_burst_sessions(spark: SparkSession, data_dir: str, gap: float = 2.0)
 
 def latest_rows_per_agency(spark: SparkSession, data_dir: str, n: int = 40) -> DataFrame:
     """For every agency, its ``n`` latest transactions in arrival order, ``pos`` 1 (oldest) .. n."""
-    t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull())
+    t = transactions(spark, data_dir, F.col("edge_node").isNotNull())
     latest = latest_n_per_group(t, ["edge_node"], ["ts", "partition", "offset"], n)
     return latest.select("edge_node", "pos", "topic", "partition", "offset", "ts", "transaction_id", "amount", "fraud")
 
@@ -199,7 +205,7 @@ def approx_distinct_agencies_by_day(spark: SparkSession, data_dir: str, rsd: flo
 
 def approx_amount_quantiles_by_agency(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per agency: amount count and approximate 50th, 90th and 99th percentiles (values present in the data)."""
-    t = transactions(spark, data_dir).filter(F.col("edge_node").isNotNull() & F.col("amount").isNotNull())
+    t = transactions(spark, data_dir, F.col("edge_node").isNotNull() & F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     agg = t.groupBy("edge_node").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("edge_node", "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(["p50", "p90", "p99"])])
@@ -211,15 +217,16 @@ def _with_lag(df: DataFrame) -> DataFrame:
 
 def late_transactions(spark: SparkSession, data_dir: str, max_lag: float = 60.0) -> DataFrame:
     """Transactions whose broker time trails the event time by more than ``max_lag`` seconds."""
-    t = _with_lag(transactions(spark, data_dir).filter(F.col("timestamp").isNotNull()))
-    return t.filter(F.col("lag_seconds") > F.lit(max_lag)).select(
+    late = (epoch_seconds("ts") - F.col("timestamp")) > F.lit(max_lag)
+    t = _with_lag(transactions(spark, data_dir, F.col("timestamp").isNotNull() & late))
+    return t.select(
         "topic", "partition", "offset", "transaction_id", "edge_node", "timestamp", "ts", "lag_seconds"
     )
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per agency: message count and approximate median and 99th percentile of the ingest delay."""
-    t = _with_lag(transactions(spark, data_dir).filter(F.col("edge_node").isNotNull() & F.col("timestamp").isNotNull()))
+    t = _with_lag(transactions(spark, data_dir, F.col("edge_node").isNotNull() & F.col("timestamp").isNotNull()))
     q = F.percentile_approx("lag_seconds", [0.5, 0.99], accuracy)
     agg = t.groupBy("edge_node").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("edge_node", "n", F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p99"))
@@ -227,7 +234,7 @@ def ingest_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def transaction_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids carried by several messages, with how many distinct contents they carry."""
-    t = transactions(spark, data_dir).filter(F.col("is_object") & F.col("transaction_id").isNotNull())
+    t = transactions(spark, data_dir, F.col("is_object") & F.col("transaction_id").isNotNull())
     content = F.struct("amount", "edge_node", "fraud", "score", "timestamp")
     agg = t.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -240,7 +247,8 @@ def transaction_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_range_violations(spark: SparkSession, data_dir: str, low: float = 50.0, high: float = 5000.0) -> DataFrame:
     """Transactions whose amount lies outside ``[low, high]``: negative, low or high."""
-    t = transactions(spark, data_dir).filter(F.col("amount").isNotNull())
+    outside = (F.col("amount") < F.lit(low)) | (F.col("amount") > F.lit(high))
+    t = transactions(spark, data_dir, F.col("amount").isNotNull() & outside)
     reason = (
         F.when(F.col("amount") < 0, F.lit("negative"))
         .when(F.col("amount") < F.lit(low), F.lit("low"))
