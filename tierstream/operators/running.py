@@ -33,6 +33,9 @@ def running_totals(
     names = list(totals)
     block = F.floor(F.col(order_col) / F.lit(block_size))
     base = df.withColumn("_block", block).withColumns({f"_v_{n}": c if not isinstance(c, str) else F.col(c) for n, c in totals.items()})
+    # Both the block totals and the rows read this input: materialise it once
+    # (a reliable checkpoint in the shared folder) instead of computing it twice.
+    base = base.checkpoint()
     keys = [*partition_cols, "_block"]
     blocks = base.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_bt_{n}") for n in names])
     before = Window.partitionBy(*partition_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

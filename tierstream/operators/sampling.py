@@ -48,6 +48,8 @@ def seeded_shuffle(df: DataFrame, seed: int = 42, pos_col: str = "pos") -> DataF
     cols = df.columns
     records = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     records = records.withColumn("_h", row_hash(seed, cols)).withColumn("_bucket", F.substring("_h", 1, _PREFIX_HEX))
+    # Records feed both the bucket sizes and the numbering: materialise them once.
+    records = records.checkpoint()
     # Ties in the hash (practically never) are broken by the record itself.
     order = [F.col("_h"), *[F.col(c) for c in cols]]
     buckets = records.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))

@@ -59,6 +59,8 @@ def gap_sessions(
         *[F.sum(c).alias(c) for c in sums],
     )
 
+    # The local sessions feed both the bucket table and the final join: materialise them once.
+    local = local.checkpoint()
     buckets = local.groupBy("_k", "_b").agg(
         F.count(F.lit(1)).alias("_n_local"),
         F.min("_start").alias("_first_start"),

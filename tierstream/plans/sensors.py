@@ -23,13 +23,12 @@ SENSOR_TABLE = "sensor_feed"
 
 
 def readings(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """Decoded readings, one row per distinct message (junk kept with NULL fields).
+    """Decoded readings, one row per distinct message (junk kept with NULL fields), filtered by ``where``.
 
-    ``where`` is applied before the dedupe (landed copies are identical, so the
-    result is the same and dropped rows never reach the shuffle).
+    The filter runs after the dedupe so that the payload is parsed only once.
     """
-    decoded = decode_sensors(read_feed_table(spark, data_dir, SENSOR_TABLE))
-    return distinct_messages(decoded if where is None else decoded.filter(where))
+    rows = distinct_messages(decode_sensors(read_feed_table(spark, data_dir, SENSOR_TABLE)))
+    return rows if where is None else rows.filter(where)
 
 
 def route_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,14 +37,14 @@ def _frauds():
 
 
 def transactions(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """Decoded transactions, one row per distinct message (junk kept with NULL fields).
+    """Decoded transactions, one row per distinct message (junk kept with NULL fields), filtered by ``where``.
 
-    Landed copies of a message are identical, so a job's row filter ``where``
-    gives the same result before the dedupe as after it; applying it first
-    keeps rows the job drops out of the dedupe shuffle.
+    The filter runs after the dedupe on purpose: before it, Catalyst would
+    evaluate the payload parse once for the filter and again for the columns,
+    and a second parse costs far more than the shuffle it would save.
     """
-    decoded = decode_transactions(read_feed_table(spark, data_dir, TXN_TABLE))
-    return distinct_messages(decoded if where is None else decoded.filter(where))
+    rows = distinct_messages(decode_transactions(read_feed_table(spark, data_dir, TXN_TABLE)))
+    return rows if where is None else rows.filter(where)
 
 
 def fraud_monitor_kpis(

@@ -50,7 +50,8 @@ def global_weight_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global weight that skips payloads republished verbatim under the next offset."""
     feed = read_feed_table(spark, data_dir, WEIGHT_TABLE)
     msgs = distinct_messages(feed.select("topic", "partition", "offset", "ts", "value"))
-    decoded = decode_weights(msgs, keep_value=True)
+    # Each message is compared with its predecessor by a self-join: decode once.
+    decoded = decode_weights(msgs, keep_value=True).checkpoint()
     return global_weight(with_republished(decoded).filter(~F.col("republished")))
 
 
@@ -58,7 +59,8 @@ def weight_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node id: weight messages and how many repeat the previous message verbatim."""
     feed = read_feed_table(spark, data_dir, WEIGHT_TABLE)
     msgs = distinct_messages(feed.select("topic", "partition", "offset", "ts", "value"))
-    decoded = decode_weights(msgs, keep_value=True)
+    # Each message is compared with its predecessor by a self-join: decode once.
+    decoded = decode_weights(msgs, keep_value=True).checkpoint()
     flagged = with_republished(decoded).filter(F.col("is_object") & F.col("node_id").isNotNull())
     return flagged.groupBy("node_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("republished").alias("republished")
