@@ -139,3 +139,30 @@ def test_upsert_incremental_equals_full(spark, odd_dir, scratch):
     full = last_batch(spark, f"{scratch}/t2").drop("batch_id")
     assert inc.count() == full.count()
     assert inc.exceptAll(full).count() == 0
+
+
+def test_federated_pipeline_end_to_end(spark, scratch):
+    # Made-up readings: node-1 (70, 0.05), (80, 0.03), (90, 0.10); node-2 (60, 0.02), all in one micro-batch.
+    readings = spark.createDataFrame(
+        [("node-1", 70.0, 0.05), ("node-1", 80.0, 0.03), ("node-1", 90.0, 0.10), ("node-2", 60.0, 0.02)],
+        "sensor_id string, temperature double, vibration double",
+    )
+    topics = FileTopics(f"{scratch}/topics")
+    result = models.federated_model(spark, readings, topics, scratch).first()
+    assert result["messages"] == 2 and abs(result["global_weight"] - 37.0) < 1e-12
+    routed = topics.read(spark, ["sensor-data-node-1"]).collect()
+    assert len(routed) == 3 and all('"label":' in r["value"] for r in routed)
+
+
+def test_named_building_blocks(spark):
+    from tierstream.operators import monitor as M
+
+    df = spark.createDataFrame([(0.5, 0), (0.25, 2), (1.0, 3)], "noise double, fraud int")
+    assert [r["score"] for r in M.fraud_score(df).collect()] == [0.5, 1.85, 3.4]
+    df = spark.createDataFrame([(0, 50.0), (1, 1000.0), (2, 2500.5), (3, 5000.0), (0, 53.0), (0, 59.0)], "fraud int, amount double")
+    rows = M.enrich(df.withColumn("timestamp", F.lit(1706745599.5))).collect()
+    assert [r["risk_score"] for r in rows] == [0.25, 30.0, 62.5, 100.0, 0.27, 0.29]
+    assert [(r["status"], r["latency_ms"]) for r in rows[:4]] == [("APPROVED", 50), ("BLOCKED", 70), ("BLOCKED", 90), ("BLOCKED", 110)]
+    assert {(r["hour"], r["day"], r["month"], r["currency"]) for r in rows} == {(23, 31, 1, "MRU")}
+    empty = M.monitor_kpis(M.filter_transactions(df.withColumn("edge_node", F.lit("rosso")), classes=())).first()
+    assert tuple(empty) == (0, 0, 0.0, 0)

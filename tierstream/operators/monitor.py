@@ -49,21 +49,31 @@ def latency_estimate() -> Column:
     return (F.lit(50) + F.lit(20) * F.col("fraud")).cast("int")
 
 
-def enrich(df: DataFrame) -> DataFrame:
-    """Add risk score, status, fixed attributes, UTC time parts and latency estimate."""
+def fraud_score(df: DataFrame, base: str = "noise") -> DataFrame:
+    """``score = round(base + 0.8 * fraud, 2)``: the producer's score from a uniform ``base`` column."""
+    return df.withColumn("score", py_round(F.col(base) + F.lit(0.8) * F.col("fraud"), 2))
+
+
+def static_attributes(df: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Stamp the fixed attributes (currency, channel, country, device, operator), replacing same-named columns."""
+    values = {**STATIC_ATTRIBUTES, **(overrides or {})}
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def time_parts(df: DataFrame, column: str = "timestamp") -> DataFrame:
+    """UTC ``hour`` (0-23), ``day`` of month and ``month`` of an epoch-seconds column, in any session time zone."""
     return df.withColumns(
-        {
-            "risk_score": risk_score(),
-            **{k: F.lit(v) for k, v in STATIC_ATTRIBUTES.items()},
-            "status": decision_status(),
-            "hour": epoch_utc_hour("timestamp"),
-            "day": epoch_utc_day("timestamp"),
-            "month": epoch_utc_month("timestamp"),
-            "latency_ms": latency_estimate(),
-        }
+        {"hour": epoch_utc_hour(column), "day": epoch_utc_day(column), "month": epoch_utc_month(column)}
     )
 
 
+def enrich(df: DataFrame) -> DataFrame:
+    """Add risk score, status, fixed attributes, UTC time parts and latency estimate."""
+    out = df.withColumn("risk_score", risk_score())
+    out = static_attributes(out).withColumn("status", decision_status())
+    return time_parts(out).withColumn("latency_ms", latency_estimate())
+
+
 def passes_filter(classes: Sequence[int] = DEFAULT_CLASSES, agencies: Sequence[str] = DEFAULT_AGENCIES) -> Column:
     """Fraud class and agency both listed (exact strings); NULL or an empty list fails."""
     if not classes or not agencies:
@@ -83,14 +93,29 @@ def fraud_only(df: DataFrame) -> DataFrame:
     return df.filter(F.col("fraud") > 0)
 
 
+def transaction_count() -> Column:
+    """Number of transactions (rows)."""
+    return F.count(F.lit(1)).alias("n_transactions")
+
+
+def fraud_count() -> Column:
+    """Number of transactions with a positive fraud class."""
+    return F.count_if(F.col("fraud") > 0).alias("n_frauds")
+
+
+def total_amount() -> Column:
+    """Sum of amounts to 2 digits, blocked ones included; 0.0 when there is none."""
+    return money_total("amount").alias("total_amount")
+
+
+def active_agencies() -> Column:
+    """Exact number of distinct non-NULL agencies."""
+    return F.count_distinct(F.col("edge_node")).alias("active_agencies")
+
+
 def kpi_columns() -> list[Column]:
     """The four headline figures as one aggregate."""
-    return [
-        F.count(F.lit(1)).alias("n_transactions"),
-        F.count_if(F.col("fraud") > 0).alias("n_frauds"),
-        money_total("amount").alias("total_amount"),
-        F.count_distinct(F.col("edge_node")).alias("active_agencies"),
-    ]
+    return [transaction_count(), fraud_count(), total_amount(), active_agencies()]
 
 
 def monitor_kpis(df: DataFrame) -> DataFrame:

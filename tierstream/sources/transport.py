@@ -76,3 +76,15 @@ class KafkaTopics:
             .load()
             .withColumnRenamed("timestamp", "ts")
         )
+
+
+def read_topic(spark: SparkSession, transport, topics: Sequence[str], start: str = "latest") -> DataFrame:
+    """Subscribe to ``topics`` as an unbounded table (``start`` applies to Kafka; file topics replay from the first file)."""
+    if isinstance(transport, KafkaTopics):
+        return transport.read_stream(spark, topics, start)
+    return transport.read_stream(spark, topics)
+
+
+def write_topic(df: DataFrame, transport, topic: str | None = None, batch_id: int | None = None) -> None:
+    """Publish each row's JSON ``value`` without a key, to ``topic`` or to each row's ``topic`` column."""
+    transport.write(df, topic=topic, batch_id=batch_id)

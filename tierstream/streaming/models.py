@@ -141,3 +141,28 @@ def cloud_from_topics(spark, topics: FileTopics, target: str, checkpoint: str, a
 
     q = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (q.trigger(availableNow=True) if available_now else q).start()
+
+
+def federated_model(spark, readings: DataFrame, topics: FileTopics, root: str, strict: bool = False) -> DataFrame:
+    """Edge to cloud: route readings to their node topics, run the fog job on those topics, average in the cloud.
+
+    ``readings`` has ``sensor_id, temperature, vibration`` (one row per reading,
+    in a column ``seq`` order if given). Readings are rounded, relabelled and
+    published to ``sensor-data-<sensor_id>``; the fog job streams every node
+    topic and publishes one weight per node and micro-batch to
+    ``model-weights``; the cloud job averages every weight. Returns the cloud's
+    one-row result after the last micro-batch.
+    """
+    from tierstream.operators.decode import encode_messages
+    from tierstream.streaming.sinks import last_batch
+
+    routed = S.label_anomalies(S.round_measures(readings)).withColumn("topic", S.route_by_node(readings))
+    topics.write(routed.select("topic", encode_messages(routed, ["sensor_id", "temperature", "vibration", "label"])))
+    node_topics = topics.read_stream(spark).filter(F.col("topic").startswith(S.NODE_TOPIC_PREFIX))
+    sensor_stream = node_topics.select(
+        F.col("value").cast("binary").alias("value"), "topic",
+        F.lit(0).alias("partition"), F.lit(None).cast("bigint").alias("offset"), F.current_timestamp().alias("ts"),
+    )
+    fog_local_model(sensor_stream, topics, f"{root}/model", f"{root}/checkpoint-fog", strict=strict, available_now=True).awaitTermination()
+    cloud_from_topics(spark, topics, f"{root}/global", f"{root}/checkpoint-cloud", available_now=True).awaitTermination()
+    return last_batch(spark, f"{root}/global")

@@ -79,3 +79,23 @@ def last_batch(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     top = df.agg(F.max("batch_id").alias("batch_id"))
     return df.join(top, "batch_id")
+
+
+def sink_append(stream: DataFrame, checkpoint: str, fmt: str = "console", path: str | None = None, available_now: bool = False):
+    """Emit each new row once (append mode); the console shows cells untruncated."""
+    w = stream.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+    if fmt == "console":
+        w = w.option("truncate", "false")
+    if path is not None:
+        w = w.option("path", path)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def sink_complete(aggregate: DataFrame, checkpoint: str, fmt: str = "console", query_name: str | None = None, available_now: bool = False):
+    """Emit the whole aggregate after every micro-batch (complete mode)."""
+    w = aggregate.writeStream.outputMode("complete").format(fmt).option("checkpointLocation", checkpoint)
+    if fmt == "console":
+        w = w.option("truncate", "false")
+    if query_name is not None:
+        w = w.queryName(query_name)
+    return (w.trigger(availableNow=True) if available_now else w).start()
