@@ -1,4 +1,4 @@
-"""Plain-Python statements of the decoding rules, used as the reference in tests.
+"""Plain-Python statements of the decoding rules, used as the expected results in tests.
 
 Messages are decoded with the standard ``json`` module: UTF-8, a JSON object,
 case-sensitive keys; a field of the wrong JSON type or NaN is None.

@@ -1,4 +1,4 @@
-"""Run a job and its reference SQL on the same tables and compare the results as multisets."""
+"""Run a job and its SQL statement on the same tables and compare the results as multisets."""
 
 import datetime as dt
 import math

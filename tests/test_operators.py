@@ -2,7 +2,6 @@ import collections
 import os
 import random
 
-from pyspark.sql import functions as F
 
 from tests import brute
 from tierstream.operators.sampling import sample_with_replacement, seeded_shuffle, split_even, stamp_transactions

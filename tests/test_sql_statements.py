@@ -1,7 +1,12 @@
 import pytest
 
-from tests.reference_sql import assert_same
+from tests.sql_check import assert_same
+from tierstream.plans import cards as C
+from tierstream.plans import quality as Q
+from tierstream.plans import sensors as S
+from tierstream.plans import streams as ST
 from tierstream.plans import transactions as T
+from tierstream.plans import weights as W
 
 TRANSACTION_JOBS = [
     (T.fraud_monitor_kpis, T.FRAUD_MONITOR_KPIS_SQL),
@@ -28,11 +33,6 @@ def test_transaction_jobs_match_sql(spark, odd_dir, job, text):
     assert_same(job(spark, odd_dir), odd_dir, text)
 
 
-from tierstream.plans import cards as C  # noqa: E402
-from tierstream.plans import quality as Q  # noqa: E402
-from tierstream.plans import sensors as S  # noqa: E402
-from tierstream.plans import streams as ST  # noqa: E402
-from tierstream.plans import weights as W  # noqa: E402
 
 OTHER_JOBS = [
     (S.misrouted_readings, S.MISROUTED_READINGS_SQL),

@@ -27,7 +27,7 @@ def gap_sessions(
     key: str,
     time_col: str,
     gap: float,
-    bucket_seconds: float = 3600.0,
+    bucket_seconds: float = 300.0,
     sums: dict[str, object] | None = None,
 ) -> DataFrame:
     """One row per (key, session): ``session_start``, ``session_end``, ``events`` and extra sums.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import SUM_DECIMAL, exact_mean, py_round
+from tierstream.functions.numeric import SUM_DECIMAL, py_round
 from tierstream.operators.decode import TRANSACTION_FIELDS, decode_card_transactions, encode_messages
 from tierstream.operators.sampling import hash_to_unit, sample_with_replacement, seeded_shuffle, split_even, stamp_transactions
 from tierstream.session import table_path
@@ -180,7 +180,7 @@ def card_fraud_classifier(spark: SparkSession, data_dir: str, seed: int = 42) ->
     )
 
 
-# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+# DuckDB SQL (views named after the tables) stating independently what each job returns.
 _CARD_COLS = ", ".join(f'"{c}"' for c in CARD_COLUMNS)
 
 CARD_DUPLICATE_RECORDS_SQL = f"""SELECT {_CARD_COLS}, count(*) AS copies

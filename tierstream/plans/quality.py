@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierstream.functions import json as J
 from tierstream.functions.text import canonical_agency_col
 from tierstream.operators.decode import TRANSACTION_FIELDS
-from tierstream.operators.keys import extra_keys, has_any, has_key, present
+from tierstream.operators.keys import extra_keys, has_any, present
 from tierstream.plans import sqltext as sql
 from tierstream.sources.feeds import MESSAGE_KEY, read_feed_table
 
@@ -148,7 +148,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+# DuckDB SQL (views named after the tables) stating independently what each job returns.
 _OBJ = sql.decoded("txn_feed", {"edge_node": "string"})
 _HAS = "json_type(_j, '$.\"{k}\"') IS NOT NULL"
 _CARD = (

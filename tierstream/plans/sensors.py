@@ -220,7 +220,7 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+# DuckDB SQL (views named after the tables) stating independently what each job returns.
 _SENS = sql.decoded("sensor_feed", sql.SENSOR_FIELDS)
 _NODE = "CASE WHEN starts_with(topic, 'sensor-data-') THEN substr(topic, 13) END"
 _FOG = "CASE WHEN starts_with(topic, 'sensor-data-node-') THEN 'fog-' || substr(topic, 18) END"

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the jobs' results independently of Spark.
 
-The reference SQL of a job (``*_SQL`` constants beside each job) is built from
+The SQL statement of a job (``*_SQL`` constants beside each job) is built from
 these fragments. It runs in DuckDB over views named after the tables and is
 used in tests as a second statement of what a job returns.
 """

@@ -161,7 +161,7 @@ def upsert_transactions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_batch(spark, f"{run}/table").select(*monitor.UPSERT_COLUMNS, "versions")
 
 
-# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+# DuckDB SQL (views named after the tables) stating independently what each job returns.
 _TXN = sql.decoded("txn_feed", sql.TRANSACTION_FIELDS, keep_value=True)
 _CARD = sql.decoded("txn_feed", {"Time": "double_nan", "Amount": "double_nan", "Class": "int", "edge_node": "string"})
 _RISK = sql.py_round("(fraud * 25.0 + amount / 200.0)", 2)

@@ -259,7 +259,7 @@ def amount_range_violations(spark: SparkSession, data_dir: str, low: float = 50.
     )
 
 
-# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+# DuckDB SQL (views named after the tables) stating independently what each job returns.
 _TXN = sql.decoded("txn_feed", sql.TRANSACTION_FIELDS)
 _FRAUDS = "count(*) FILTER (WHERE fraud > 0)"
 _RISK = sql.py_round("(fraud * 25.0 + amount / 200.0)", 2)

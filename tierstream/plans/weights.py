@@ -95,7 +95,7 @@ def global_weight_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, views named after the tables) stating what each job returns.
+# DuckDB SQL (views named after the tables) stating independently what each job returns.
 _WEIGHT_FIELDS = {"node_id": "string", "fog_id": "string", "weight": "double", "samples": "long"}
 _W = sql.decoded("weight_feed", _WEIGHT_FIELDS, keep_value=True)
 _NODE_ID = "coalesce(node_id, fog_id)"
