@@ -2,8 +2,8 @@
 
 ``land_once`` gives exactly-once landing on plain Parquet: rows are
 deduplicated within the batch, rows whose key was landed by an earlier batch are
-removed with an anti-join against the target (partition columns take part in
-the join so only matching partitions are read), and the batch is written into
+removed with an anti-join against the target (restricted to the partition
+values present in the batch, so only those folders are read), and the batch is written into
 its own ``batch_id`` partition with dynamic overwrite. A replayed batch id
 therefore replaces its own files and never duplicates rows.
 """
@@ -37,8 +37,13 @@ def land_once(
     existing = read_if_exists(spark, target)
     if existing is not None:
         cols = list(dict.fromkeys([*partition_by, *key]))
-        earlier = existing.filter(F.col("batch_id") != F.lit(batch_id)).select(*cols)
-        rows = rows.join(earlier, cols, "left_anti")
+        earlier = existing.filter(F.col("batch_id") != F.lit(batch_id))
+        # Read only the folders this batch can collide with: the partition values
+        # present in the batch (a few days or topics per micro-batch).
+        for c in partition_by:
+            values = [r[0] for r in rows.select(c).distinct().collect()]
+            earlier = earlier.filter(F.col(c).isin(values) if None not in values else F.col(c).isin(values) | F.col(c).isNull())
+        rows = rows.join(earlier.select(*cols), cols, "left_anti")
     # Rebalance on the folder columns: each output folder gets few files, and AQE
     # splits a folder too large for one task (a hot topic or day) over several.
     out = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
