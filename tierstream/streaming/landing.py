@@ -3,8 +3,10 @@
 Each job reads a feed as a stream, decodes every micro-batch once and lands it
 with :func:`tierstream.streaming.sinks.land_once`, so a message is stored once
 even when the broker log landed it twice or a batch is replayed. Tables are
-partitioned by ``batch_id`` and the UTC ``day`` of the broker time; the
-exactly-once anti-join reads only the days present in the batch.
+partitioned by the UTC ``broker_day`` of the broker time and ``batch_id``; the
+exactly-once anti-join reads only the days present in the batch. The folder
+layout is ``<partition columns>/batch_id=<n>``, so the archive keeps one folder
+per topic and UTC day.
 """
 
 from __future__ import annotations

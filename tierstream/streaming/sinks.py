@@ -4,8 +4,9 @@
 deduplicated within the batch, rows whose key was landed by an earlier batch are
 removed with an anti-join against the target (restricted to the partition
 values present in the batch, so only those folders are read), and the batch is written into
-its own ``batch_id`` partition with dynamic overwrite. A replayed batch id
-therefore replaces its own files and never duplicates rows.
+its own ``batch_id`` folder (the innermost level, under the partition
+columns, e.g. ``topic=<t>/day=<d>/batch_id=<n>``) with dynamic overwrite. A
+replayed batch id therefore replaces its own files and never duplicates rows.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def land_once(
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by)
+        .partitionBy(*partition_by, "batch_id")
         .parquet(target)
     )
 
