@@ -148,3 +148,15 @@ def test_offset_gaps(spark, odd_dir):
     got = {(r["topic"], r["partition"]): (r["min_offset"], r["max_offset"], r["distinct_offsets"]) for r in Q.offset_gaps(spark, odd_dir).collect()}
     for k, v in want.items():
         assert got[k] == v
+
+
+def test_card_classifier_held_out_accuracy(spark):
+    from tests.conftest import data_root
+
+    # sf0.01 holds enough frauds (about 30) for a stable held-out score.
+    rows = C.card_fraud_classifier(spark, os.path.join(data_root(), "sf0.01")).collect()
+    assert rows
+    r = rows[0]
+    assert r["full_model_holdout_auc"] > 0.9
+    assert 0.0 <= r["amount_model_holdout_auc"] <= 1.0
+    assert all(0.0 <= x["fraud_probability"] <= 1.0 for x in rows)

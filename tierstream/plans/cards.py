@@ -125,58 +125,77 @@ def replay_agency_transactions(
     return tx
 
 
-def card_fraud_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Train a fraud classifier on the labelled cards and score incoming card-schema messages.
-
-    Incoming card messages carry only ``Time``, ``Amount`` and ``edge_node``, so
-    the model uses what both sides share: the log amount and the time of day
-    (as a point on the unit circle). Classes are weighted by their inverse
-    frequency (frauds are about 1 %). Training and scoring run on the cluster
-    with Spark ML; the returned table scores each distinct card-schema message
-    and carries the model's area under ROC on a held-out fifth of the cards.
-    """
+def _weighted_cards(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """Labelled cards with a hash-based held-out fifth and inverse-frequency class weights."""
+    cards = card_history(spark, data_dir).filter(F.col("Class").isNotNull() & F.col("Amount").isNotNull())
+    holdout = hash_to_unit(F.md5(F.concat(F.lit(f"{seed}:"), F.to_json(F.struct(*CARD_COLUMNS))))) < 0.2
+    rate = cards.agg(F.avg(F.col("Class").cast("double")).alias("p")).first()["p"] or 0.0
+    w_pos = 0.5 / rate if rate > 0 else 1.0
+    w_neg = 0.5 / (1 - rate) if rate < 1 else 1.0
+    return cards.withColumns(
+        {
+            "_holdout": holdout,
+            "_w": F.when(F.col("Class") == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)),
+            "label": F.col("Class").cast("double"),
+            "log_amount": F.log1p(F.greatest(F.col("Amount"), F.lit(0.0))),
+            # The anonymised features are centred and rarely missing: a missing one counts as 0.
+            **{f"V{i}": F.coalesce(F.col(f"V{i}"), F.lit(0.0)) for i in range(1, 11)},
+        }
+    )
+
+
+def _fit(train: DataFrame, features: list[str]):
+    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml import Pipeline
 
-    def features(df: DataFrame) -> DataFrame:
-        angle = F.pmod(F.col("Time"), F.lit(86400.0)) * F.lit(2 * 3.141592653589793 / 86400.0)
-        return df.withColumns(
-            {
-                "f_amount": F.log1p(F.greatest(F.col("Amount"), F.lit(0.0))),
-                "f_sin": F.sin(angle),
-                "f_cos": F.cos(angle),
-            }
-        )
-
-    cards = features(card_history(spark, data_dir).filter(F.col("Class").isNotNull() & F.col("Amount").isNotNull() & F.col("Time").isNotNull()))
-    holdout = hash_to_unit(F.md5(F.concat(F.lit(f"{seed}:"), F.to_json(F.struct(*CARD_COLUMNS))))) < 0.2
-    cards = cards.withColumn("_holdout", holdout)
-    positives = cards.agg(F.avg(F.col("Class").cast("double")).alias("p")).first()["p"] or 0.0
-    w_pos = 0.5 / positives if positives > 0 else 1.0
-    w_neg = 0.5 / (1 - positives) if positives < 1 else 1.0
-    cards = cards.withColumn("_w", F.when(F.col("Class") == 1, w_pos).otherwise(w_neg)).withColumn("label", F.col("Class").cast("double"))
-    pipeline = Pipeline(
+    return Pipeline(
         stages=[
-            VectorAssembler(inputCols=["f_amount", "f_sin", "f_cos"], outputCol="_raw"),
+            VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="skip"),
             StandardScaler(inputCol="_raw", outputCol="features"),
-            LogisticRegression(weightCol="_w", maxIter=30, regParam=0.001),
+            LogisticRegression(weightCol="_w", maxIter=20, regParam=0.001),
         ]
-    )
-    model = pipeline.fit(cards.filter(~F.col("_holdout")))
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(cards.filter(F.col("_holdout"))))
+    ).fit(train)
 
-    incoming = distinct_messages(decode_card_transactions(read_feed_table(spark, data_dir, "txn_feed")))
-    incoming = features(incoming.filter(F.col("Time").isNotNull() & F.col("Amount").isNotNull() & ~F.isnan("Time") & ~F.isnan("Amount")))
-    scored = model.transform(incoming)
+
+def card_fraud_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Learn fraud classifiers from the labelled cards and score incoming card-schema messages.
+
+    Two logistic regressions are trained on the cluster with Spark ML, with
+    classes weighted by inverse frequency (frauds are about 1 %): one on every
+    card feature (V1..V10 and the log amount), and one on the log amount only,
+    the one feature incoming card messages share with the dataset (they carry
+    no V columns). Each distinct card-schema message of ``txn_feed`` is scored
+    with the amount model. Every row carries both models' areas under ROC on a
+    held-out fifth of the cards, and the amount model's area on the incoming
+    messages' own labels.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
+    cards = _weighted_cards(spark, data_dir, seed)
+    train, held = cards.filter(~F.col("_holdout")), cards.filter(F.col("_holdout"))
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC")
+    full_features = [f"V{i}" for i in range(1, 11)] + ["log_amount"]
+    full_auc = auc.evaluate(_fit(train, full_features).transform(held))
+    amount_model = _fit(train, ["log_amount"])
+    amount_auc = auc.evaluate(amount_model.transform(held))
+
+    incoming = distinct_messages(decode_card_transactions(read_feed_table(spark, data_dir, "txn_feed")))
+    incoming = incoming.filter(F.col("Amount").isNotNull() & ~F.isnan("Amount")).withColumns(
+        {"log_amount": F.log1p(F.greatest(F.col("Amount"), F.lit(0.0))), "_w": F.lit(1.0)}
+    )
+    scored = amount_model.transform(incoming).checkpoint()
+    labelled = scored.filter(F.col("Class").isin(0, 1)).withColumn("label", F.col("Class").cast("double"))
+    classes = labelled.select("Class").distinct().count()
+    incoming_auc = auc.evaluate(labelled) if classes == 2 else None
     return scored.select(
         "topic", "partition", "offset", "edge_node", "Time", "Amount", "Class",
         vector_to_array("probability")[1].alias("fraud_probability"),
         F.col("prediction").cast("int").alias("predicted_class"),
-        F.lit(auc).alias("holdout_auc"),
+        F.lit(amount_auc).alias("amount_model_holdout_auc"),
+        F.lit(full_auc).alias("full_model_holdout_auc"),
+        F.lit(incoming_auc).cast("double").alias("incoming_auc"),
     )
 
 
