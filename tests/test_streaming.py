@@ -131,14 +131,19 @@ def test_strict_fog_fails_on_missing_mean(spark, scratch):
 def test_upsert_incremental_equals_full(spark, odd_dir, scratch):
     feed = _local(scratch) + "/feed"
     _write_chunks(feed, pq.read_table(os.path.join(odd_dir, "txn_feed.parquet")), 3)
-    q = monitor.upsert_by_id(stream_feed(spark, feed, 1), f"{scratch}/log1", f"{scratch}/t1", f"{scratch}/ck1", available_now=True)
+    q = monitor.upsert_by_id(stream_feed(spark, feed, 1), f"{scratch}/log1", f"{scratch}/t1", f"{scratch}/ck1", available_now=True, bucket_width=1000)
     q.awaitTermination()
     q = monitor.upsert_by_id(stream_feed(spark, feed), f"{scratch}/log2", f"{scratch}/t2", f"{scratch}/ck2", available_now=True)
     q.awaitTermination()
-    inc = last_batch(spark, f"{scratch}/t1").drop("batch_id")
-    full = last_batch(spark, f"{scratch}/t2").drop("batch_id")
+    inc = monitor.current_table(spark, f"{scratch}/t1")
+    full = monitor.current_table(spark, f"{scratch}/t2")
     assert inc.count() == full.count()
     assert inc.exceptAll(full).count() == 0
+    # Merging the same messages again (a new run over the same feed) changes nothing.
+    before = sorted(tuple(r) for r in inc.collect())
+    q = monitor.upsert_by_id(stream_feed(spark, feed), f"{scratch}/log1", f"{scratch}/t1", f"{scratch}/ck3", available_now=True, bucket_width=1000)
+    q.awaitTermination()
+    assert sorted(tuple(r) for r in monitor.current_table(spark, f"{scratch}/t1").collect()) == before
 
 
 def test_federated_pipeline_end_to_end(spark, scratch):

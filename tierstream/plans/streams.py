@@ -158,7 +158,7 @@ def upsert_transactions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions keyed by id (latest message by arrival wins) with their version counts."""
     run = work_dir(spark, "upsert_transactions_by_id")
     _run(monitor.upsert_by_id(_feed(spark, data_dir, "txn_feed"), f"{run}/log", f"{run}/table", f"{run}/checkpoint", True))
-    return last_batch(spark, f"{run}/table").select(*monitor.UPSERT_COLUMNS, "versions")
+    return monitor.current_table(spark, f"{run}/table")
 
 
 # DuckDB SQL (views named after the tables) stating independently what each job returns.

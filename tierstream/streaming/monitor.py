@@ -10,9 +10,9 @@
 * Window counts: five-minute event-time windows with a lateness watermark over
   the landed stream, emitted once final (append mode); events later than the
   watermark are dropped.
-* Upsert: a table keyed by ``transaction_id`` kept as versioned snapshots; each
-  batch lands its new messages exactly once and folds them into the previous
-  snapshot.
+* Upsert: a table keyed by ``transaction_id`` in id range buckets; each batch
+  lands its new messages exactly once and rewrites only the buckets it touches,
+  as a new version recorded in a small manifest.
 """
 
 from __future__ import annotations
@@ -134,32 +134,57 @@ def fold_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_id(stream: DataFrame, log: str, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Merge usable transactions into a table keyed by ``transaction_id`` (latest message wins).
+def current_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The upsert table as it stands: for every bucket, the rows of the batch that last wrote it."""
+    manifest = read_if_exists(spark, f"{table}/manifest")
+    if manifest is None:
+        return None
+    latest = manifest.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{table}/data").join(latest, ["bucket", "batch_id"]).select(*UPSERT_COLUMNS, "versions")
 
-    New messages are landed once in ``log``; the batch's versions are folded into
-    the previous snapshot of ``table`` and written as the snapshot of this batch
-    id, so merging the same messages again changes nothing and a replay rebuilds
-    the same snapshot.
+
+def upsert_by_id(
+    stream: DataFrame, log: str, table: str, checkpoint: str, available_now: bool = False, bucket_width: int = 1_000_000
+) -> StreamingQuery:
+    """Merge usable transactions into a table keyed by ``transaction_id`` (latest message by arrival wins).
+
+    New messages are landed once in ``log``. The table is split into id range
+    buckets of ``bucket_width`` (ids rise with send order, so a micro-batch
+    touches few buckets); each batch folds its messages into the current rows
+    of the buckets it touches only and writes those buckets as its own version,
+    recorded in a small manifest. Merging the same messages again changes
+    nothing, a replayed batch id rewrites the same version, and incremental
+    runs give the same table as one full run.
     """
+    bucket = F.floor(F.col("transaction_id") / F.lit(bucket_width)).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
         usable = decode_transactions(spread_by_message(batch)).filter(F.col("is_object") & usable_transaction())
-        land_once(usable.select("topic", *UPSERT_COLUMNS), batch_id, log, MESSAGE_KEY)
+        land_once(usable.select("topic", *UPSERT_COLUMNS).withColumn("bucket", bucket), batch_id, log, MESSAGE_KEY, ["bucket"])
         landed = read_if_exists(spark, log)
         if landed is None:
             return
-        new = landed.filter(F.col("batch_id") == batch_id).select(*UPSERT_COLUMNS)
-        if new.isEmpty():
+        new = landed.filter(F.col("batch_id") == batch_id).select(*UPSERT_COLUMNS).withColumn("versions", F.lit(1).cast("bigint"))
+        touched = [r[0] for r in new.select(bucket.alias("b")).distinct().collect()]
+        if not touched:
             return
-        delta = new.withColumn("versions", F.lit(1).cast("bigint"))
-        previous = read_if_exists(spark, table)
-        if previous is not None:
-            earlier = previous.filter(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                delta = delta.unionByName(earlier.filter(F.col("batch_id") == last).select(*UPSERT_COLUMNS, "versions"))
-        write_batch(fold_versions(delta), batch_id, table)
+        rows = new
+        manifest = read_if_exists(spark, f"{table}/manifest")
+        if manifest is not None:
+            versions = (
+                manifest.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+                .groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+            )
+            previous = spark.read.parquet(f"{table}/data").filter(F.col("bucket").isin(touched))
+            rows = rows.unionByName(previous.join(versions, ["bucket", "batch_id"]).select(*UPSERT_COLUMNS, "versions"))
+        folded = fold_versions(rows).withColumn("bucket", bucket)
+        (
+            folded.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id").parquet(f"{table}/data")
+        )
+        marks = spark.createDataFrame([(int(b),) for b in touched], "bucket bigint")
+        write_batch(marks, batch_id, f"{table}/manifest")
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
