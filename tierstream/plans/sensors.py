@@ -247,7 +247,8 @@ SELECT {_NODE} AS node, count(*) AS readings,
 FROM dec WHERE {_NODE} IS NOT NULL GROUP BY 1"""
 
 ANOMALY_RATE_BY_NODE_HOUR_SQL = f"""WITH {_SENS}
-SELECT {_NODE} AS node, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour_start, count(*) AS readings,
+SELECT {_NODE} AS node, make_timestamptz(epoch_us(ts) - {sql.pmod('epoch_us(ts)', '3600000000')}) AS hour_start,
+       count(*) AS readings,
        CAST(sum({_RULE}) AS BIGINT) AS anomalies, sum({_RULE}) / count(*) AS rate
 FROM dec WHERE {_NODE} IS NOT NULL GROUP BY 1, 2"""
 
