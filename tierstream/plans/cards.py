@@ -147,12 +147,12 @@ def _weighted_cards(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 def _fit(train: DataFrame, features: list[str]):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
 
+    # Logistic regression standardises the features internally.
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="skip"),
-            StandardScaler(inputCol="_raw", outputCol="features"),
+            VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip"),
             LogisticRegression(weightCol="_w", maxIter=20, regParam=0.001),
         ]
     ).fit(train)

@@ -321,10 +321,11 @@ FRAUD_RATE_SLIDING_WINDOWS_SQL = f"""WITH {_TXN},
 steps AS (
   SELECT edge_node, fraud, epoch_us({sql.epoch_window('"timestamp"', 900)}) AS step_us
   FROM dec WHERE "timestamp" IS NOT NULL AND edge_node IS NOT NULL AND fraud IS NOT NULL
-)
+),
+fanned AS (SELECT edge_node, fraud, step_us, unnest(range(4)) AS k FROM steps WHERE step_us IS NOT NULL)
 SELECT edge_node, make_timestamptz(step_us - k * 900000000) AS window_start, count(*) AS transactions,
        {_FRAUDS} AS frauds, {_FRAUDS} / count(*) AS fraud_rate
-FROM steps, range(4) AS r(k) WHERE step_us IS NOT NULL GROUP BY 1, 2"""
+FROM fanned GROUP BY 1, 2"""
 
 AGENCY_BURST_SESSIONS_SQL = f"""WITH {_TXN},
 flagged AS (
