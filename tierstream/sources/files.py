@@ -17,13 +17,17 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV dataset with a header, overwriting."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write a CSV dataset with a header into a new folder (an existing path is an error, never replaced)."""
+    df.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def write_shards(df: DataFrame, path: str, by: str = "edge_node") -> None:
-    """One CSV folder per shard (``<path>/<by>=<shard>``) with a header, overwriting."""
-    df.write.mode("overwrite").option("header", "true").partitionBy(by).csv(path)
+    """One CSV folder per shard (``<path>/<by>=<shard>``) with a header, in a new folder.
+
+    Each run writes its own folder, so a rerun with the same seed writes the
+    same rows to each shard without removing anything.
+    """
+    df.write.mode("errorifexists").option("header", "true").partitionBy(by).csv(path)
 
 
 def scan_shards(spark: SparkSession, path: str, by: str = "edge_node", schema: T.StructType | None = None) -> DataFrame:

@@ -29,21 +29,28 @@ class FileTopics:
     def write(self, df: DataFrame, topic: str | None = None, batch_id: int | None = None) -> None:
         """Publish each row's ``value`` (no key) to ``topic`` or to the row's ``topic`` column.
 
-        With a ``batch_id`` the write is idempotent: the files of that batch id
-        replace any earlier attempt of the same batch.
+        With a ``batch_id`` the publication happens once: if messages of that
+        batch id are already in the topics (a replay after the batch
+        committed), nothing is written again.
         """
         out = df.select(
             F.col("value").cast("string").alias("value"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             (F.lit(topic) if topic is not None else F.col("topic")).alias("topic"),
         )
-        mode = "append" if batch_id is None else "overwrite"
-        (
-            out.write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic", "batch_id")
-            .parquet(self.root)
-        )
+        if batch_id is not None and self._has_batch(df.sparkSession, batch_id, topic):
+            return
+        out.write.mode("append").partitionBy("topic", "batch_id").parquet(self.root)
+
+    def _has_batch(self, spark: SparkSession, batch_id: int, topic: str | None) -> bool:
+        try:
+            existing = spark.read.schema(TOPIC_SCHEMA).parquet(self.root)
+        except Exception:
+            return False
+        hit = existing.filter(F.col("batch_id") == F.lit(batch_id))
+        if topic is not None:
+            hit = hit.filter(F.col("topic") == F.lit(topic))
+        return not hit.isEmpty()
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         df = spark.read.schema(TOPIC_SCHEMA).parquet(self.root)

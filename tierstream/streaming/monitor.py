@@ -179,11 +179,7 @@ def upsert_by_id(
             previous = spark.read.parquet(f"{table}/data").filter(F.col("bucket").isin(touched))
             rows = rows.unionByName(previous.join(versions, ["bucket", "batch_id"]).select(*UPSERT_COLUMNS, "versions"))
         folded = fold_versions(rows).withColumn("bucket", bucket)
-        (
-            folded.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id").parquet(f"{table}/data")
-        )
+        write_batch(folded, batch_id, f"{table}/data", ["bucket"])
         marks = spark.createDataFrame([(int(b),) for b in touched], "bucket bigint")
         write_batch(marks, batch_id, f"{table}/manifest")
 

@@ -1,12 +1,14 @@
-"""Idempotent micro-batch sinks.
+"""Idempotent micro-batch sinks that never delete files.
 
 ``land_once`` gives exactly-once landing on plain Parquet: rows are
-deduplicated within the batch, rows whose key was landed by an earlier batch are
-removed with an anti-join against the target (restricted to the partition
-values present in the batch, so only those folders are read), and the batch is written into
-its own ``batch_id`` folder (the innermost level, under the partition
-columns, e.g. ``topic=<t>/day=<d>/batch_id=<n>``) with dynamic overwrite. A
-replayed batch id therefore replaces its own files and never duplicates rows.
+deduplicated within the batch, rows whose key is already in the target are
+removed with an anti-join (restricted to the partition values present in the
+batch, so only those folders are read), and the rest is appended under
+``<partition columns>/batch_id=<n>``. A replayed batch finds its own rows
+already landed and adds nothing.
+
+``write_batch`` appends a batch's output once: when rows of that batch id are
+already present (the batch committed before a restart), it writes nothing.
 """
 
 from __future__ import annotations
@@ -38,35 +40,32 @@ def land_once(
     existing = read_if_exists(spark, target)
     if existing is not None:
         cols = list(dict.fromkeys([*partition_by, *key]))
-        earlier = existing.filter(F.col("batch_id") != F.lit(batch_id))
+        landed = existing
         # Read only the folders this batch can collide with: the partition values
         # present in the batch (a few days or topics per micro-batch).
         for c in partition_by:
             values = [r[0] for r in rows.select(c).distinct().collect()]
-            earlier = earlier.filter(F.col(c).isin(values) if None not in values else F.col(c).isin(values) | F.col(c).isNull())
-        rows = rows.join(earlier.select(*cols), cols, "left_anti")
+            landed = landed.filter(F.col(c).isin(values) if None not in values else F.col(c).isin(values) | F.col(c).isNull())
+        rows = rows.join(landed.select(*cols), cols, "left_anti")
     # Rebalance on the folder columns: each output folder gets few files, and AQE
     # splits a folder too large for one task (a hot topic or day) over several.
     out = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if partition_by:
         out = out.hint("rebalance", *partition_by)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
-        .parquet(target)
-    )
+    out.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
+
+
+def batch_written(spark: SparkSession, target: str, batch_id: int) -> bool:
+    """True when ``target`` already holds rows of ``batch_id``."""
+    existing = read_if_exists(spark, target)
+    return existing is not None and not existing.filter(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
 
 def write_batch(batch: DataFrame, batch_id: int, target: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a batch's rows into its own ``batch_id`` partition, replacing an earlier attempt."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by)
-        .parquet(target)
-    )
+    """Append a batch's rows under ``batch_id`` once; a replay of a committed batch writes nothing."""
+    if batch_written(batch.sparkSession, target, batch_id):
+        return
+    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
 
 
 def latest_per_key(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
