@@ -17,10 +17,6 @@ KEY_COLUMNS = ["topic", "partition", "offset", "ts"]
 
 # The declared transaction payload, in message order.
 TRANSACTION_FIELDS = ["transaction_id", "amount", "edge_node", "fraud", "score", "timestamp"]
-# The older card payload read by the fog and cloud consumers.
-CARD_FIELDS = ["Time", "Amount", "Class", "edge_node"]
-SENSOR_FIELDS = ["sensor_id", "temperature", "vibration", "label"]
-WEIGHT_FIELDS = ["node_id", "fog_id", "weight", "samples"]
 
 
 def _key(df: DataFrame) -> list[Column]:

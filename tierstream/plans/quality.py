@@ -101,8 +101,8 @@ def agency_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     (a small table) go through the Unicode normalisation, in Arrow batches.
     """
     raw = read_feed_table(spark, data_dir, "txn_feed")
-    p = J.parse_fields("value", ["edge_node"])
-    per_message = raw.withColumn("_p", p).select(*MESSAGE_KEY, J.as_string("_p.edge_node").alias("raw_value"))
+    d = J.decode_object("value", {"edge_node": "string"})
+    per_message = raw.withColumn("_d", d).select(*MESSAGE_KEY, F.col("_d.edge_node").alias("raw_value"))
     per_message = per_message.filter(F.col("raw_value").isNotNull()).dropDuplicates(MESSAGE_KEY)
     spellings = per_message.groupBy("raw_value").agg(F.count(F.lit(1)).alias("messages"))
     spellings = spellings.withColumn("canonical", canonical_agency_col("raw_value"))

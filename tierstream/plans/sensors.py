@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import SUM_DECIMAL, nan_to_null, py_round, weight_of
+from tierstream.functions.numeric import SUM_DECIMAL, nan_to_null, weight_of
 from tierstream.functions.timeparts import utc_date, utc_hour_start
 from tierstream.operators import sensors as S
-from tierstream.operators.decode import decode_sensors, encode_messages
+from tierstream.operators.decode import SENSOR_KINDS, decode_sensors, encode_messages
 from tierstream.operators.running import running_totals
 from tierstream.plans import sqltext as sql
 from tierstream.session import work_dir
@@ -192,14 +192,14 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from tierstream.functions import json as J
 
     raw = read_feed_table(spark, data_dir, SENSOR_TABLE)
-    p = J.parse_fields("value", ["sensor_id", "temperature", "vibration", "label"])
-    flags = raw.withColumn("_p", p).select(
+    d = J.decode_object("value", SENSOR_KINDS)
+    flags = raw.withColumn("_d", d).select(
         "topic", "partition", "offset",
-        J.is_object("_p").alias("ok"),
-        J.as_string("_p.sensor_id").alias("sensor_id"),
-        J.as_double("_p.temperature").isNull().alias("bad_t"),
-        J.as_double("_p.vibration").isNull().alias("bad_v"),
-        F.coalesce(~J.as_int("_p.label").isin(0, 1), F.lit(True)).alias("bad_l"),
+        F.col("_d._object").alias("ok"),
+        F.col("_d.sensor_id").alias("sensor_id"),
+        F.col("_d.temperature").isNull().alias("bad_t"),
+        F.col("_d.vibration").isNull().alias("bad_v"),
+        F.coalesce(~F.col("_d.label").isin(0, 1), F.lit(True)).alias("bad_l"),
     )
     per_message = flags.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"),
