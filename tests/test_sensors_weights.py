@@ -142,3 +142,32 @@ def test_weights_by_node(spark, odd_dir, weight_msgs):
         assert got[node]["messages"] == len(ms)
         assert got[node]["latest_weight"] == latest["weight"]
         assert got[node]["zero_weights"] == sum(1 for m in ms if m["weight"] == 0)
+
+
+def test_federated_classifier_accuracy(spark, odd_dir):
+    from tierstream.plans import learning
+
+    rows = {r["node_id"]: r for r in learning.federated_anomaly_classifier(spark, odd_dir).collect()}
+    g = rows.pop("global")
+    assert g["samples"] == sum(r["samples"] for r in rows.values())
+    # Labels are noisy, but the anomaly rule is close to linear in the scaled measures.
+    assert g["global_model_accuracy"] > 0.9
+    assert g["w_temperature"] > 0 and g["w_vibration"] > 0
+
+
+def test_routed_messages_round_trip(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from tierstream.operators.decode import decode_sensors
+    from tierstream.sources.transport import FileTopics
+
+    routed = S.route_sensor_readings(spark, odd_dir, scratch)
+    published = FileTopics(f"{scratch}/topics").read(spark)
+    assert published.count() == routed.count()
+    back = decode_sensors(published.select(F.col("value").cast("binary").alias("value"), "topic"))
+    def key(t):
+        return tuple((v is None, v if v is not None else 0) for v in t)
+
+    want = sorted(((r["out_topic"], r["sensor_id"], r["temperature"], r["vibration"], r["label"]) for r in routed.collect()), key=key)
+    got = sorted(((r["topic"], r["sensor_id"], r["temperature"], r["vibration"], r["label"]) for r in back.collect()), key=key)
+    assert got == want

@@ -171,3 +171,36 @@ def test_named_building_blocks(spark):
     assert {(r["hour"], r["day"], r["month"], r["currency"]) for r in rows} == {(23, 31, 1, "MRU")}
     empty = M.monitor_kpis(M.filter_transactions(df.withColumn("edge_node", F.lit("rosso")), classes=())).first()
     assert tuple(empty) == (0, 0, 0.0, 0)
+
+
+def _txn_rows(items, first_offset):
+    rows = []
+    for i, (event, broker) in enumerate(items):
+        # Made-up transactions: event time and broker time in epoch seconds.
+        value = json.dumps({"transaction_id": first_offset + i, "amount": 100.0, "edge_node": "rosso", "fraud": 1,
+                            "score": 0.9, "timestamp": event}).encode()
+        rows.append((value, "transactions", 0, first_offset + i, dt.datetime.fromtimestamp(broker, dt.timezone.utc), 0))
+    return pa.table(list(zip(*rows)), schema=FEED)
+
+
+def test_window_counts_finalise_and_drop_late_events(spark, scratch):
+    feed = _local(scratch) + "/feed"
+    os.makedirs(feed)
+    t0 = 1772409600.0  # 2026-03-02 00:00 UTC
+    batches = [
+        [(t0 + 10, t0 + 10), (t0 + 20, t0 + 20)],            # window [00:00, 00:05)
+        [(t0 + 3600, t0 + 3600)],                             # moves the watermark to 00:50
+        [(t0 + 3610, t0 + 3610)],                             # window [00:00, 00:05) is final and emitted
+        [(t0 + 30, t0 + 3700), (t0 + 3620, t0 + 3720)],       # 00:00:30 arrives after that: dropped
+    ]
+    offset = 0
+    for i, items in enumerate(batches):
+        pq.write_table(_txn_rows(items, offset), os.path.join(feed, f"b{i}.parquet"))
+        offset += len(items)
+        time.sleep(0.05)
+    q = monitor.stream_window_counts(stream_feed(spark, feed, 1), f"{scratch}/windows", f"{scratch}/ck", available_now=True)
+    q.awaitTermination()
+    rows = {r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp(): r["transactions"] for r in spark.read.parquet(f"{scratch}/windows").collect()}
+    # The first window was emitted with its two on-time events and the late one was dropped;
+    # the window at 01:00 is still open, so it is not emitted.
+    assert rows == {t0: 2}
