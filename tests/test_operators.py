@@ -160,3 +160,23 @@ def test_card_classifier_held_out_accuracy(spark):
     assert r["full_model_holdout_auc"] > 0.9
     assert 0.0 <= r["amount_model_holdout_auc"] <= 1.0
     assert all(0.0 <= x["fraud_probability"] <= 1.0 for x in rows)
+
+
+def test_agency_daily_fraud_trend(spark, odd_dir):
+    import datetime as dt
+
+    from tierstream.functions.text import canonical_agency
+
+    msgs, _ = brute.load_feed(os.path.join(odd_dir, "txn_feed.parquet"))
+    want = collections.defaultdict(lambda: [0, 0, set()])
+    for m in msgs.values():
+        t = brute.transaction(m)
+        if t["edge_node"] is None or t["timestamp"] is None:
+            continue
+        day = dt.datetime.fromtimestamp(t["timestamp"], dt.timezone.utc).date()
+        w = want[(canonical_agency(t["edge_node"]), day)]
+        w[0] += 1
+        w[1] += (t["fraud"] or 0) > 0
+        w[2].add(t["edge_node"])
+    got = {(r["canonical"], r["day"]): (r["transactions"], r["frauds"], r["spellings"]) for r in Q.agency_daily_fraud_trend(spark, odd_dir).collect()}
+    assert got == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}

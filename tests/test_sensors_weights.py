@@ -171,3 +171,13 @@ def test_routed_messages_round_trip(spark, odd_dir, scratch):
     want = sorted(((r["out_topic"], r["sensor_id"], r["temperature"], r["vibration"], r["label"]) for r in routed.collect()), key=key)
     got = sorted(((r["topic"], r["sensor_id"], r["temperature"], r["vibration"], r["label"]) for r in back.collect()), key=key)
     assert got == want
+
+
+def test_node_weight_publications_match_the_local_model(spark, small_dir):
+    from tierstream.plans import streams
+
+    published = {r["node_id"]: r for r in streams.node_weight_publications(spark, small_dir).collect()}
+    final = {r["node_id"]: r["weight"] for r in S.fog_local_model_result(spark, small_dir).collect()}
+    # One micro-batch over the whole table: every node publishes once, with its final weight and samples 1.
+    assert {n: r["weight"] for n, r in published.items()} == final
+    assert {r["samples"] for r in published.values()} == {1}

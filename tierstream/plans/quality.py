@@ -114,6 +114,28 @@ def agency_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def agency_daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transactions, frauds and fraud rate per canonical agency, merging spelling variants.
+
+    Messages are counted per (raw spelling, UTC event date) first; only the
+    distinct spellings are normalised (compatibility decomposition, marks
+    removed, outer space stripped, lower case), then the counts are summed per
+    canonical name and day. ``spellings`` tells how many raw forms were merged.
+    """
+    from tierstream.functions.timeparts import epoch_utc_date
+    from tierstream.plans.transactions import transactions
+
+    t = transactions(spark, data_dir, F.col("edge_node").isNotNull() & epoch_utc_date("timestamp").isNotNull())
+    per_raw = t.groupBy("edge_node", epoch_utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("fraud") > 0).alias("f")
+    )
+    names = per_raw.select("edge_node").distinct().withColumn("canonical", canonical_agency_col("edge_node"))
+    merged = per_raw.join(names, "edge_node").groupBy("canonical", "day").agg(
+        F.sum("n").alias("transactions"), F.sum("f").alias("frauds"), F.count_distinct("edge_node").alias("spellings")
+    )
+    return merged.withColumn("fraud_rate", F.col("frauds") / F.col("transactions"))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition of all three feeds: offset range, missing offsets, repeated and conflicting landings."""
     feeds = None

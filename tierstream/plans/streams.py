@@ -107,6 +107,25 @@ def _fog(spark: SparkSession, data_dir: str, name: str, strict: bool) -> DataFra
     )
 
 
+def node_weight_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weight message the fog job published, per node and micro-batch, read back from the topic.
+
+    Audits what reached the cloud: one row per published message with the
+    node, the weight, the samples field and the micro-batch that published it.
+    """
+    run = work_dir(spark, "node_weight_publications")
+    topics = FileTopics(f"{run}/topics")
+    _run(models.fog_local_model(_landed(spark, data_dir, "sensor_feed", run), topics, f"{run}/model", f"{run}/checkpoint", available_now=True))
+    published = topics.read(spark, [models.WEIGHTS_TOPIC])
+    return published.select(
+        F.get_json_object("value", "$.node_id").alias("node_id"),
+        "batch_id",
+        F.get_json_object("value", "$.weight").cast("double").alias("weight"),
+        F.get_json_object("value", "$.samples").cast("bigint").alias("samples"),
+        "value",
+    )
+
+
 def fog_local_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fog job over every node topic: final local model per node; weights published per micro-batch."""
     return _fog(spark, data_dir, "fog_local_model", strict=False)
