@@ -2,8 +2,9 @@
 
 ``land_once`` gives exactly-once landing on plain Parquet: rows are
 deduplicated within the batch, rows whose key is already in the target are
-removed with an anti-join (restricted to the partition values present in the
-batch, so only those folders are read), and the rest is appended under
+removed with an anti-join (restricted to the partition values and to each
+log's offset range present in the batch, so little beyond the batch's own
+neighbourhood is read), and the rest is appended under
 ``<partition columns>/batch_id=<n>``. A replayed batch finds its own rows
 already landed and adds nothing.
 
@@ -46,6 +47,7 @@ def land_once(
         for c in partition_by:
             values = [r[0] for r in rows.select(c).distinct().collect()]
             landed = landed.filter(F.col(c).isin(values) if None not in values else F.col(c).isin(values) | F.col(c).isNull())
+        landed = _within_offset_ranges(rows, landed, key)
         rows = rows.join(landed.select(*cols), cols, "left_anti")
     # Rebalance on the folder columns: each output folder gets few files, and AQE
     # splits a folder too large for one task (a hot topic or day) over several.
@@ -55,6 +57,29 @@ def land_once(
     out.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
 
 
+# Above this many logs in one micro-batch the offset-range filter is skipped (the anti-join stays exact).
+_MAX_RANGE_TERMS = 256
+
+
+def _within_offset_ranges(batch: DataFrame, landed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep landed rows inside the offset range each log has in the batch.
+
+    Only those rows can collide with the batch. The ranges (one row per topic
+    partition in the batch) become a filter that Parquet row-group statistics
+    use to skip everything else.
+    """
+    if list(key) != ["topic", "partition", "offset"]:
+        return landed
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not ranges or len(ranges) > _MAX_RANGE_TERMS:
+        return landed
+    cond = None
+    for r in ranges:
+        term = (F.col("topic") == F.lit(r["topic"])) & (F.col("partition") == F.lit(r["partition"])) & F.col("offset").between(r["lo"], r["hi"])
+        cond = term if cond is None else cond | term
+    return landed.filter(cond)
+
+
 def batch_written(spark: SparkSession, target: str, batch_id: int) -> bool:
     """True when ``target`` already holds rows of ``batch_id``."""
     existing = read_if_exists(spark, target)
