@@ -53,6 +53,15 @@ def py_round(c, digits: int) -> Column:
     return F.when(finite, settled / scale).otherwise(x)
 
 
+def decimal_to_double(c) -> Column:
+    """The double nearest to an exact decimal, via its decimal text.
+
+    Parsing the text is correctly rounded in every engine, so the result is
+    bit-identical wherever it is computed.
+    """
+    return _col(c).cast("string").cast("double")
+
+
 def exact_sum(c) -> Column:
     """Order-independent sum of a double column (NULL and NaN skipped), as a decimal."""
     return F.sum(nan_to_null(_col(c)).cast(SUM_DECIMAL))
@@ -60,13 +69,13 @@ def exact_sum(c) -> Column:
 
 def money_total(c) -> Column:
     """Sum of non-null amounts rounded to 2 digits, 0.0 when there is none."""
-    return F.coalesce(F.round(exact_sum(c), 2).cast("double"), F.lit(0.0))
+    return F.coalesce(decimal_to_double(F.round(exact_sum(c), 2)), F.lit(0.0))
 
 
 def exact_mean(c) -> Column:
     """Mean of the non-null, non-NaN values: exact decimal sum over the count, NULL if none."""
     v = nan_to_null(_col(c))
-    return F.sum(v.cast(SUM_DECIMAL)).cast("double") / F.count(v)
+    return decimal_to_double(F.sum(v.cast(SUM_DECIMAL))) / F.count(v)
 
 
 def weight_of(avg_temp, avg_vib, strict: bool = False) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import SUM_DECIMAL, py_round
+from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double, py_round
 from tierstream.operators.decode import TRANSACTION_FIELDS, decode_card_transactions, encode_messages
 from tierstream.operators.sampling import hash_to_unit, sample_with_replacement, seeded_shuffle, split_even, stamp_transactions
 from tierstream.session import table_path
@@ -51,8 +51,8 @@ def card_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return agg.select(
         "Class", "rows", "distinct_records",
-        F.coalesce(F.round("_sum", 2).cast("double"), F.lit(0.0)).alias("total_amount"),
-        (F.col("_sum").cast("double") / F.col("_n")).alias("mean_amount"),
+        F.coalesce(decimal_to_double(F.round("_sum", 2)), F.lit(0.0)).alias("total_amount"),
+        (decimal_to_double("_sum") / F.col("_n")).alias("mean_amount"),
         "max_amount",
         F.col("zero_amounts").cast("bigint").alias("zero_amounts"),
     )
@@ -208,8 +208,8 @@ FROM card_history GROUP BY {_CARD_COLS} HAVING count(*) > 1"""
 CARD_CLASS_SUMMARY_SQL = f"""WITH records AS (SELECT DISTINCT {_CARD_COLS} FROM card_history),
 per AS (SELECT "Class", count(*) AS distinct_records FROM records GROUP BY "Class")
 SELECT c."Class", count(*) AS rows, any_value(p.distinct_records) AS distinct_records,
-       coalesce(CAST(round(sum(CAST("Amount" AS DECIMAL(38,10))), 2) AS DOUBLE), 0.0) AS total_amount,
-       CAST(sum(CAST("Amount" AS DECIMAL(38,10))) AS DOUBLE) / count("Amount") AS mean_amount,
+       coalesce(CAST(CAST(round(sum(CAST("Amount" AS DECIMAL(38,10))), 2) AS VARCHAR) AS DOUBLE), 0.0) AS total_amount,
+       CAST(CAST(sum(CAST("Amount" AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE) / count("Amount") AS mean_amount,
        max("Amount") AS max_amount, count(*) FILTER (WHERE "Amount" = 0) AS zero_amounts
 FROM card_history c JOIN per p ON c."Class" IS NOT DISTINCT FROM p."Class" GROUP BY c."Class"
 """

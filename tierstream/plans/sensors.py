@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import SUM_DECIMAL, nan_to_null, weight_of
+from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double, nan_to_null, weight_of
 from tierstream.functions.timeparts import utc_date, utc_hour_start
 from tierstream.operators import sensors as S
 from tierstream.operators.decode import SENSOR_KINDS, decode_sensors, encode_messages
@@ -139,8 +139,8 @@ def node_weight_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     cum = p.select(
         "node_id", "round_date",
         F.sum("n").over(upto).alias("readings"),
-        (F.sum("st").over(upto).cast("double") / F.sum("ct").over(upto)).alias("avg_temp"),
-        (F.sum("sv").over(upto).cast("double") / F.sum("cv").over(upto)).alias("avg_vib"),
+        (decimal_to_double(F.sum("st").over(upto)) / F.sum("ct").over(upto)).alias("avg_temp"),
+        (decimal_to_double(F.sum("sv").over(upto)) / F.sum("cv").over(upto)).alias("avg_vib"),
     )
     return cum.withColumn("weight", weight_of("avg_temp", "avg_vib"))
 
@@ -156,7 +156,7 @@ def federated_model_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_round.select(
         "round_date", "nodes_published",
         F.sum("nodes_published").over(upto).alias("messages_total"),
-        (F.sum("_sum").over(upto).cast("double") / F.sum("nodes_published").over(upto)).alias("global_weight"),
+        (decimal_to_double(F.sum("_sum").over(upto)) / F.sum("nodes_published").over(upto)).alias("global_weight"),
     )
 
 
@@ -177,8 +177,8 @@ def sensor_running_means(spark: SparkSession, data_dir: str, block_size: int = 6
     )
     run = run.withColumns(
         {
-            "run_avg_temp": F.when(F.col("_ct") > 0, F.col("_st").cast("double") / F.col("_ct")),
-            "run_avg_vib": F.when(F.col("_cv") > 0, F.col("_sv").cast("double") / F.col("_cv")),
+            "run_avg_temp": F.when(F.col("_ct") > 0, decimal_to_double("_st") / F.col("_ct")),
+            "run_avg_vib": F.when(F.col("_cv") > 0, decimal_to_double("_sv") / F.col("_cv")),
         }
     )
     return run.select(
@@ -281,8 +281,8 @@ _PARTIALS = f"""partials AS (
 ),
 trajectory AS (
   SELECT node_id, round_date, sum(n) OVER w AS readings,
-         CAST(sum(st) OVER w AS DOUBLE) / sum(ct) OVER w AS avg_temp,
-         CAST(sum(sv) OVER w AS DOUBLE) / sum(cv) OVER w AS avg_vib
+         CAST(CAST(sum(st) OVER w AS VARCHAR) AS DOUBLE) / sum(ct) OVER w AS avg_temp,
+         CAST(CAST(sum(sv) OVER w AS VARCHAR) AS DOUBLE) / sum(cv) OVER w AS avg_vib
   FROM partials WINDOW w AS (PARTITION BY node_id ORDER BY round_date ROWS UNBOUNDED PRECEDING)
 )"""
 
@@ -300,16 +300,16 @@ per_round AS (
   FROM trajectory GROUP BY round_date
 )
 SELECT round_date, nodes_published, CAST(sum(nodes_published) OVER w AS BIGINT) AS messages_total,
-       CAST(sum(s) OVER w AS DOUBLE) / sum(nodes_published) OVER w AS global_weight
+       CAST(CAST(sum(s) OVER w AS VARCHAR) AS DOUBLE) / sum(nodes_published) OVER w AS global_weight
 FROM per_round WINDOW w AS (ORDER BY round_date ROWS UNBOUNDED PRECEDING)"""
 
 SENSOR_RUNNING_MEANS_SQL = f"""WITH {_SENS},
 run AS (
   SELECT topic, "partition", "offset", count(*) OVER w AS run_readings,
          CASE WHEN count(temperature) OVER w > 0
-              THEN CAST(sum(CAST(temperature AS {sql.SUM_DECIMAL})) OVER w AS DOUBLE) / count(temperature) OVER w END AS run_avg_temp,
+              THEN CAST(CAST(sum(CAST(temperature AS {sql.SUM_DECIMAL})) OVER w AS VARCHAR) AS DOUBLE) / count(temperature) OVER w END AS run_avg_temp,
          CASE WHEN count(vibration) OVER w > 0
-              THEN CAST(sum(CAST(vibration AS {sql.SUM_DECIMAL})) OVER w AS DOUBLE) / count(vibration) OVER w END AS run_avg_vib
+              THEN CAST(CAST(sum(CAST(vibration AS {sql.SUM_DECIMAL})) OVER w AS VARCHAR) AS DOUBLE) / count(vibration) OVER w END AS run_avg_vib
   FROM dec WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset" ROWS UNBOUNDED PRECEDING)
 )
 SELECT topic, "partition", "offset", run_readings, run_avg_temp, run_avg_vib,

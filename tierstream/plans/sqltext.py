@@ -72,11 +72,11 @@ SENSOR_FIELDS = {"sensor_id": "string", "temperature": "double", "vibration": "d
 
 def money(x: str) -> str:
     """Sum of non-null amounts rounded to 2 digits, 0.0 when none."""
-    return f"coalesce(CAST(round(sum(CAST({x} AS {SUM_DECIMAL})), 2) AS DOUBLE), 0.0)"
+    return f"coalesce(CAST(CAST(round(sum(CAST({x} AS {SUM_DECIMAL})), 2) AS VARCHAR) AS DOUBLE), 0.0)"
 
 
 def exact_mean(x: str) -> str:
-    return f"(CAST(sum(CAST({x} AS {SUM_DECIMAL})) AS DOUBLE) / count({x}))"
+    return f"(CAST(CAST(sum(CAST({x} AS {SUM_DECIMAL})) AS VARCHAR) AS DOUBLE) / count({x}))"
 
 
 def pmod(x: str, n: str) -> str:

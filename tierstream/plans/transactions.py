@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import exact_sum, money_total
+from tierstream.functions.numeric import decimal_to_double, exact_sum, money_total
 from tierstream.functions.timeparts import epoch_seconds, epoch_utc_date, epoch_utc_hour, epoch_window_start, utc_date
 from tierstream.operators import monitor as M
 from tierstream.plans import sqltext as sql
@@ -84,8 +84,8 @@ def kpis_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
         _frauds(),
         money_total("amount").alias("total_amount"),
         money_total(blocked_amount).alias("blocked_amount"),
-        exact_sum("amount").cast("double").alias("_total"),
-        exact_sum(blocked_amount).cast("double").alias("_blocked"),
+        decimal_to_double(exact_sum("amount")).alias("_total"),
+        decimal_to_double(exact_sum(blocked_amount)).alias("_blocked"),
     )
     share = F.when(F.col("_total") != 0, F.coalesce(F.col("_blocked"), F.lit(0.0)) / F.col("_total"))
     return agg.withColumn("blocked_share", share).drop("_total", "_blocked")
@@ -137,7 +137,7 @@ def top_agencies_by_blocked_amount(spark: SparkSession, data_dir: str, k: int =
     return top.select(
         F.row_number().over(rank).cast("int").alias("rank_no"),
         "edge_node",
-        F.round(F.col("_sum"), 2).cast("double").alias("blocked_amount"),
+        decimal_to_double(F.round(F.col("_sum"), 2)).alias("blocked_amount"),
         "blocked",
     )
 
@@ -281,9 +281,9 @@ FROM dec WHERE fraud > 0"""
 KPIS_BY_AGENCY_SQL = f"""WITH {_TXN}
 SELECT edge_node, count(*) AS transactions, {_FRAUDS} AS frauds, {sql.money('amount')} AS total_amount,
        {sql.money('CASE WHEN fraud > 0 THEN amount END')} AS blocked_amount,
-       CASE WHEN CAST(sum(CAST(amount AS {sql.SUM_DECIMAL})) AS DOUBLE) <> 0
-            THEN coalesce(CAST(sum(CAST(CASE WHEN fraud > 0 THEN amount END AS {sql.SUM_DECIMAL})) AS DOUBLE), 0.0)
-                 / CAST(sum(CAST(amount AS {sql.SUM_DECIMAL})) AS DOUBLE) END AS blocked_share
+       CASE WHEN CAST(CAST(sum(CAST(amount AS {sql.SUM_DECIMAL})) AS VARCHAR) AS DOUBLE) <> 0
+            THEN coalesce(CAST(CAST(sum(CAST(CASE WHEN fraud > 0 THEN amount END AS {sql.SUM_DECIMAL})) AS VARCHAR) AS DOUBLE), 0.0)
+                 / CAST(CAST(sum(CAST(amount AS {sql.SUM_DECIMAL})) AS VARCHAR) AS DOUBLE) END AS blocked_share
 FROM dec WHERE edge_node IS NOT NULL GROUP BY edge_node"""
 
 KPIS_BY_AGENCY_DAY_SQL = f"""WITH {_TXN}
@@ -313,7 +313,7 @@ per AS (
   FROM dec WHERE fraud > 0 AND edge_node IS NOT NULL GROUP BY edge_node
 )
 SELECT CAST(row_number() OVER (ORDER BY s DESC, edge_node) AS INTEGER) AS rank_no, edge_node,
-       CAST(round(s, 2) AS DOUBLE) AS blocked_amount, blocked
+       CAST(CAST(round(s, 2) AS VARCHAR) AS DOUBLE) AS blocked_amount, blocked
 FROM per ORDER BY s DESC, edge_node LIMIT 10"""
 
 FRAUD_COUNTS_BY_WINDOW_SQL = f"""WITH {_TXN}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import SUM_DECIMAL, exact_mean
+from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double, exact_mean
 from tierstream.functions.timeparts import utc_date
 from tierstream.operators.decode import decode_weights
 from tierstream.plans import sqltext as sql
@@ -91,7 +91,7 @@ def global_weight_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_round.select(
         "round_date",
         total.alias("messages_total"),
-        F.when(total > 0, F.sum("_s").over(upto).cast("double") / total).alias("global_weight"),
+        F.when(total > 0, decimal_to_double(F.sum("_s").over(upto)) / total).alias("global_weight"),
     )
 
 
@@ -127,7 +127,7 @@ per_round AS (
   FROM dec GROUP BY 1
 )
 SELECT round_date, CAST(sum(n) OVER w AS BIGINT) AS messages_total,
-       CASE WHEN sum(n) OVER w > 0 THEN CAST(sum(s) OVER w AS DOUBLE) / sum(n) OVER w END AS global_weight
+       CASE WHEN sum(n) OVER w > 0 THEN CAST(CAST(sum(s) OVER w AS VARCHAR) AS DOUBLE) / sum(n) OVER w END AS global_weight
 FROM per_round WINDOW w AS (ORDER BY round_date ROWS UNBOUNDED PRECEDING)"""
 
 LAND_WEIGHT_MESSAGES_SQL = f"""WITH {_W}

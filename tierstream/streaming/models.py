@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierstream.functions.numeric import SUM_DECIMAL, nan_to_null
+from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double, nan_to_null
 from tierstream.operators import sensors as S
 from tierstream.operators.decode import decode_sensors, decode_weights
 from tierstream.sources.feeds import MESSAGE_KEY
@@ -54,8 +54,8 @@ def _running_sums(readings: DataFrame, by: str) -> DataFrame:
 def _means(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            "avg_temp": F.when(F.col("_ct") > 0, F.col("_st").cast("double") / F.col("_ct")),
-            "avg_vib": F.when(F.col("_cv") > 0, F.col("_sv").cast("double") / F.col("_cv")),
+            "avg_temp": F.when(F.col("_ct") > 0, decimal_to_double("_st") / F.col("_ct")),
+            "avg_vib": F.when(F.col("_cv") > 0, decimal_to_double("_sv") / F.col("_cv")),
         }
     ).drop("_st", "_ct", "_sv", "_cv")
 
@@ -119,7 +119,7 @@ def cloud_global_model(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            "messages", F.when(F.col("messages") > 0, F.col("_s").cast("double") / F.col("messages")).alias("global_weight")
+            "messages", F.when(F.col("messages") > 0, decimal_to_double("_s") / F.col("messages")).alias("global_weight")
         )
         write_batch(out, batch_id, target)
 
@@ -135,7 +135,7 @@ def cloud_from_topics(spark, topics: FileTopics, target: str, checkpoint: str, a
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            "messages", F.when(F.col("messages") > 0, F.col("_s").cast("double") / F.col("messages")).alias("global_weight")
+            "messages", F.when(F.col("messages") > 0, decimal_to_double("_s") / F.col("messages")).alias("global_weight")
         )
         write_batch(out, batch_id, target)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierstream.functions.numeric import SUM_DECIMAL
+from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double
 from tierstream.operators import monitor as M
 from tierstream.operators.decode import decode_transactions, usable_transaction
 from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
@@ -60,7 +60,7 @@ def stream_fraud_kpis(
         kpis = batch.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_transactions"),
             F.coalesce(F.sum("f"), F.lit(0)).cast("bigint").alias("n_frauds"),
-            F.coalesce(F.round(F.sum("s"), 2).cast("double"), F.lit(0.0)).alias("total_amount"),
+            F.coalesce(decimal_to_double(F.round(F.sum("s"), 2)), F.lit(0.0)).alias("total_amount"),
             F.count_if(F.col("n") > 0).alias("active_agencies"),
         )
         write_batch(kpis, batch_id, target)
@@ -117,7 +117,7 @@ def stream_window_counts(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "transactions", "frauds",
-        F.coalesce(F.round("_s", 2).cast("double"), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(decimal_to_double(F.round("_s", 2)), F.lit(0.0)).alias("total_amount"),
     )
     w = counts.writeStream.outputMode("append").format("parquet").option("path", target)
     return _start(w, checkpoint, available_now)
