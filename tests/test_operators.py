@@ -180,3 +180,17 @@ def test_agency_daily_fraud_trend(spark, odd_dir):
         w[2].add(t["edge_node"])
     got = {(r["canonical"], r["day"]): (r["transactions"], r["frauds"], r["spellings"]) for r in Q.agency_daily_fraud_trend(spark, odd_dir).collect()}
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
+
+
+def test_spread_only_when_the_scan_is_narrow(spark):
+    from pyspark.sql import functions as F
+
+    from tierstream.sources.feeds import spread_by_message
+
+    base = spark.range(2000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    wide = base.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_by_message(wide) is wide
+    narrow = base.coalesce(1)
+    spread = spread_by_message(narrow)
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r["offset"] for r in spread.collect()) == list(range(2000))
