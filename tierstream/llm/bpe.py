@@ -98,19 +98,14 @@ def encode_decode(text: Column | str, vocabulary: str) -> Column:
         encoder = PieceEncoder(encode)
         for texts in batches:
             data, offsets = text_bytes(texts)
-            ids, ends, decoded = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
             for first, last in blocks(offsets):
                 low = offsets[first]
                 pieces, at = cut_texts(data[low : offsets[last]], offsets[first : last + 1] - low)
-                flat, bounds = _assemble(encoder.values(pieces.dictionary.to_pylist()), pieces.indices.to_numpy(), at)
-                ids.append(flat)
-                ends.append(bounds[1:] + ends[-1][-1])
-                listed = [flat[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
-                decoded += load_tokenizer(vocabulary).decode_batch(listed, skip_special_tokens=False)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(ids))
-            )
-            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], names=["ids", "decoded"])
+                ids, ends = _assemble(encoder.values(pieces.dictionary.to_pylist()), pieces.indices.to_numpy(), at)
+                decode = load_tokenizer(vocabulary).decode
+                decoded = [decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(ends, ends[1:])]
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+                yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], names=["ids", "decoded"])
 
     return convert(text)
 

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierstream.llm.bpe import encode_decode
+from tierstream.llm.language import fit_languages, identify
 from tierstream.llm.pieces import read_vocabulary
+from tierstream.llm.quality import resample
+from tierstream.llm.simhash import near_duplicates
 from tierstream.llm.token_counts import token_counts
 from tierstream.session import table_path
 
@@ -51,3 +54,28 @@ def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sha2("coded.decoded", 256).alias("decoded_sha256"),
         )
     )
+
+
+def sampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance-resamples the documents towards those that people labelled as good."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return resample(_documents(spark, data_dir, "text"), labels.where("quality = 1"), "doc_id", "text")
+
+
+def held_out() -> Column:
+    """The fifth of the documents that no language model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicts every document's language from filters learned on the documents that are not held out."""
+    docs = _documents(spark, data_dir, "text", "lang")
+    filters = fit_languages(docs.where(~held_out()), "text", "lang", "doc_id")
+    return docs.select("doc_id", held_out().alias("held_out"), identify("text", filters).alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
+    )
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups the documents whose 3-word SimHash fingerprints are linked by 3 or fewer differing bits."""
+    return near_duplicates(_documents(spark, data_dir, "text"), "doc_id", "text", length=3, distance=3)

@@ -32,13 +32,12 @@ def token_counts(text: Column | str, vocabulary: str) -> Column:
         encoder = PieceEncoder(lengths)
         for texts in batches:
             data, offsets = text_bytes(texts)
-            counts = np.zeros(len(texts), np.int64)
             for first, last in blocks(offsets):
                 low = offsets[first]
                 pieces, at = cut_texts(data[low : offsets[last]], offsets[first : last + 1] - low)
                 sizes = np.array(encoder.values(pieces.dictionary.to_pylist()), np.int64)
-                total = np.concatenate([[0], np.cumsum(sizes[pieces.indices.to_numpy()])]) if len(pieces) else np.zeros(1)
-                counts[first:last] = np.diff(total[at])
-            yield pa.array(counts)
+                total = np.zeros(len(pieces) + 1, np.int64)
+                np.cumsum(sizes[pieces.indices.to_numpy()], out=total[1:])
+                yield pa.array(np.diff(total[at]))
 
     return count(text)
