@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -88,15 +89,37 @@ def gumbel(key: Column, seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, id_col: str, text: str, seed: int = 0, share: float | None = None) -> DataFrame:
-    """``id_col``, ``log_weight``, ``sample_key`` and ``kept`` of every document.
+@dataclass
+class Resampling:
+    """A fitted draw: every document's ``log_weight`` and ``sample_key``, and the least key that is kept."""
+
+    text: str
+    id_col: str
+    seed: int
+    log_ratio: np.ndarray
+    keys: DataFrame
+    cut: float
+
+    def kept(self) -> Column:
+        """Whether a document is drawn, as a filter on the documents themselves."""
+        return _sample_key(log_weight(self.text, self.log_ratio), F.col(self.id_col), self.seed) >= F.lit(self.cut)
+
+
+def _sample_key(weight: Column, key: Column, seed: int) -> Column:
+    return weight + gumbel(key, seed)
 
-    Importance resampling: hashed single words and word pairs give two
-    generative models, one of the target documents and one of all documents;
-    the ratio of the two likelihoods is a document's weight. Gumbel noise on the
-    log weights and a cut at the k-th largest sum draw k documents without
-    replacement. k is ``share`` of the documents or, by default, the number that
-    the raw model does not explain better than the target by ``MARGIN`` nats.
+
+def fit_resampling(
+    docs: DataFrame, target_ids: DataFrame, id_col: str, text: str, seed: int = 0, share: float | None = None
+) -> Resampling:
+    """Importance resampling of ``docs`` towards the target documents.
+
+    Hashed single words and word pairs give two generative models, one of the
+    target documents and one of all documents; the ratio of the two likelihoods
+    is a document's weight. Gumbel noise on the log weights and a cut at the
+    k-th largest sum draw k documents without replacement. k is ``share`` of the
+    documents or, by default, the number that the raw model does not explain
+    better than the target by ``MARGIN`` nats.
 
     ``target_ids`` has the target documents' ids in ``id_col``; at most
     ``TARGET_DOCUMENTS`` of them, chosen by hash, fit the target model. Without
@@ -114,14 +137,19 @@ def resample(docs: DataFrame, target_ids: DataFrame, id_col: str, text: str, see
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
     flagged = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_target"), "left")
     log_ratio = fit_log_ratio(flagged, "_text", F.col("_target").isNotNull())
-    weighed = (
+    keys = (
         texts.select("_id", log_weight("_text", log_ratio).alias("log_weight"))
-        .withColumn("sample_key", F.col("log_weight") + gumbel(F.col("_id"), seed))
+        .withColumn("sample_key", _sample_key(F.col("log_weight"), F.col("_id"), seed))
         .checkpoint()
     )
     wanted = F.count("*") * F.lit(share) if share is not None else F.count_if(F.col("log_weight") >= -MARGIN)
-    k = int(weighed.agg(wanted).first()[0])
-    cut = kth_largest(weighed, "sample_key", k)
-    return weighed.select(
-        F.col("_id").alias(id_col), "log_weight", "sample_key", (F.col("sample_key") >= F.lit(cut)).alias("kept")
+    cut = kth_largest(keys, "sample_key", int(keys.agg(wanted).first()[0]))
+    return Resampling(text, id_col, seed, log_ratio, keys, cut)
+
+
+def resample(docs: DataFrame, target_ids: DataFrame, id_col: str, text: str, seed: int = 0, share: float | None = None) -> DataFrame:
+    """``id_col``, ``log_weight``, ``sample_key`` and ``kept`` of every document; see ``fit_resampling``."""
+    drawn = fit_resampling(docs, target_ids, id_col, text, seed, share)
+    return drawn.keys.select(
+        F.col("_id").alias(id_col), "log_weight", "sample_key", (F.col("sample_key") >= F.lit(drawn.cut)).alias("kept")
     )

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 from tierstream.llm.bpe import encode_decode
 from tierstream.llm.language import fit_languages, identify
+from tierstream.llm.neighbours import nearest_vectors
+from tierstream.llm.packing import pack
 from tierstream.llm.pieces import read_vocabulary
 from tierstream.llm.quality import resample
+from tierstream.llm.secrets import KINDS, PATTERNS, listed, secret_spans
 from tierstream.llm.simhash import near_duplicates
 from tierstream.llm.token_counts import token_counts
+from tierstream.llm.url_filter import judge_urls
 from tierstream.session import table_path
 
 CONTEXT_TOKENS = 1024
+#: Characters of a packed training sequence.
+SEQUENCE_CHARS = 8192
+#: Verdicts on hosts with their subdomains, by the beginning of the path.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -79,3 +87,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups the documents whose 3-word SimHash fingerprints are linked by 3 or fewer differing bits."""
     return near_duplicates(_documents(spark, data_dir, "text"), "doc_id", "text", length=3, distance=3)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allows or blocks every page by the rules for its host and path; pages without a rule are allowed."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "verdict string, rule string")
+    judged = pages.select("page_id", judge_urls(pages, "url", rules).alias("judged"))
+    return judged.select("page_id", "judged.host", "judged.path", "judged.rule", "judged.verdict")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and spans of the credentials in every document."""
+    found = _documents(spark, data_dir, "text").select("doc_id", secret_spans("text").alias("spans"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    fixed = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
+    return found.select(
+        "doc_id",
+        *((F.size("spans") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)),
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all vectors."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    found = nearest_vectors(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, count=20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Packs documents into sequences that hold no two texts of one source and no two copies of one text.
+
+    Texts are copies if they differ in white space and case alone.
+    """
+    copies = F.xxhash64(F.lower(F.translate("text", " \t\r\n", "")))
+    return pack(docs, "doc_id", F.char_length("text"), F.col("source"), copies, SEQUENCE_CHARS)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packing plan of all documents: which stretch of which text goes into which sequence."""
+    return pack_documents(_documents(spark, data_dir, "text", "source"))

@@ -185,3 +185,19 @@ def near_duplicates(docs: DataFrame, id_col: str, text: str, length: int = 3, di
     return marked.join(named, F.col("print") == F.col("_print")).select(
         F.col("_id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, id_col: str, text: str, length: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group, the document with the smallest id stays.
+
+    Of rows that repeat an id, one stays. A document without an id can't be told
+    from others like it and stays.
+    """
+    found = near_duplicates(docs, id_col, text, length, distance).where(F.col(id_col).isNotNull())
+    ids = found.groupBy(F.col(id_col).alias("_id")).agg(
+        F.max(F.col(id_col) != F.col("component_id")).alias("copy"), (F.count("*") > 1).alias("repeated")
+    )
+    ids = ids.where("copy OR repeated").checkpoint()
+    same = docs[id_col] == ids["_id"]
+    repeated = docs.join(ids.where("repeated AND NOT copy"), same, "left_semi").dropDuplicates([id_col])
+    return docs.join(ids, same, "left_anti").union(repeated)
