@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
+_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
@@ -40,7 +41,7 @@ def parse_fields(value, fields: Iterable[str]) -> Column:
     """Parse a binary payload into a struct of VARIANT fields plus ``_corrupt``."""
     names = list(fields)
     schema = ", ".join(f"`{n}` VARIANT" for n in names) + f", `{CORRUPT}` STRING"
-    return F.from_json(payload_text(value), schema, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(payload_text(value), schema, _OPTIONS)
 
 
 def is_object(parsed) -> Column:
@@ -105,7 +106,7 @@ def is_nan(v) -> Column:
 
 def parse_map(value) -> Column:
     """Parse a payload into ``map<string, variant>``: every top-level key, NULL unless an object."""
-    return F.from_json(payload_text(value), "map<string, variant>")
+    return F.from_json(payload_text(value), "map<string, variant>", {"allowSingleQuotes": "false"})
 
 
 _TYPED = {"long": "BIGINT", "int": "INT", "double": "DOUBLE", "double_nan": "DOUBLE", "string": "VARIANT"}
@@ -125,12 +126,12 @@ def decode_object(value, fields: dict[str, str]) -> Column:
     """
     text = payload_text(value)
     schema = ", ".join(f"`{k}` {_TYPED[kind]}" for k, kind in fields.items()) + f", `{CORRUPT}` STRING"
-    p = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    p = F.from_json(text, schema, _OPTIONS)
     any_field = F.lit(False)
     for k in fields:
         any_field = any_field | p.getField(k).isNotNull()
     clean = p.getField(CORRUPT).isNull() | any_field
-    recheck = F.from_json(text, f"`{CORRUPT}` STRING", {"columnNameOfCorruptRecord": CORRUPT})
+    recheck = F.from_json(text, f"`{CORRUPT}` STRING", _OPTIONS)
     is_obj = F.coalesce(
         p.isNotNull() & F.when(clean, F.lit(True)).otherwise(recheck.getField(CORRUPT).isNull()), F.lit(False)
     )
@@ -141,7 +142,7 @@ def decode_object(value, fields: dict[str, str]) -> Column:
             out[k] = F.when(is_string(v), v.cast("string"))
         elif kind in ("double", "double_nan"):
             finite = F.abs(v) < F.lit(float("inf"))
-            token = F.from_json(text, f"`{k}` VARIANT").getField(k)
+            token = F.from_json(text, f"`{k}` VARIANT", {"allowSingleQuotes": "false"}).getField(k)
             checked = F.when(v.isNull() | finite, v).when(is_number(token), v)
             out[k] = F.when(~F.isnan(checked), checked) if kind == "double" else checked
         else:

@@ -62,20 +62,36 @@ def decimal_to_double(c) -> Column:
     return _col(c).cast("string").cast("double")
 
 
+# Values from this size on have no fraction and are summed as doubles, beside the exact decimal sum of all others.
+LARGE = 1e18
+
+
 def exact_sum(c) -> Column:
-    """Order-independent sum of a double column (NULL and NaN skipped), as a decimal."""
-    return F.sum(nan_to_null(_col(c)).cast(SUM_DECIMAL))
+    """Order-independent sum of the values below ``LARGE`` (NULL and NaN skipped), as a decimal."""
+    v = nan_to_null(_col(c))
+    return F.sum(F.when(F.abs(v) < F.lit(LARGE), v).cast(SUM_DECIMAL))
+
+
+def large_sum(c) -> Column:
+    """Sum of the values that ``exact_sum`` leaves out, 0.0 when there is none."""
+    v = nan_to_null(_col(c))
+    return F.coalesce(F.sum(F.when(F.abs(v) >= F.lit(LARGE), v)), F.lit(0.0))
+
+
+def joined_sum(exact, large) -> Column:
+    """The double that the two partial sums make together, 0.0 without any value."""
+    return F.coalesce(decimal_to_double(exact), F.lit(0.0)) + _col(large)
 
 
 def money_total(c) -> Column:
     """Sum of non-null amounts rounded to 2 digits, 0.0 when there is none."""
-    return F.coalesce(decimal_to_double(F.round(exact_sum(c), 2)), F.lit(0.0))
+    return joined_sum(F.round(exact_sum(c), 2), large_sum(c))
 
 
 def exact_mean(c) -> Column:
     """Mean of the non-null, non-NaN values: exact decimal sum over the count, NULL if none."""
     v = nan_to_null(_col(c))
-    return decimal_to_double(F.sum(v.cast(SUM_DECIMAL))) / F.count(v)
+    return F.when(F.count(v) > 0, joined_sum(exact_sum(v), large_sum(v)) / F.count(v))
 
 
 def weight_of(avg_temp, avg_vib, strict: bool = False) -> Column:

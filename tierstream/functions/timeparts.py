@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 _US_PER_DAY = 86_400_000_000
 _US_PER_HOUR = 3_600_000_000
-# Event times beyond this many seconds from the epoch (about year 5138) have no calendar parts.
-_MAX_EPOCH_SECONDS = 1e11
+# Seconds from the epoch that a date (days as an int) and an instant (microseconds as a long) can hold.
+_DATE_SECONDS = 2.0**31 * 86_400
+_INSTANT_SECONDS = 2.0**63 / 1e6
 
 
 def _col(c) -> Column:
@@ -43,22 +44,22 @@ def epoch_seconds(ts) -> Column:
     return F.unix_micros(_col(ts)).cast("double") / F.lit(1e6)
 
 
-def _valid_epoch(t: Column) -> Column:
-    return F.abs(t) < F.lit(_MAX_EPOCH_SECONDS)
+def _within(t: Column, seconds: float) -> Column:
+    return F.abs(t) < F.lit(seconds - 86_400 * 366)
 
 
 def epoch_utc_date(seconds) -> Column:
     """UTC date of an event time given in epoch seconds."""
     t = _col(seconds).cast("double")
     days = _floor_multiple(t, 86400.0) / F.lit(86400.0)
-    return F.when(_valid_epoch(t), F.date_from_unix_date(days.cast("int")))
+    return F.when(_within(t, _DATE_SECONDS), F.date_from_unix_date(days.cast("int")))
 
 
 def epoch_utc_hour(seconds) -> Column:
     """UTC hour of day (0-23) of an event time given in epoch seconds."""
     t = _col(seconds).cast("double")
     in_day = F.pmod(t, F.lit(86400.0))
-    return F.when(_valid_epoch(t), (_floor_multiple(in_day, 3600.0) / F.lit(3600.0)).cast("int"))
+    return F.when(F.abs(t) < F.lit(float("inf")), (_floor_multiple(in_day, 3600.0) / F.lit(3600.0)).cast("int"))
 
 
 def epoch_utc_day(seconds) -> Column:
@@ -71,8 +72,14 @@ def epoch_utc_month(seconds) -> Column:
     return F.month(epoch_utc_date(seconds))
 
 
+def epoch_instant(seconds) -> Column:
+    """An event time given in epoch seconds as an instant; NULL if no instant can hold it."""
+    t = _col(seconds).cast("double")
+    return F.when(_within(t, _INSTANT_SECONDS), F.timestamp_micros((t * F.lit(1e6)).cast("bigint")))
+
+
 def epoch_window_start(seconds, width_seconds: float) -> Column:
     """Start (as an instant) of the tumbling window ``[s, s + width)`` holding the event time."""
     t = _col(seconds).cast("double")
     start = _floor_multiple(t, float(width_seconds))
-    return F.when(_valid_epoch(t), F.timestamp_micros((start * F.lit(1e6)).cast("bigint")))
+    return F.when(_within(t, _INSTANT_SECONDS), F.timestamp_micros((start * F.lit(1e6)).cast("bigint")))

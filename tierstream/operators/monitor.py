@@ -45,8 +45,8 @@ def decision_status() -> Column:
 
 
 def latency_estimate() -> Column:
-    """The monitor's latency figure ``50 + 20 * fraud`` (a formula, not a timing)."""
-    return (F.lit(50) + F.lit(20) * F.col("fraud")).cast("int")
+    """The monitor's latency figure ``50 + 20 * fraud`` (a formula, not a timing); NULL beyond the int range."""
+    return (F.lit(50) + F.lit(20) * F.col("fraud").cast("bigint")).try_cast("int")
 
 
 def fraud_score(df: DataFrame, base: str = "noise") -> DataFrame:

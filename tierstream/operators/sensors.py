@@ -29,11 +29,15 @@ def round_measures(df: DataFrame, digits: dict[str, int] | None = None) -> DataF
     return df.withColumns({c: py_round(c, d) for c, d in digits.items()})
 
 
+def _above(measure: Column, limit: float) -> Column:
+    return F.coalesce((measure > F.lit(limit)) & ~F.isnan(measure), F.lit(False))
+
+
 def anomaly(temperature="temperature", vibration="vibration", max_temp=MAX_TEMPERATURE, max_vib=MAX_VIBRATION) -> Column:
-    """1 when temperature > max_temp or vibration > max_vib (strict), else 0; a NULL measure is no anomaly."""
+    """1 when temperature > max_temp or vibration > max_vib (strict), else 0; a NULL or NaN measure is no anomaly."""
     t = F.col(temperature) if isinstance(temperature, str) else temperature
     v = F.col(vibration) if isinstance(vibration, str) else vibration
-    hot = F.coalesce(t > F.lit(max_temp), F.lit(False)) | F.coalesce(v > F.lit(max_vib), F.lit(False))
+    hot = _above(t, max_temp) | _above(v, max_vib)
     return F.when(hot, 1).otherwise(0)
 
 

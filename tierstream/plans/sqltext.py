@@ -89,17 +89,17 @@ def utc_date(ts: str) -> str:
 
 def epoch_date(t: str) -> str:
     days = f"CAST((({t}) - {pmod(t, '86400.0')}) / 86400.0 AS INTEGER)"
-    return f"(CASE WHEN abs({t}) < 1e11 THEN DATE '1970-01-01' + {days} END)"
+    return f"(CASE WHEN abs({t}) < 1.8e14 THEN DATE '1970-01-01' + {days} END)"
 
 
 def epoch_hour(t: str) -> str:
     r = pmod(t, "86400.0")
-    return f"(CASE WHEN abs({t}) < 1e11 THEN CAST(({r} - {pmod(r, '3600.0')}) / 3600.0 AS INTEGER) END)"
+    return f"(CASE WHEN abs({t}) < 'inf'::DOUBLE THEN CAST(({r} - {pmod(r, '3600.0')}) / 3600.0 AS INTEGER) END)"
 
 
 def epoch_window(t: str, width: int) -> str:
     start = f"(({t}) - {pmod(t, f'{float(width)!r}')})"
-    return f"(CASE WHEN abs({t}) < 1e11 THEN make_timestamptz(CAST({start} * 1e6 AS BIGINT)) END)"
+    return f"(CASE WHEN abs({t}) < 9.2e12 THEN make_timestamptz(CAST({start} * 1e6 AS BIGINT)) END)"
 
 
 def weight(t: str, v: str) -> str:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import decimal_to_double, exact_sum, money_total
+from tierstream.functions.numeric import exact_sum, joined_sum, large_sum, money_total
 from tierstream.functions.timeparts import epoch_seconds, epoch_utc_date, epoch_utc_hour, epoch_window_start, utc_date
 from tierstream.operators import monitor as M
 from tierstream.plans import sqltext as sql
@@ -84,8 +84,8 @@ def kpis_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
         _frauds(),
         money_total("amount").alias("total_amount"),
         money_total(blocked_amount).alias("blocked_amount"),
-        decimal_to_double(exact_sum("amount")).alias("_total"),
-        decimal_to_double(exact_sum(blocked_amount)).alias("_blocked"),
+        joined_sum(exact_sum("amount"), large_sum("amount")).alias("_total"),
+        joined_sum(exact_sum(blocked_amount), large_sum(blocked_amount)).alias("_blocked"),
     )
     share = F.when(F.col("_total") != 0, F.coalesce(F.col("_blocked"), F.lit(0.0)) / F.col("_total"))
     return agg.withColumn("blocked_share", share).drop("_total", "_blocked")
@@ -130,14 +130,16 @@ def top_agencies_by_blocked_amount(spark: SparkSession, data_dir: str, k: int =
     t = transactions(spark, data_dir, _is_fraud() & F.col("edge_node").isNotNull())
     agg = t.groupBy("edge_node").agg(
         F.coalesce(exact_sum("amount"), F.lit(0).cast("decimal(38,10)")).alias("_sum"),
+        large_sum("amount").alias("_large"),
         F.count(F.lit(1)).alias("blocked"),
     )
-    top = agg.orderBy(F.col("_sum").desc(), F.col("edge_node").asc()).limit(k)
-    rank = Window.orderBy(F.col("_sum").desc(), F.col("edge_node").asc())
+    order = [F.desc("_large"), F.desc("_sum"), F.asc("edge_node")]
+    top = agg.orderBy(*order).limit(k)
+    rank = Window.orderBy(*order)
     return top.select(
         F.row_number().over(rank).cast("int").alias("rank_no"),
         "edge_node",
-        decimal_to_double(F.round(F.col("_sum"), 2)).alias("blocked_amount"),
+        joined_sum(F.round("_sum", 2), "_large").alias("blocked_amount"),
         "blocked",
     )
 

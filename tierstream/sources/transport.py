@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_SCHEMA = T.StructType(
-    [T.StructField("value", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("topic", T.StringType())]
+    [T.StructField("value", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("topic", T.StringType()), T.StructField("writer", T.StringType())]
 )
 
 
@@ -26,28 +26,30 @@ class FileTopics:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, topic: str | None = None, batch_id: int | None = None) -> None:
+    def write(self, df: DataFrame, topic: str | None = None, batch_id: int | None = None, writer: str | None = None) -> None:
         """Publish each row's ``value`` (no key) to ``topic`` or to the row's ``topic`` column.
 
         With a ``batch_id`` the publication happens once: if messages of that
-        batch id are already in the topics (a replay after the batch
-        committed), nothing is written again.
+        batch of that ``writer`` are already in the topics (a replay after the
+        batch committed), nothing is written again. Jobs that share a topic
+        each have a name of their own, such as their checkpoint's path.
         """
         out = df.select(
             F.col("value").cast("string").alias("value"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             (F.lit(topic) if topic is not None else F.col("topic")).alias("topic"),
+            F.lit(writer).cast("string").alias("writer"),
         )
-        if batch_id is not None and self._has_batch(df.sparkSession, batch_id, topic):
+        if batch_id is not None and self._has_batch(df.sparkSession, batch_id, topic, writer):
             return
-        out.write.mode("append").partitionBy("topic", "batch_id").parquet(self.root)
+        out.write.mode("append").partitionBy("topic", "writer", "batch_id").parquet(self.root)
 
-    def _has_batch(self, spark: SparkSession, batch_id: int, topic: str | None) -> bool:
+    def _has_batch(self, spark: SparkSession, batch_id: int, topic: str | None, writer: str | None) -> bool:
         try:
             existing = spark.read.schema(TOPIC_SCHEMA).parquet(self.root)
         except Exception:
             return False
-        hit = existing.filter(F.col("batch_id") == F.lit(batch_id))
+        hit = existing.filter((F.col("batch_id") == F.lit(batch_id)) & F.col("writer").eqNullSafe(F.lit(writer)))
         if topic is not None:
             hit = hit.filter(F.col("topic") == F.lit(topic))
         return not hit.isEmpty()
@@ -67,7 +69,7 @@ class KafkaTopics:
     def __init__(self, bootstrap_servers: str, **options: str):
         self.options = {"kafka.bootstrap.servers": bootstrap_servers, **options}
 
-    def write(self, df: DataFrame, topic: str | None = None, batch_id: int | None = None) -> None:
+    def write(self, df: DataFrame, topic: str | None = None, batch_id: int | None = None, writer: str | None = None) -> None:
         out = df.select(F.col("value").cast("string").alias("value"), *(["topic"] if topic is None else []))
         w = out.write.format("kafka").options(**self.options)
         if topic is not None:

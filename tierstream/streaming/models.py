@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double, nan_to_null
+from tierstream.functions.numeric import exact_sum, joined_sum, large_sum, nan_to_null
 from tierstream.operators import sensors as S
 from tierstream.operators.decode import decode_sensors, decode_weights
 from tierstream.sources.feeds import MESSAGE_KEY
 from tierstream.sources.transport import FileTopics
-from tierstream.streaming.sinks import write_batch
+from tierstream.streaming.sinks import numbered, write_batch
 
 WEIGHTS_TOPIC = "model-weights"
 
@@ -46,18 +46,18 @@ def _running_sums(readings: DataFrame, by: str) -> DataFrame:
     return readings.groupBy(by).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(S.anomaly()).cast("bigint").alias("anomalies"),
-        F.sum(t.cast(SUM_DECIMAL)).alias("_st"), F.count(t).alias("_ct"),
-        F.sum(v.cast(SUM_DECIMAL)).alias("_sv"), F.count(v).alias("_cv"),
+        exact_sum(t).alias("_st"), large_sum(t).alias("_lt"), F.count(t).alias("_ct"),
+        exact_sum(v).alias("_sv"), large_sum(v).alias("_lv"), F.count(v).alias("_cv"),
     )
 
 
 def _means(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            "avg_temp": F.when(F.col("_ct") > 0, decimal_to_double("_st") / F.col("_ct")),
-            "avg_vib": F.when(F.col("_cv") > 0, decimal_to_double("_sv") / F.col("_cv")),
+            "avg_temp": F.when(F.col("_ct") > 0, joined_sum("_st", "_lt") / F.col("_ct")),
+            "avg_vib": F.when(F.col("_cv") > 0, joined_sum("_sv", "_lv") / F.col("_cv")),
         }
-    ).drop("_st", "_ct", "_sv", "_cv")
+    ).drop("_st", "_lt", "_ct", "_sv", "_lv", "_cv")
 
 
 def stream_local_means(
@@ -68,7 +68,7 @@ def stream_local_means(
     sums = _running_sums(readings.filter(F.col("node").isNotNull()), "node")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_means(batch).select("node", "readings", "avg_temp", "avg_vib"), batch_id, target)
+        write_batch(_means(batch).select("node", "readings", "avg_temp", "avg_vib"), numbered(batch.sparkSession, target, checkpoint, batch_id), target)
 
     w = sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -102,9 +102,10 @@ def fog_local_model(
         # The node table is written first (raising for a missing mean in strict mode),
         # and the messages are published from what was written.
         model = model.select("node_id", "readings", "anomalies", "avg_temp", "avg_vib", "weight")
-        write_batch(model, batch_id, model_table)
-        written = batch.sparkSession.read.parquet(f"{model_table}/batch_id={batch_id}")
-        topics.write(S.weight_messages(written, samples).select("value"), topic=WEIGHTS_TOPIC, batch_id=batch_id)
+        number = numbered(batch.sparkSession, model_table, checkpoint, batch_id)
+        write_batch(model, number, model_table)
+        written = batch.sparkSession.read.parquet(f"{model_table}/batch_id={number}")
+        topics.write(S.weight_messages(written, samples).select("value"), topic=WEIGHTS_TOPIC, batch_id=batch_id, writer=checkpoint)
 
     w = sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -115,13 +116,13 @@ def cloud_global_model(
 ) -> StreamingQuery:
     """Unweighted mean of every weight message so far; the one-row result is written after every batch."""
     w = decode_weights(dedupe_stream(weight_stream, lateness))
-    agg = w.agg(F.count("weight").alias("messages"), F.sum(F.col("weight").cast(SUM_DECIMAL)).alias("_s"))
+    agg = w.agg(F.count("weight").alias("messages"), exact_sum("weight").alias("_s"), large_sum("weight").alias("_l"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            "messages", F.when(F.col("messages") > 0, decimal_to_double("_s") / F.col("messages")).alias("global_weight")
+            "messages", F.when(F.col("messages") > 0, joined_sum("_s", "_l") / F.col("messages")).alias("global_weight")
         )
-        write_batch(out, batch_id, target)
+        write_batch(out, numbered(batch.sparkSession, target, checkpoint, batch_id), target)
 
     q = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (q.trigger(availableNow=True) if available_now else q).start()
@@ -131,13 +132,13 @@ def cloud_from_topics(spark, topics: FileTopics, target: str, checkpoint: str, a
     """The cloud job reading the weights the fog jobs published to file topics."""
     stream = topics.read_stream(spark, [WEIGHTS_TOPIC])
     decoded = decode_weights(stream.withColumn("value", F.col("value").cast("binary")))
-    agg = decoded.agg(F.count("weight").alias("messages"), F.sum(F.col("weight").cast(SUM_DECIMAL)).alias("_s"))
+    agg = decoded.agg(F.count("weight").alias("messages"), exact_sum("weight").alias("_s"), large_sum("weight").alias("_l"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            "messages", F.when(F.col("messages") > 0, decimal_to_double("_s") / F.col("messages")).alias("global_weight")
+            "messages", F.when(F.col("messages") > 0, joined_sum("_s", "_l") / F.col("messages")).alias("global_weight")
         )
-        write_batch(out, batch_id, target)
+        write_batch(out, numbered(batch.sparkSession, target, checkpoint, batch_id), target)
 
     q = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (q.trigger(availableNow=True) if available_now else q).start()

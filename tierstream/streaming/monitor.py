@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double
+from tierstream.functions.numeric import exact_sum, joined_sum, large_sum, money_total
+from tierstream.functions.timeparts import epoch_instant
 from tierstream.operators import monitor as M
 from tierstream.operators.decode import decode_transactions, usable_transaction
 from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
 from tierstream.streaming.models import dedupe_stream
-from tierstream.streaming.sinks import land_once, read_if_exists, write_batch
+from tierstream.streaming.sinks import land_once, numbered, read_if_exists, write_batch
 
 ARRIVAL = ("ts", "partition", "offset")
 LATEST_COLUMNS = ["topic", "partition", "offset", "ts", "transaction_id", "amount", "edge_node", "fraud", "risk_score", "status"]
@@ -53,17 +54,18 @@ def stream_fraud_kpis(
     per_agency = passing.groupBy("edge_node").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("fraud") > 0).alias("f"),
-        F.sum(F.col("amount").cast(SUM_DECIMAL)).alias("s"),
+        exact_sum("amount").alias("s"),
+        large_sum("amount").alias("large"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kpis = batch.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_transactions"),
             F.coalesce(F.sum("f"), F.lit(0)).cast("bigint").alias("n_frauds"),
-            F.coalesce(decimal_to_double(F.round(F.sum("s"), 2)), F.lit(0.0)).alias("total_amount"),
+            joined_sum(F.round(F.sum("s"), 2), F.coalesce(F.sum("large"), F.lit(0.0))).alias("total_amount"),
             F.count_if(F.col("n") > 0).alias("active_agencies"),
         )
-        write_batch(kpis, batch_id, target)
+        write_batch(kpis, numbered(batch.sparkSession, target, checkpoint, batch_id), target)
 
     return _start(per_agency.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
 
@@ -83,8 +85,9 @@ def stream_latest_rows(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch_id = numbered(spark, target, checkpoint, batch_id)
         previous = read_if_exists(spark, target)
-        candidates = batch.orderBy(*[F.col(c).desc() for c in ARRIVAL]).limit(n)
+        candidates = batch.dropDuplicates(MESSAGE_KEY).orderBy(*[F.col(c).desc() for c in ARRIVAL]).limit(n)
         if previous is not None:
             earlier = previous.filter(F.col("batch_id") < batch_id)
             last = earlier.agg(F.max("batch_id")).first()[0]
@@ -106,18 +109,17 @@ def stream_window_counts(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Five-minute event-time fraud counts, finalised once the watermark passes; later events dropped."""
-    t = decode_transactions(stream).filter(F.col("timestamp").isNotNull())
-    t = t.withColumn("event_time", F.timestamp_micros((F.col("timestamp") * F.lit(1e6)).cast("bigint")))
+    t = decode_transactions(stream).withColumn("event_time", epoch_instant("timestamp"))
+    t = t.filter(F.col("event_time").isNotNull())
     t = t.withWatermark("event_time", watermark)
     counts = t.groupBy(F.window("event_time", width)).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col("fraud") > 0).alias("frauds"),
-        F.sum(F.col("amount").cast(SUM_DECIMAL)).alias("_s"),
+        money_total("amount").alias("total_amount"),
     ).select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        "transactions", "frauds",
-        F.coalesce(decimal_to_double(F.round("_s", 2)), F.lit(0.0)).alias("total_amount"),
+        "transactions", "frauds", "total_amount",
     )
     w = counts.writeStream.outputMode("append").format("parquet").option("path", target)
     return _start(w, checkpoint, available_now)
@@ -160,6 +162,7 @@ def upsert_by_id(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
+        batch_id = numbered(spark, table, checkpoint, batch_id)
         usable = decode_transactions(spread_by_message(batch)).filter(F.col("is_object") & usable_transaction())
         land_once(usable.select("topic", *UPSERT_COLUMNS).withColumn("bucket", bucket), batch_id, log, MESSAGE_KEY, ["bucket"])
         landed = read_if_exists(spark, log)

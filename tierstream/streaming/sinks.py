@@ -93,6 +93,26 @@ def write_batch(batch: DataFrame, batch_id: int, target: str, partition_by: Sequ
     batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
 
 
+def numbered(spark: SparkSession, target: str, checkpoint: str, batch_id: int) -> int:
+    """Number of a query's micro-batch among all batches that any query ever wrote to ``target``.
+
+    A query with a new checkpoint counts its batches from 0 again; here its
+    numbers go on above those already given. A replayed batch keeps its number.
+    """
+    path = f"{target}-batches"
+    given = read_if_exists(spark, path)
+    following = 0
+    if given is not None:
+        own = (F.col("checkpoint") == checkpoint) & (F.col("batch_id") == batch_id)
+        known, highest = given.agg(F.min(F.when(own, F.col("number"))), F.max("number")).first()
+        if known is not None:
+            return known
+        following = highest + 1 if highest is not None else 0
+    row = spark.range(1).select(F.lit(checkpoint).alias("checkpoint"), F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(following).cast("bigint").alias("number"))
+    row.coalesce(1).write.mode("append").parquet(path)
+    return following
+
+
 def latest_per_key(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
     """Rows of a batch-keyed table with the greatest ``batch_id`` per ``key``."""
     df = read_if_exists(spark, path)
