@@ -27,7 +27,6 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
 
 
 def test_neighbours_recall_with_deep_trees_and_split_leaves(spark, monkeypatch):
-    monkeypatch.setattr("tierstream.llm.neighbours.LEAF_ROWS", 128)
     monkeypatch.setattr("tierstream.llm.neighbours.LEAST_VISITED", 128)
     monkeypatch.setattr("tierstream.llm.neighbours.PART_ROWS", 100)
     rng = np.random.default_rng(1)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TREES = 4
-#: Vectors that a leaf should hold; the depth of the trees follows from the number of vectors.
-LEAF_ROWS = 1024
+#: Splits from root to leaf. A search visits a share of all leaves, so deeper trees would save no comparisons,
+#: but each visited leaf sends results of its own.
+DEPTH = 5
 #: Share of all leaves that each search visits, and the least number of vectors it meets if there are as many.
 VISITED_SHARE, LEAST_VISITED = 0.25, 8192
 #: Vectors that the splits are fitted on. Every vector is indexed.
@@ -154,9 +155,8 @@ def nearest_vectors(vectors: DataFrame, id_col: str, vector: str, is_query: Colu
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score"))
     rows = rows.where(F.size("vector") == lengths["length"])
     sample = rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
-    depth = max(0, round(math.log2(lengths["n"] / LEAF_ROWS)))
-    forest = Forest.fit(_matrix(sample["vector"]), depth, seed)
-    visits = max(math.ceil(VISITED_SHARE * TREES * 2**depth), math.ceil(LEAST_VISITED / LEAF_ROWS) * 2)
+    forest = Forest.fit(_matrix(sample["vector"]), DEPTH, seed)
+    visits = math.ceil(max(VISITED_SHARE * TREES, LEAST_VISITED / lengths["n"]) * 2**DEPTH)
 
     queries = rows.where("sought")
     searched = queries.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")
