@@ -6,9 +6,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tierstream.functions.json import parse_map
 from tierstream.operators.decode import decode_transactions
 from tierstream.operators.sensors import label_anomalies
-from tierstream.plans import transactions
+from tierstream.plans import sensors, transactions, weights
 from tierstream.sources.feeds import stream_feed
 from tierstream.sources.transport import FileTopics
 from tierstream.streaming import models, monitor
@@ -51,10 +52,28 @@ def test_streams_survive_extreme_messages(spark, extreme):
     assert last_batch(spark, f"{extreme}/latest").count() == 4
 
 
-def test_only_strict_json_objects_decode(spark, scratch):
-    path = feed(spark, scratch, "txn_feed", [("transactions", b"{'transaction_id': 5}"), ("transactions", transaction(6))])
-    rows = decode_transactions(spark.read.parquet(path).withColumnRenamed("timestamp", "ts")).orderBy("offset").collect()
-    assert [r.is_object for r in rows] == [False, True]
+def test_only_single_strict_json_objects_decode(spark, scratch):
+    good = json.dumps(transaction(6)).encode()
+    nested = json.dumps(transaction(6, edge_node="a } b", more={"deep": {"er": 1}})).encode()
+    bad = [b"{'transaction_id': 5}", good + b" trailing", good + good, good + b"]}", good + b", {}", good + b', {"a": 1}] }', good[:-1], b"[" + good + b"]", b""]
+    path = feed(spark, scratch, "txn_feed", [("transactions", v) for v in [good, good + b" \n", nested, *bad]])
+    messages = spark.read.parquet(path).withColumnRenamed("timestamp", "ts")
+    rows = decode_transactions(messages).orderBy("offset").collect()
+    assert [r.is_object for r in rows] == [True] * 3 + [False] * len(bad)
+    assert [r.transaction_id for r in rows] == [6] * 3 + [None] * len(bad)
+    keys = messages.select("offset", parse_map("value").isNotNull().alias("ok")).orderBy("offset").collect()
+    assert [r.ok for r in keys] == [True] * 3 + [False] * len(bad)
+
+
+def test_running_and_daily_means_cover_huge_measures(spark, scratch):
+    reading = {"sensor_id": "node-1", "temperature": 1e29, "vibration": 0.5, "label": 0}
+    feed(spark, scratch, "sensor_feed", [("sensor-data-node-1", reading), ("sensor-data-node-1", {**reading, "temperature": 2.0})])
+    feed(spark, scratch, "weight_feed", [("model-weights", {"node_id": "fog-1", "weight": 1e29, "samples": 1})])
+    means = [r.run_avg_temp for r in sensors.sensor_running_means(spark, scratch).orderBy("offset").collect()]
+    assert means == pytest.approx([1e29, 5e28])
+    assert sensors.node_weight_trajectory(spark, scratch).first().avg_temp == pytest.approx(5e28)
+    assert sensors.federated_model_rounds(spark, scratch).first().global_weight == pytest.approx(2.5e28)
+    assert weights.global_weight_by_round(spark, scratch).first().global_weight == pytest.approx(1e29)
 
 
 def test_nan_is_no_anomaly(spark):

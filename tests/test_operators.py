@@ -182,15 +182,17 @@ def test_agency_daily_fraud_trend(spark, odd_dir):
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
 
 
-def test_spread_only_when_the_scan_is_narrow(spark):
+def test_feeds_are_spread_only_on_request(spark):
     from pyspark.sql import functions as F
 
-    from tierstream.sources.feeds import spread_by_message
+    from tierstream.sources.feeds import SPREAD_SETTING, spread_by_message
 
-    base = spark.range(2000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
-    wide = base.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_by_message(wide) is wide
-    narrow = base.coalesce(1)
-    spread = spread_by_message(narrow)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    feed = spark.range(2000).coalesce(1).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    assert spread_by_message(feed) is feed
+    spark.conf.set(SPREAD_SETTING, "true")
+    try:
+        spread = spread_by_message(feed)
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+    assert spread.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted(r["offset"] for r in spread.collect()) == list(range(2000))

@@ -37,3 +37,19 @@ def test_no_python_and_no_global_window(spark, small_dir, job):
 
 def test_only_the_name_normaliser_uses_python(spark, small_dir):
     assert "ArrowEvalPython" in _plan(Q.agency_name_variants(spark, small_dir))
+
+
+FILTERED = [
+    T.fraud_monitor_kpis, T.fraud_monitor_latest_rows, T.fraud_only_transactions, T.top_agencies_by_blocked_amount,
+    T.late_transactions, T.amount_range_violations, S.misrouted_readings, S.sensor_label_audit,
+]
+
+
+@pytest.mark.parametrize("job", FILTERED, ids=[j.__name__ for j in FILTERED])
+def test_messages_are_filtered_before_the_shuffle_with_one_parse(spark, small_dir, job):
+    lines = _plan(job(spark, small_dir)).splitlines()
+    parse = next(i for i, line in enumerate(lines) if "Generate explode" in line)
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert any("Filter" in line for line in lines[max(exchanges) : parse])
+    # Outside the generator, only the rechecks of rare rows parse; they never read all fields.
+    assert not any("from_json" in line and "transaction_id,LongType" in line for line in lines[:parse])

@@ -31,10 +31,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Marks the end of a payload when it is checked for text that follows its object.
+_END = "_end_of_message"
+
+
 def payload_text(value) -> Column:
-    """The payload bytes as text, NULL when they are not valid UTF-8."""
+    """The payload bytes as text, NULL when they are not valid UTF-8 or hold more than one object.
+
+    The parser stops after the first complete JSON value, so what follows it has
+    to be looked for. A payload whose only closing brace comes last is a single
+    object at most. Any other is parsed once more as an array of itself and an
+    end mark: text after the object breaks the array or displaces the mark.
+    """
     s = _col(value).cast("string")
-    return F.when(F.is_valid_utf8(s), s)
+    marked = F.from_json(
+        F.concat(F.lit("["), s, F.lit(f',{{"{_END}":true}}]')), f"array<struct<`{_END}` boolean>>", {"allowSingleQuotes": "false"}
+    )
+    single = s.rlike(r"^[^}]*\}[ \t\r\n]*$") | ((F.size(marked) == 2) & F.get(marked, F.lit(1)).getField(_END))
+    return F.when(F.is_valid_utf8(s) & single, s)
 
 
 def parse_fields(value, fields: Iterable[str]) -> Column:
@@ -112,8 +126,19 @@ def parse_map(value) -> Column:
 _TYPED = {"long": "BIGINT", "int": "INT", "double": "DOUBLE", "double_nan": "DOUBLE", "string": "VARIANT"}
 
 
+def parse_typed(value, fields: dict[str, str]) -> Column:
+    """The one typed ``from_json`` of a payload that ``typed_object`` reads."""
+    schema = ", ".join(f"`{k}` {_TYPED[kind]}" for k, kind in fields.items()) + f", `{CORRUPT}` STRING"
+    return F.from_json(payload_text(value), schema, _OPTIONS)
+
+
 def decode_object(value, fields: dict[str, str]) -> Column:
-    """Decode a payload into typed fields plus ``_object`` in one typed ``from_json``.
+    """Decode a payload into typed fields plus ``_object``; see ``typed_object``."""
+    return typed_object(parse_typed(value, fields), value, fields)
+
+
+def typed_object(parsed, value, fields: dict[str, str]) -> Column:
+    """Typed fields plus ``_object`` of a payload parsed by ``parse_typed``.
 
     ``fields`` maps each key to ``long``, ``int``, ``double`` (NaN becomes
     NULL), ``double_nan`` or ``string``. Numbers are parsed typed, which already
@@ -124,9 +149,8 @@ def decode_object(value, fields: dict[str, str]) -> Column:
     all failed or are absent (object or junk?) and a non-finite double (the
     token ``Infinity`` or the quoted text ``"Infinity"``?).
     """
-    text = payload_text(value)
-    schema = ", ".join(f"`{k}` {_TYPED[kind]}" for k, kind in fields.items()) + f", `{CORRUPT}` STRING"
-    p = F.from_json(text, schema, _OPTIONS)
+    text = _col(value).cast("string")
+    p = _col(parsed)
     any_field = F.lit(False)
     for k in fields:
         any_field = any_field | p.getField(k).isNotNull()

@@ -66,16 +66,26 @@ def decimal_to_double(c) -> Column:
 LARGE = 1e18
 
 
+def exact_part(c) -> Column:
+    """A value below ``LARGE`` as a decimal; NULL for NaN and larger ones."""
+    v = nan_to_null(_col(c))
+    return F.when(F.abs(v) < F.lit(LARGE), v).cast(SUM_DECIMAL)
+
+
+def large_part(c) -> Column:
+    """A value that ``exact_part`` leaves out, as it is, else NULL."""
+    v = nan_to_null(_col(c))
+    return F.when(F.abs(v) >= F.lit(LARGE), v)
+
+
 def exact_sum(c) -> Column:
     """Order-independent sum of the values below ``LARGE`` (NULL and NaN skipped), as a decimal."""
-    v = nan_to_null(_col(c))
-    return F.sum(F.when(F.abs(v) < F.lit(LARGE), v).cast(SUM_DECIMAL))
+    return F.sum(exact_part(c))
 
 
 def large_sum(c) -> Column:
     """Sum of the values that ``exact_sum`` leaves out, 0.0 when there is none."""
-    v = nan_to_null(_col(c))
-    return F.coalesce(F.sum(F.when(F.abs(v) >= F.lit(LARGE), v)), F.lit(0.0))
+    return F.coalesce(F.sum(large_part(c)), F.lit(0.0))
 
 
 def joined_sum(exact, large) -> Column:

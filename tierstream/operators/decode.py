@@ -33,7 +33,9 @@ WEIGHT_KINDS = {"node_id": "string", "fog_id": "string", "weight": "double", "sa
 
 
 def _decoded(messages: DataFrame, kinds: dict[str, str], keep_value: bool) -> DataFrame:
-    d = messages.withColumn("_d", J.decode_object("value", kinds))
+    # A generator of one element keeps the optimizer from repeating the parse in filters on decoded columns.
+    parsed = messages.select("*", F.explode(F.array(J.parse_typed("value", kinds))).alias("_parsed"))
+    d = parsed.withColumn("_d", J.typed_object("_parsed", "value", kinds))
     return d.select(
         *_key(messages),
         *([F.col("value")] if keep_value else []),

@@ -7,9 +7,8 @@ size and partitioning.
 Global positions are computed without funnelling rows through one task:
 identical records are first collapsed into (record, copies) — a record repeated
 a million times becomes one row — and ordered by their hash. The hash's first
-hex digits cut the order into buckets; a running sum over the small bucket
-table (bounded by ``16 ** prefix`` rows, so its broadcast has a proven size)
-gives each bucket its first position, and a window inside each bucket gives
+hex digits cut the order into buckets, as many digits as keep a bucket small; a
+running sum over the bucket table gives each bucket its first position, and a window inside each bucket gives
 each record its run ``[start, start + copies)``. Runs are expanded back into
 rows in chunks of bounded length, so even a record holding a third of the table
 is spread over many tasks.
@@ -17,13 +16,14 @@ is spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hash-prefix length for position buckets: 16**3 = 4096 buckets.
-_PREFIX_HEX = 3
+# Distinct records that a position bucket holds at most, on average.
+_BUCKET_RECORDS = 1 << 16
 # Longest run of copies expanded by one generator row.
 _CHUNK = 1 << 16
 
@@ -47,16 +47,17 @@ def seeded_shuffle(df: DataFrame, seed: int = 42, pos_col: str = "pos") -> DataF
     """
     cols = df.columns
     records = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    records = records.withColumn("_h", row_hash(seed, cols)).withColumn("_bucket", F.substring("_h", 1, _PREFIX_HEX))
     # Records feed both the bucket sizes and the numbering: materialise them once.
-    records = records.checkpoint()
+    records = records.withColumn("_h", row_hash(seed, cols)).checkpoint()
+    digits = math.ceil(math.log(max(records.count() / _BUCKET_RECORDS, 16), 16))
+    records = records.withColumn("_bucket", F.substring("_h", 1, digits))
     # Ties in the hash (practically never) are broken by the record itself.
     order = [F.col("_h"), *[F.col(c) for c in cols]]
     buckets = records.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_bucket_start"))
     in_bucket = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    runs = records.join(F.broadcast(buckets), "_bucket").withColumn(
+    runs = records.join(buckets, "_bucket").withColumn(
         "_start", F.col("_bucket_start") + F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0))
     )
     chunks = runs.withColumn(

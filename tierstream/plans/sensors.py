@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double, nan_to_null, weight_of
+from tierstream.functions.numeric import exact_part, exact_sum, joined_sum, large_part, large_sum, nan_to_null, weight_of
 from tierstream.functions.timeparts import utc_date, utc_hour_start
 from tierstream.operators import sensors as S
 from tierstream.operators.decode import SENSOR_KINDS, decode_sensors, encode_messages
@@ -23,12 +23,12 @@ SENSOR_TABLE = "sensor_feed"
 
 
 def readings(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """Decoded readings, one row per distinct message (junk kept with NULL fields), filtered by ``where``.
+    """Decoded readings that pass ``where``, one row per distinct message (junk kept with NULL fields).
 
-    The filter runs after the dedupe so that the payload is parsed only once.
+    The filter runs before the dedupe, so only readings that pass are shuffled.
     """
-    rows = distinct_messages(decode_sensors(read_feed_table(spark, data_dir, SENSOR_TABLE)))
-    return rows if where is None else rows.filter(where)
+    rows = decode_sensors(read_feed_table(spark, data_dir, SENSOR_TABLE))
+    return distinct_messages(rows if where is None else rows.filter(where))
 
 
 def route_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,8 +127,8 @@ def _round_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     t, v = nan_to_null(F.col("temperature")), nan_to_null(F.col("vibration"))
     return r.groupBy("node_id", "round_date").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(t.cast(SUM_DECIMAL)).alias("st"), F.count(t).alias("ct"),
-        F.sum(v.cast(SUM_DECIMAL)).alias("sv"), F.count(v).alias("cv"),
+        exact_sum(t).alias("st"), large_sum(t).alias("lt"), F.count(t).alias("ct"),
+        exact_sum(v).alias("sv"), large_sum(v).alias("lv"), F.count(v).alias("cv"),
     )
 
 
@@ -136,11 +136,16 @@ def node_weight_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node and daily round: cumulative readings, means and the weight the node would publish."""
     p = _round_partials(spark, data_dir)
     upto = Window.partitionBy("node_id").orderBy("round_date").rowsBetween(Window.unboundedPreceding, 0)
+
+    def mean(exact: str, large: str, count: str) -> Column:
+        n = F.sum(count).over(upto)
+        return F.when(n > 0, joined_sum(F.sum(exact).over(upto), F.sum(large).over(upto)) / n)
+
     cum = p.select(
         "node_id", "round_date",
         F.sum("n").over(upto).alias("readings"),
-        (decimal_to_double(F.sum("st").over(upto)) / F.sum("ct").over(upto)).alias("avg_temp"),
-        (decimal_to_double(F.sum("sv").over(upto)) / F.sum("cv").over(upto)).alias("avg_vib"),
+        mean("st", "lt", "ct").alias("avg_temp"),
+        mean("sv", "lv", "cv").alias("avg_vib"),
     )
     return cum.withColumn("weight", weight_of("avg_temp", "avg_vib"))
 
@@ -150,13 +155,13 @@ def federated_model_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     averages every weight published so far."""
     w = node_weight_trajectory(spark, data_dir)
     per_round = w.groupBy("round_date").agg(
-        F.count(F.lit(1)).alias("nodes_published"), F.sum(F.col("weight").cast(SUM_DECIMAL)).alias("_sum")
+        F.count(F.lit(1)).alias("nodes_published"), exact_sum("weight").alias("_sum"), large_sum("weight").alias("_large")
     )
     upto = Window.orderBy("round_date").rowsBetween(Window.unboundedPreceding, 0)
     return per_round.select(
         "round_date", "nodes_published",
         F.sum("nodes_published").over(upto).alias("messages_total"),
-        (decimal_to_double(F.sum("_sum").over(upto)) / F.sum("nodes_published").over(upto)).alias("global_weight"),
+        (joined_sum(F.sum("_sum").over(upto), F.sum("_large").over(upto)) / F.sum("nodes_published").over(upto)).alias("global_weight"),
     )
 
 
@@ -170,15 +175,15 @@ def sensor_running_means(spark: SparkSession, data_dir: str, block_size: int = 6
         "offset",
         {
             "run_readings": F.lit(1).cast("bigint"),
-            "_st": t.cast(SUM_DECIMAL), "_ct": t.isNotNull().cast("bigint"),
-            "_sv": v.cast(SUM_DECIMAL), "_cv": v.isNotNull().cast("bigint"),
+            "_st": exact_part(t), "_lt": large_part(t), "_ct": t.isNotNull().cast("bigint"),
+            "_sv": exact_part(v), "_lv": large_part(v), "_cv": v.isNotNull().cast("bigint"),
         },
         block_size,
     )
     run = run.withColumns(
         {
-            "run_avg_temp": F.when(F.col("_ct") > 0, decimal_to_double("_st") / F.col("_ct")),
-            "run_avg_vib": F.when(F.col("_cv") > 0, decimal_to_double("_sv") / F.col("_cv")),
+            "run_avg_temp": F.when(F.col("_ct") > 0, joined_sum("_st", "_lt") / F.col("_ct")),
+            "run_avg_vib": F.when(F.col("_cv") > 0, joined_sum("_sv", "_lv") / F.col("_cv")),
         }
     )
     return run.select(

@@ -37,14 +37,13 @@ def _frauds():
 
 
 def transactions(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """Decoded transactions, one row per distinct message (junk kept with NULL fields), filtered by ``where``.
+    """Decoded transactions that pass ``where``, one row per distinct message (junk kept with NULL fields).
 
-    The filter runs after the dedupe on purpose: before it, Catalyst would
-    evaluate the payload parse once for the filter and again for the columns,
-    and a second parse costs far more than the shuffle it would save.
+    Copies of a message are identical, so the filter runs before the dedupe and
+    only the messages that pass are shuffled.
     """
-    rows = distinct_messages(decode_transactions(read_feed_table(spark, data_dir, TXN_TABLE)))
-    return rows if where is None else rows.filter(where)
+    rows = decode_transactions(read_feed_table(spark, data_dir, TXN_TABLE))
+    return distinct_messages(rows if where is None else rows.filter(where))
 
 
 def fraud_monitor_kpis(

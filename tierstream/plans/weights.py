@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import SUM_DECIMAL, decimal_to_double, exact_mean
+from tierstream.functions.numeric import exact_mean, exact_sum, joined_sum, large_sum
 from tierstream.functions.timeparts import utc_date
 from tierstream.operators.decode import decode_weights
 from tierstream.plans import sqltext as sql
@@ -84,14 +84,14 @@ def global_weight_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud's global weight as it stood after each daily round of weight messages."""
     w = weights(spark, data_dir).withColumn("round_date", utc_date("ts"))
     per_round = w.groupBy("round_date").agg(
-        F.count("weight").alias("_n"), F.sum(F.col("weight").cast(SUM_DECIMAL)).alias("_s")
+        F.count("weight").alias("_n"), exact_sum("weight").alias("_s"), large_sum("weight").alias("_l")
     )
     upto = Window.orderBy("round_date").rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum("_n").over(upto)
     return per_round.select(
         "round_date",
         total.alias("messages_total"),
-        F.when(total > 0, decimal_to_double(F.sum("_s").over(upto)) / total).alias("global_weight"),
+        F.when(total > 0, joined_sum(F.sum("_s").over(upto), F.sum("_l").over(upto)) / total).alias("global_weight"),
     )
 
 

@@ -38,24 +38,22 @@ def _as_messages(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("timestamp", "ts")
 
 
+#: Session setting, off by default: "true" spreads raw messages over the cluster before they are decoded.
+SPREAD_SETTING = "spark.tierstream.spreadFeeds"
 
 
 def spread_by_message(df: DataFrame) -> DataFrame:
-    """Hash-partition by message key when the scan gives fewer tasks than the cluster has cores.
-
-    Decoding payloads is CPU-bound. A feed stored as a few large row groups
-    scans in a handful of tasks; spreading the rows by ``(topic, partition,
-    offset)`` with an explicit partition count (``spark.sql.shuffle.partitions``,
-    so adaptive execution keeps it) lets every core decode, and the per-message
-    dedupe that follows reuses this partitioning instead of shuffling again.
-    Scans that already have enough splits are left as they are.
+    """Hash-partition raw messages by their key if the session sets ``SPREAD_SETTING``.
+
+    Decoding payloads is CPU-bound, and a feed stored as a few large row groups
+    scans in a handful of tasks. Spreading its rows lets every core decode, and
+    the per-message dedupe that follows reuses the partitioning. It costs a
+    shuffle of the payloads, so leave it off for feeds of many files.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if spark.conf.get(SPREAD_SETTING, "false").lower() != "true":
         return df
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    return df.repartition(n, *MESSAGE_KEY)
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *MESSAGE_KEY)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
