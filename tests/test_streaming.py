@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tierstream.plans import streams
 from tierstream.plans import transactions as T
 from tierstream.sources.feeds import read_feed, stream_feed
 from tierstream.sources.transport import FileTopics
 from tierstream.streaming import landing, models, monitor
-from tierstream.streaming.sinks import last_batch, latest_per_key, land_once
+from tierstream.streaming.sinks import last_batch, latest_per_key, land_once, write_batch
 
 FEED = pa.schema(
     [
@@ -204,3 +205,63 @@ def test_window_counts_finalise_and_drop_late_events(spark, scratch):
     # The first window was emitted with its two on-time events and the late one was dropped;
     # the window at 01:00 is still open, so it is not emitted.
     assert rows == {t0: 2}
+
+
+def test_a_replay_completes_a_half_written_batch(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    for kept in (rows.where("k = 1"), rows, rows):
+        write_batch(kept, 0, f"{scratch}/table", ["k"])
+    write_batch(rows, 1, f"{scratch}/table", ["k"])
+    assert spark.read.parquet(f"{scratch}/table").groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 3), (1, 3)]
+
+    topics = FileTopics(f"{scratch}/topics")
+    messages = spark.createDataFrame([("x",), ("x",), ("y",)], "value string")
+    for kept in (messages.limit(1), messages, messages):
+        topics.write(kept, topic="t", batch_id=0, writer="w")
+    assert sorted(r["value"] for r in topics.read(spark, ["t"]).collect()) == ["x", "x", "y"]
+
+
+def test_landing_keeps_each_message_once_over_many_batches(spark, scratch):
+    columns = "topic string, partition int, offset long, day date"
+    day = dt.date(2026, 3, 2)
+    batches = [
+        [("7", 0, 1, day), ("7", 0, 2, None)],
+        [("7", 0, 2, None), ("a", 1, 1, day), ("7", 0, 9, day)],
+        [("7", 0, 1, day), ("a", 1, 1, day), ("a", 1, 2, day + dt.timedelta(days=9))],
+        [],
+    ]
+    for i, batch in enumerate(batches):
+        land_once(spark.createDataFrame(batch, columns), i, f"{scratch}/log", ["topic", "partition", "offset"], ["topic", "day"])
+    landed = spark.read.parquet(f"{scratch}/log")
+    assert sorted((str(r["topic"]), r["offset"]) for r in landed.collect()) == [("7", 1), ("7", 2), ("7", 9), ("a", 1), ("a", 2)]
+
+
+STREAMS = [
+    streams.land_transactions, streams.land_sensor_readings, streams.land_weight_messages, streams.dedupe_transaction_messages,
+    streams.archive_feeds_by_day, streams.enriched_transaction_history, streams.card_transaction_consumer, streams.fog_local_model,
+    streams.cloud_global_model, streams.stream_local_means, streams.stream_fraud_kpis, streams.stream_latest_rows,
+    streams.stream_window_counts_with_watermark, streams.upsert_transactions_by_id,
+]
+
+
+def test_streams_over_empty_feeds_keep_their_schema(spark, small_dir, scratch):
+    for table in ("txn_feed", "sensor_feed", "weight_feed"):
+        os.makedirs(_local(scratch), exist_ok=True)
+        pq.write_table(FEED.empty_table(), f"{_local(scratch)}/{table}.parquet")
+    for job in STREAMS:
+        rows = job(spark, scratch).collect()
+        assert [tuple(r) for r in rows] == {"cloud_global_model": [(0, None)], "stream_fraud_kpis": [(0, 0, 0.0, 0)]}.get(job.__name__, []), job
+    for job in (streams.enriched_transaction_history, streams.stream_latest_rows, streams.upsert_transactions_by_id, streams.land_transactions):
+        assert job(spark, scratch).dtypes == job(spark, small_dir).dtypes
+
+
+def test_the_watermark_query_leaves_out_late_events(spark, small_dir):
+    on_time = T.transactions(spark, small_dir, F.col("timestamp").isNotNull() & (F.col("ts").cast("double") - F.col("timestamp") <= 600))
+    seen = F.least(F.col("timestamp"), F.col("ts").cast("double"))
+    newest = on_time.agg(F.max(seen)).first()[0]
+    start = F.floor(seen / 300) * 300
+    want = on_time.groupBy(start.alias("start")).count().where(F.col("start") + 300 <= newest - 600)
+    got = streams.stream_window_counts_with_watermark(spark, small_dir)
+    got = {(int(r[0]), r[1]) for r in got.select(F.col("window_start").cast("double"), "transactions").collect()}
+    assert got == {(r["start"], r["count"]) for r in want.collect()}
+    assert sum(n for _, n in got) < T.transactions(spark, small_dir, F.col("timestamp").isNotNull()).count()

@@ -19,7 +19,14 @@ from tierstream.session import table_path, work_dir
 from tierstream.sources.feeds import stream_feed
 from tierstream.sources.transport import FileTopics
 from tierstream.streaming import landing, models, monitor
-from tierstream.streaming.sinks import last_batch, latest_per_key
+from tierstream.streaming.sinks import last_batch, latest_per_key, or_empty, read_if_exists
+
+_KEY = "topic string, partition int, offset bigint"
+_TRANSACTION = "transaction_id bigint, amount double, edge_node string, fraud int, score double, timestamp double"
+_ENRICHED = (
+    f"{_TRANSACTION}, risk_score double, currency string, channel string, country string, status string, "
+    "device string, operator string, hour int, day int, month int, latency_ms int"
+)
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,6 +37,10 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return or_empty(spark, read_if_exists(spark, path), schema)
+
+
 def _landed(spark: SparkSession, data_dir: str, table: str, run: str) -> DataFrame:
     """Land the feed exactly once (first stage), then stream the landed files (second stage)."""
     _run(landing.dedupe_messages(_feed(spark, data_dir, table), f"{run}/landed", f"{run}/checkpoint-landing", True))
@@ -40,33 +51,30 @@ def land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions table (unknown keys in ``extra``); unusable messages go to quarantine."""
     run = work_dir(spark, "land_transactions")
     _run(landing.land_transactions(_feed(spark, data_dir, "txn_feed"), f"{run}/transactions", f"{run}/quarantine", f"{run}/checkpoint", True))
-    cols = ["topic", "partition", "offset", "ts", "transaction_id", "amount", "edge_node", "fraud", "score", "timestamp", "extra"]
-    return spark.read.parquet(f"{run}/transactions").select(*cols)
+    return _output(spark, f"{run}/transactions", f"{_KEY}, ts timestamp, {_TRANSACTION}, extra string")
 
 
 def land_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sensor readings table; unusable messages go to quarantine."""
     run = work_dir(spark, "land_sensor_readings")
     _run(landing.land_sensor_readings(_feed(spark, data_dir, "sensor_feed"), f"{run}/readings", f"{run}/quarantine", f"{run}/checkpoint", True))
-    cols = ["topic", "partition", "offset", "ts", "node", "sensor_id", "temperature", "vibration", "label"]
-    return spark.read.parquet(f"{run}/readings").select(*cols)
+    schema = f"{_KEY}, ts timestamp, node string, sensor_id string, temperature double, vibration double, label int"
+    return _output(spark, f"{run}/readings", schema)
 
 
 def land_weight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed weight messages table; unusable messages go to quarantine."""
     run = work_dir(spark, "land_weight_messages")
     _run(landing.land_weight_messages(_feed(spark, data_dir, "weight_feed"), f"{run}/weights", f"{run}/quarantine", f"{run}/checkpoint", True))
-    cols = ["topic", "partition", "offset", "ts", "node_id", "weight", "samples"]
-    return spark.read.parquet(f"{run}/weights").select(*cols)
+    return _output(spark, f"{run}/weights", f"{_KEY}, ts timestamp, node_id string, weight double, samples bigint")
 
 
 def dedupe_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions topic landed exactly once per message, payload bytes unchanged."""
     run = work_dir(spark, "dedupe_transaction_messages")
     _run(landing.dedupe_messages(_feed(spark, data_dir, "txn_feed"), f"{run}/messages", f"{run}/checkpoint", True))
-    return spark.read.parquet(f"{run}/messages").select(
-        "topic", "partition", "offset", "value", F.col("ts").alias("timestamp"), "timestampType"
-    )
+    messages = _output(spark, f"{run}/messages", f"{_KEY}, value binary, ts timestamp, timestampType int")
+    return messages.withColumnRenamed("ts", "timestamp")
 
 
 def archive_feeds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def archive_feeds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = [_feed(spark, data_dir, t) for t in ("sensor_feed", "weight_feed", "txn_feed")]
     stream = feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
     _run(landing.archive_by_day(stream, f"{run}/archive", f"{run}/checkpoint", True))
-    archive = spark.read.parquet(f"{run}/archive")
+    archive = _output(spark, f"{run}/archive", f"{_KEY}, value binary, day date")
     return archive.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("bytes"),
@@ -88,23 +96,22 @@ def enriched_transaction_history(spark: SparkSession, data_dir: str) -> DataFram
     """The monitor's durable history: every arriving transaction, enriched, before any filter."""
     run = work_dir(spark, "enriched_transaction_history")
     _run(landing.enriched_history(_feed(spark, data_dir, "txn_feed"), f"{run}/history", f"{run}/checkpoint", True))
-    return spark.read.parquet(f"{run}/history").select("topic", "partition", "offset", *M.ENRICHED_COLUMNS)
+    return _output(spark, f"{run}/history", f"{_KEY}, {_ENRICHED}")
 
 
 def card_transaction_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transactions message decoded with the card schema, each once."""
     run = work_dir(spark, "card_transaction_consumer")
     _run(landing.card_consumer(_feed(spark, data_dir, "txn_feed"), f"{run}/cards", f"{run}/checkpoint", True))
-    return spark.read.parquet(f"{run}/cards").select("topic", "partition", "offset", "Time", "Amount", "Class", "edge_node")
+    return _output(spark, f"{run}/cards", f"{_KEY}, Time double, Amount double, Class int, edge_node string")
 
 
 def _fog(spark: SparkSession, data_dir: str, name: str, strict: bool) -> DataFrame:
     run = work_dir(spark, name)
     topics = FileTopics(f"{run}/topics")
     _run(models.fog_local_model(_landed(spark, data_dir, "sensor_feed", run), topics, f"{run}/model", f"{run}/checkpoint", strict=strict, available_now=True))
-    return latest_per_key(spark, f"{run}/model", ["node_id"]).select(
-        "node_id", "readings", "anomalies", "avg_temp", "avg_vib", "weight"
-    )
+    schema = "node_id string, readings bigint, anomalies bigint, avg_temp double, avg_vib double, weight double"
+    return or_empty(spark, latest_per_key(spark, f"{run}/model", ["node_id"]), schema)
 
 
 def node_weight_publications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +147,16 @@ def cloud_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cloud job: the global weight after the last micro-batch."""
     run = work_dir(spark, "cloud_global_model")
     _run(models.cloud_global_model(_landed(spark, data_dir, "weight_feed", run), f"{run}/global", f"{run}/checkpoint", available_now=True))
-    return last_batch(spark, f"{run}/global").select("messages", "global_weight")
+    result = or_empty(spark, last_batch(spark, f"{run}/global"), "messages bigint, global_weight double")
+    return result.agg(F.coalesce(F.max("messages"), F.lit(0)).alias("messages"), F.max("global_weight").alias("global_weight"))
 
 
 def stream_local_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running means per node; the final state after the whole feed."""
     run = work_dir(spark, "stream_local_means")
     _run(models.stream_local_means(_landed(spark, data_dir, "sensor_feed", run), f"{run}/means", f"{run}/checkpoint", available_now=True))
-    return latest_per_key(spark, f"{run}/means", ["node"]).select("node", "readings", "avg_temp", "avg_vib")
+    schema = "node string, readings bigint, avg_temp double, avg_vib double"
+    return or_empty(spark, latest_per_key(spark, f"{run}/means", ["node"]), schema)
 
 
 def stream_fraud_kpis(
@@ -156,28 +165,36 @@ def stream_fraud_kpis(
     """The monitor's KPI row after the last micro-batch of the live stream."""
     run = work_dir(spark, "stream_fraud_kpis")
     _run(monitor.stream_fraud_kpis(_landed(spark, data_dir, "txn_feed", run), f"{run}/kpis", f"{run}/checkpoint", classes, agencies, available_now=True))
-    return last_batch(spark, f"{run}/kpis").select("n_transactions", "n_frauds", "total_amount", "active_agencies")
+    schema = "n_transactions bigint, n_frauds bigint, total_amount double, active_agencies bigint"
+    kpis = or_empty(spark, last_batch(spark, f"{run}/kpis"), schema)
+    return kpis.agg(*[F.coalesce(F.max(c), F.lit(0).cast(kpis.schema[c].dataType)).alias(c) for c in kpis.columns])
 
 
 def stream_latest_rows(spark: SparkSession, data_dir: str, n: int = 40) -> DataFrame:
     """The monitor's latest passing rows, as the snapshot of the last micro-batch."""
     run = work_dir(spark, "stream_latest_rows")
     _run(monitor.stream_latest_rows(_feed(spark, data_dir, "txn_feed"), f"{run}/latest", f"{run}/checkpoint", n=n, available_now=True))
-    return last_batch(spark, f"{run}/latest").select("pos", *monitor.LATEST_COLUMNS)
+    schema = (
+        f"pos int, {_KEY}, ts timestamp, transaction_id bigint, amount double, edge_node string, fraud int, "
+        "risk_score double, status string"
+    )
+    return or_empty(spark, last_batch(spark, f"{run}/latest"), schema)
 
 
 def stream_window_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute event-time fraud counts finalised by a ten-minute watermark (late events dropped)."""
     run = work_dir(spark, "stream_window_counts_with_watermark")
     _run(monitor.stream_window_counts(_landed(spark, data_dir, "txn_feed", run), f"{run}/windows", f"{run}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{run}/windows")
+    schema = "window_start timestamp, window_end timestamp, transactions bigint, frauds bigint, total_amount double"
+    return _output(spark, f"{run}/windows", schema)
 
 
 def upsert_transactions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions keyed by id (latest message by arrival wins) with their version counts."""
     run = work_dir(spark, "upsert_transactions_by_id")
     _run(monitor.upsert_by_id(_feed(spark, data_dir, "txn_feed"), f"{run}/log", f"{run}/table", f"{run}/checkpoint", True))
-    return monitor.current_table(spark, f"{run}/table")
+    schema = f"{_TRANSACTION}, ts timestamp, partition int, offset bigint, versions bigint"
+    return or_empty(spark, monitor.current_table(spark, f"{run}/table"), schema)
 
 
 # DuckDB SQL (views named after the tables) stating independently what each job returns.

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 TOPIC_SCHEMA = T.StructType(
     [T.StructField("value", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("topic", T.StringType()), T.StructField("writer", T.StringType())]
@@ -29,9 +30,9 @@ class FileTopics:
     def write(self, df: DataFrame, topic: str | None = None, batch_id: int | None = None, writer: str | None = None) -> None:
         """Publish each row's ``value`` (no key) to ``topic`` or to the row's ``topic`` column.
 
-        With a ``batch_id`` the publication happens once: if messages of that
-        batch of that ``writer`` are already in the topics (a replay after the
-        batch committed), nothing is written again. Jobs that share a topic
+        With a ``batch_id`` the publication happens once: messages of that batch
+        of that ``writer`` that are already in the topics are not written again,
+        so a replay adds only what a stopped run left out. Jobs that share a topic
         each have a name of their own, such as their checkpoint's path.
         """
         out = df.select(
@@ -40,19 +41,17 @@ class FileTopics:
             (F.lit(topic) if topic is not None else F.col("topic")).alias("topic"),
             F.lit(writer).cast("string").alias("writer"),
         )
-        if batch_id is not None and self._has_batch(df.sparkSession, batch_id, topic, writer):
-            return
+        published = self._published(df.sparkSession) if batch_id is not None else None
+        if published is not None:
+            own = (F.col("batch_id") == F.lit(batch_id)) & F.col("writer").eqNullSafe(F.lit(writer))
+            out = out.exceptAll(published.filter(own).select(*out.columns))
         out.write.mode("append").partitionBy("topic", "writer", "batch_id").parquet(self.root)
 
-    def _has_batch(self, spark: SparkSession, batch_id: int, topic: str | None, writer: str | None) -> bool:
+    def _published(self, spark: SparkSession) -> DataFrame | None:
         try:
-            existing = spark.read.schema(TOPIC_SCHEMA).parquet(self.root)
-        except Exception:
-            return False
-        hit = existing.filter((F.col("batch_id") == F.lit(batch_id)) & F.col("writer").eqNullSafe(F.lit(writer)))
-        if topic is not None:
-            hit = hit.filter(F.col("topic") == F.lit(topic))
-        return not hit.isEmpty()
+            return self.read(spark)
+        except AnalysisException:
+            return None
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         df = spark.read.schema(TOPIC_SCHEMA).parquet(self.root)

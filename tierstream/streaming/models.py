@@ -68,7 +68,7 @@ def stream_local_means(
     sums = _running_sums(readings.filter(F.col("node").isNotNull()), "node")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_means(batch).select("node", "readings", "avg_temp", "avg_vib"), numbered(batch.sparkSession, target, checkpoint, batch_id), target)
+        write_batch(_means(batch).select("node", "readings", "avg_temp", "avg_vib"), numbered(batch.sparkSession, target, checkpoint, batch_id), target, ["node"])
 
     w = sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -103,7 +103,7 @@ def fog_local_model(
         # and the messages are published from what was written.
         model = model.select("node_id", "readings", "anomalies", "avg_temp", "avg_vib", "weight")
         number = numbered(batch.sparkSession, model_table, checkpoint, batch_id)
-        write_batch(model, number, model_table)
+        write_batch(model, number, model_table, ["node_id"])
         written = batch.sparkSession.read.parquet(f"{model_table}/batch_id={number}")
         topics.write(S.weight_messages(written, samples).select("value"), topic=WEIGHTS_TOPIC, batch_id=batch_id, writer=checkpoint)
 
@@ -131,17 +131,7 @@ def cloud_global_model(
 def cloud_from_topics(spark, topics: FileTopics, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """The cloud job reading the weights the fog jobs published to file topics."""
     stream = topics.read_stream(spark, [WEIGHTS_TOPIC])
-    decoded = decode_weights(stream.withColumn("value", F.col("value").cast("binary")))
-    agg = decoded.agg(F.count("weight").alias("messages"), exact_sum("weight").alias("_s"), large_sum("weight").alias("_l"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "messages", F.when(F.col("messages") > 0, joined_sum("_s", "_l") / F.col("messages")).alias("global_weight")
-        )
-        write_batch(out, numbered(batch.sparkSession, target, checkpoint, batch_id), target)
-
-    q = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return (q.trigger(availableNow=True) if available_now else q).start()
+    return cloud_global_model(stream.withColumn("value", F.col("value").cast("binary")), target, checkpoint, available_now=available_now)
 
 
 def federated_model(spark, readings: DataFrame, topics: FileTopics, root: str, strict: bool = False) -> DataFrame:

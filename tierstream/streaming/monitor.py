@@ -95,7 +95,7 @@ def stream_latest_rows(
                 snapshot = earlier.filter(F.col("batch_id") == last).select(*LATEST_COLUMNS)
                 candidates = candidates.unionByName(snapshot)
         latest = M.latest_rows(candidates.dropDuplicates(MESSAGE_KEY), n, ARRIVAL)
-        write_batch(latest.select("pos", *LATEST_COLUMNS), batch_id, target)
+        write_batch(latest.select("pos", *LATEST_COLUMNS), batch_id, target, ["pos"])
 
     return _start(rows.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -108,9 +108,17 @@ def stream_window_counts(
     watermark: str = "10 minutes",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Five-minute event-time fraud counts, finalised once the watermark passes; later events dropped."""
-    t = decode_transactions(stream).withColumn("event_time", epoch_instant("timestamp"))
-    t = t.filter(F.col("event_time").isNotNull())
+    """Five-minute event-time fraud counts, finalised once the watermark passes; later events dropped.
+
+    An event is late if it reaches the broker more than ``watermark`` after its
+    own time. That rule is tested per message, so the counts do not depend on
+    how the stream is cut into micro-batches. An event stamped ahead of its
+    arrival counts at its arrival, and so can't close windows that are still
+    being filled.
+    """
+    t = decode_transactions(stream).withColumn("event_time", epoch_instant("timestamp")).filter(F.col("event_time").isNotNull())
+    late = F.col("event_time") < F.col("ts") - F.expr(f"INTERVAL '{watermark}'")
+    t = t.filter(~F.coalesce(late, F.lit(False))).withColumn("event_time", F.least("event_time", "ts"))
     t = t.withWatermark("event_time", watermark)
     counts = t.groupBy(F.window("event_time", width)).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -169,21 +177,23 @@ def upsert_by_id(
         if landed is None:
             return
         new = landed.filter(F.col("batch_id") == batch_id).select(*UPSERT_COLUMNS).withColumn("versions", F.lit(1).cast("bigint"))
-        touched = [r[0] for r in new.select(bucket.alias("b")).distinct().collect()]
-        if not touched:
+        touched = new.select(bucket.alias("bucket")).distinct()
+        low, high = touched.agg(F.min("bucket"), F.max("bucket")).first()
+        if low is None:
             return
+        near = F.col("bucket").between(low, high)
         rows = new
         manifest = read_if_exists(spark, f"{table}/manifest")
         if manifest is not None:
             versions = (
-                manifest.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+                manifest.filter((F.col("batch_id") < batch_id) & near)
+                .join(touched, "bucket", "left_semi")
                 .groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
             )
-            previous = spark.read.parquet(f"{table}/data").filter(F.col("bucket").isin(touched))
+            previous = spark.read.parquet(f"{table}/data").filter(near)
             rows = rows.unionByName(previous.join(versions, ["bucket", "batch_id"]).select(*UPSERT_COLUMNS, "versions"))
         folded = fold_versions(rows).withColumn("bucket", bucket)
-        write_batch(folded, batch_id, f"{table}/data", ["bucket"])
-        marks = spark.createDataFrame([(int(b),) for b in touched], "bucket bigint")
-        write_batch(marks, batch_id, f"{table}/manifest")
+        write_batch(folded, batch_id, f"{table}/data", ["transaction_id"], ["bucket"])
+        write_batch(touched.coalesce(1), batch_id, f"{table}/manifest", ["bucket"])
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)

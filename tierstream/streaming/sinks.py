@@ -2,22 +2,24 @@
 
 ``land_once`` gives exactly-once landing on plain Parquet: rows are
 deduplicated within the batch, rows whose key is already in the target are
-removed with an anti-join (restricted to the partition values and to each
-log's offset range present in the batch, so little beyond the batch's own
-neighbourhood is read), and the rest is appended under
+removed with an anti-join (restricted to the range of days, logs and offsets
+that the batch spans), and the rest is appended under
 ``<partition columns>/batch_id=<n>``. A replayed batch finds its own rows
 already landed and adds nothing.
 
-``write_batch`` appends a batch's output once: when rows of that batch id are
-already present (the batch committed before a restart), it writes nothing.
+``write_batch`` appends a batch's output once. Both look at single rows, so a
+replay completes a batch of which only some files were committed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -28,6 +30,23 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
+    """The columns of ``schema`` of a job's output; an empty table if the job had nothing to write."""
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*T.StructType.fromDDL(schema).names)
+
+
+def _without(rows: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``present``; nulls count as equal."""
+    other = present.select(*[F.col(c).cast(rows.schema[c].dataType).alias(f"_present_{c}") for c in key])
+    return rows.join(other, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_present_{c}")) for c in key]), "left_anti")
+
+
+def _append(rows: DataFrame, batch_id: int, target: str, partition_by: Sequence[str]) -> None:
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
+
+
 def land_once(
     batch: DataFrame,
     batch_id: int,
@@ -35,62 +54,51 @@ def land_once(
     key: Sequence[str],
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Append the batch's rows whose ``key`` is not yet in ``target`` (exactly once per key)."""
-    spark = batch.sparkSession
+    """Append the batch's rows whose ``key`` is not yet in ``target`` (exactly once per key).
+
+    The batch is evaluated once: its rows are kept while their ranges are
+    computed and what has landed is compared.
+    """
     rows = batch.dropDuplicates(list(key))
-    existing = read_if_exists(spark, target)
+    existing = read_if_exists(batch.sparkSession, target)
+    if existing is not None:
+        rows = rows.persist()
+    new = rows
     if existing is not None:
         cols = list(dict.fromkeys([*partition_by, *key]))
-        landed = existing
-        # Read only the folders this batch can collide with: the partition values
-        # present in the batch (a few days or topics per micro-batch).
-        for c in partition_by:
-            values = [r[0] for r in rows.select(c).distinct().collect()]
-            landed = landed.filter(F.col(c).isin(values) if None not in values else F.col(c).isin(values) | F.col(c).isNull())
-        landed = _within_offset_ranges(rows, landed, key)
-        rows = rows.join(landed.select(*cols), cols, "left_anti")
+        new = _without(rows, _within_ranges(rows, existing, cols), cols)
     # Rebalance on the folder columns: each output folder gets few files, and AQE
     # splits a folder too large for one task (a hot topic or day) over several.
-    out = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
-    out.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
+    _append(new.hint("rebalance", *partition_by) if partition_by else new, batch_id, target, partition_by)
+    rows.unpersist()
 
 
-# Above this many logs in one micro-batch the offset-range filter is skipped (the anti-join stays exact).
-_MAX_RANGE_TERMS = 256
+def _within_ranges(batch: DataFrame, landed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Landed rows between the batch's smallest and largest value of every column; only those can collide with it.
+
+    One row of bounds reaches the driver. They select folders and, by their
+    statistics, Parquet row groups.
+    """
+    bounds = batch.agg(*[F.min(c).alias(f"low_{c}") for c in columns], *[F.max(c).alias(f"high_{c}") for c in columns]).first()
+    for c in columns:
+        value = F.col(c).cast(batch.schema[c].dataType)
+        landed = landed.filter(value.between(F.lit(bounds[f"low_{c}"]), F.lit(bounds[f"high_{c}"])) | value.isNull())
+    return landed
 
 
-def _within_offset_ranges(batch: DataFrame, landed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep landed rows inside the offset range each log has in the batch.
+def write_batch(batch: DataFrame, batch_id: int, target: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
+    """Append a batch's rows under ``batch_id``, each ``key`` once; a replay adds only what is missing.
 
-    Only those rows can collide with the batch. The ranges (one row per topic
-    partition in the batch) become a filter that Parquet row-group statistics
-    use to skip everything else.
+    Without a ``key`` the batch is a single row.
     """
-    if list(key) != ["topic", "partition", "offset"]:
-        return landed
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    if not ranges or len(ranges) > _MAX_RANGE_TERMS:
-        return landed
-    cond = None
-    for r in ranges:
-        term = (F.col("topic") == F.lit(r["topic"])) & (F.col("partition") == F.lit(r["partition"])) & F.col("offset").between(r["lo"], r["hi"])
-        cond = term if cond is None else cond | term
-    return landed.filter(cond)
-
-
-def batch_written(spark: SparkSession, target: str, batch_id: int) -> bool:
-    """True when ``target`` already holds rows of ``batch_id``."""
-    existing = read_if_exists(spark, target)
-    return existing is not None and not existing.filter(F.col("batch_id") == F.lit(batch_id)).isEmpty()
-
-
-def write_batch(batch: DataFrame, batch_id: int, target: str, partition_by: Sequence[str] = ()) -> None:
-    """Append a batch's rows under ``batch_id`` once; a replay of a committed batch writes nothing."""
-    if batch_written(batch.sparkSession, target, batch_id):
-        return
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
+    existing = read_if_exists(batch.sparkSession, target)
+    if existing is not None:
+        written = existing.filter(F.col("batch_id") == F.lit(batch_id))
+        if key:
+            batch = _without(batch, written, key)
+        elif not written.isEmpty():
+            return
+    _append(batch, batch_id, target, partition_by)
 
 
 def numbered(spark: SparkSession, target: str, checkpoint: str, batch_id: int) -> int:
