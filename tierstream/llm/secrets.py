@@ -18,12 +18,16 @@ PATTERNS = {"assign": (_ASSIGN, 8), "access": ("AKIA[A-Z0-9]{12,}", None), "hex"
 #: Strings that are tested for randomness: 20 or more characters of keys and tokens, with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Reaching a position in a string takes time in proportion to it, so long strings are measured in stretches of this length.
+STRETCH = 128
+#: Appending to a list copies it, so matches are first listed in blocks of this size.
+BLOCK = 512
 #: Character classes, the first that fits counts, and the bits per character from which a window of one is random.
 CLASSES = {r"^[0-9_=+/-]+$": math.inf, r"^[0-9A-Fa-f-]+$": 3.1, r"^[a-z0-9_-]+$|^[A-Z0-9_-]+$": 3.7, "": 3.9}
 #: Harmless strings that look random: placeholders, runs of the alphabet or digits, UUIDs and numbered paths.
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme|redacted|x{5,}|abcdef|012345|123456"
-    r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^/?([A-Za-z]+/)+[0-9]*/?$"
+    r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^/?(?:[A-Za-z]+/)++[0-9]*/?$"
 )
 
 _SPANS = "array<struct<start int, kind int, end int>>"
@@ -54,7 +58,17 @@ def _found(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colum
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, begin, step, lambda s: s["spans"])).otherwise(F.array().cast(_SPANS))
+
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(state["at"] + s["start"], s["kind"], state["at"] + s["end"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], moved.cast(_SPANS)).alias("spans"))
+
+    def located(found: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(found, first, F.lit(BLOCK)), begin, step))
+        return F.aggregate(blocks, begin, append, lambda s: s["spans"])
+
+    return F.when(text.rlike(pattern), _with(pairs, located)).otherwise(F.array().cast(_SPANS))
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
@@ -63,7 +77,13 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     With counts c, a window's entropy is log2(window) - sum(c * log2(c)) / window.
     A step to the right changes only the counts of the character that enters and
     of the one that leaves, so only their two terms of the sum are replaced.
+    Stretches of a long string overlap by all but one character of a window.
     """
+    stretch = rf"(?s)(?=(.{{{window},{STRETCH + window - 1}}})).{{1,{STRETCH}}}"
+    return F.array_max(F.transform(F.regexp_extract_all(string, F.lit(stretch), F.lit(1)), lambda part: _highest_entropy(part, window)))
+
+
+def _highest_entropy(string: Column, window: int) -> Column:
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)))
 
     def count(stretch: Column, character: Column) -> Column:
@@ -88,7 +108,9 @@ def _is_random(string: Column) -> Column:
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES.items()):
         least = F.when(string.rlike(pattern), F.lit(bits)).otherwise(least)
-    return ~string.rlike(ALLOWED) & (highest_entropy(string) >= least)
+    # A candidate is a whole run of key characters, so a fixed pattern of such characters is inside it or apart from it.
+    known = "|".join(PATTERNS[kind][0] for kind in ("access", "hex"))
+    return ~string.rlike(known) & ~string.rlike(ALLOWED) & (highest_entropy(string) >= least)
 
 
 def secret_spans(text: Column | str) -> Column:
@@ -106,13 +128,13 @@ def secret_spans(text: Column | str) -> Column:
         return lambda match: F.lit(True) if least is None else F.char_length(F.regexp_extract(match, pattern, 1)) >= least
 
     def spans(whole: Column) -> Column:
-        fixed = F.concat(*(_found(whole, pattern, kind, long_enough(pattern, least)) for kind, (pattern, least) in PATTERNS.items()))
+        fixed = [_found(whole, pattern, kind, long_enough(pattern, least)).alias(kind) for kind, (pattern, least) in PATTERNS.items()]
         return _with(
-            F.struct(fixed.alias("fixed"), _found(whole, CANDIDATE, "random", _is_random).alias("random")),
+            F.struct(*fixed, _found(whole, CANDIDATE, "random", _is_random).alias("random")),
             lambda s: F.array_sort(
                 F.concat(
-                    s["fixed"],
-                    F.filter(s["random"], lambda r: ~F.exists(s["fixed"], lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"]))),
+                    *(s[kind] for kind in PATTERNS),
+                    F.filter(s["random"], lambda r: ~F.exists(s["assign"], lambda a: (a["start"] < r["end"]) & (r["start"] < a["end"]))),
                 )
             ),
         )
