@@ -2,6 +2,7 @@ import collections
 import os
 import random
 
+from pyspark.sql import functions as F
 
 from tests import brute
 from tierstream.operators.sampling import sample_with_replacement, seeded_shuffle, split_even, stamp_transactions
@@ -183,8 +184,6 @@ def test_agency_daily_fraud_trend(spark, odd_dir):
 
 
 def test_feeds_are_spread_only_on_request(spark):
-    from pyspark.sql import functions as F
-
     from tierstream.sources.feeds import SPREAD_SETTING, spread_by_message
 
     feed = spark.range(2000).coalesce(1).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
@@ -196,3 +195,13 @@ def test_feeds_are_spread_only_on_request(spark):
         spark.conf.unset(SPREAD_SETTING)
     assert spread.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted(r["offset"] for r in spread.collect()) == list(range(2000))
+
+
+def test_resampled_cards_are_rows_of_their_own_agency(spark):
+    from tierstream.plans.cards import resampled_cards
+
+    shards = spark.range(10).select(F.col("id").alias("pos"), F.when(F.col("id") < 1, "x").otherwise("y").alias("edge_node"), (F.col("id") * 7).alias("amount"))
+    drawn = resampled_cards(shards, ["x", "y"], size=30, bursts=2).collect()
+    assert len({(r.edge_node, r.burst, r.draw) for r in drawn}) == len(drawn) == 120
+    assert all(r.amount == 7 * r.pos and (r.edge_node == "x") == (r.pos == 0) for r in drawn)
+    assert len({r.pos for r in drawn}) > 5

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tierstream.plans import streams
 from tierstream.plans import transactions as T
 from tierstream.sources.feeds import read_feed, stream_feed
-from tierstream.sources.transport import FileTopics
+from tierstream.sources.transport import FileTopics, read_topic
 from tierstream.streaming import landing, models, monitor
-from tierstream.streaming.sinks import last_batch, latest_per_key, land_once, write_batch
+from tierstream.streaming.sinks import last_batch, latest_per_key, land_once, sink_complete, write_batch
 
 FEED = pa.schema(
     [
@@ -241,6 +241,7 @@ STREAMS = [
     streams.archive_feeds_by_day, streams.enriched_transaction_history, streams.card_transaction_consumer, streams.fog_local_model,
     streams.cloud_global_model, streams.stream_local_means, streams.stream_fraud_kpis, streams.stream_latest_rows,
     streams.stream_window_counts_with_watermark, streams.upsert_transactions_by_id,
+    streams.node_weight_publications, streams.subscribed_weights,
 ]
 
 
@@ -265,3 +266,17 @@ def test_the_watermark_query_leaves_out_late_events(spark, small_dir):
     got = {(int(r[0]), r[1]) for r in got.select(F.col("window_start").cast("double"), "transactions").collect()}
     assert got == {(r["start"], r["count"]) for r in want.collect()}
     assert sum(n for _, n in got) < T.transactions(spark, small_dir, F.col("timestamp").isNotNull()).count()
+
+
+def test_a_subscriber_stores_every_published_weight(spark, small_dir):
+    published = streams.node_weight_publications(spark, small_dir).select("node_id", "weight", "samples")
+    received = streams.subscribed_weights(spark, small_dir)
+    assert received.count() > 0 and sorted(map(tuple, received.collect())) == sorted(map(tuple, published.collect()))
+
+
+def test_the_complete_sink_shows_the_whole_aggregate(spark, scratch):
+    topics = FileTopics(f"{scratch}/topics")
+    topics.write(spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3")], "topic string, value string"))
+    counts = read_topic(spark, topics, ["a", "b"]).groupBy("topic").count()
+    sink_complete(counts, f"{scratch}/checkpoint", "memory", "topic_counts", available_now=True).awaitTermination()
+    assert sorted(map(tuple, spark.table("topic_counts").collect())) == [("a", 2), ("b", 1)]

@@ -82,6 +82,16 @@ def scan_agency_shards(spark: SparkSession, shards_root: str) -> DataFrame:
     return scan_shards(spark, shards_root, "edge_node")
 
 
+def resampled_cards(shards: DataFrame, agencies: Sequence[str] = AGENCIES, size: int = 40, bursts: int = 1, seed: int = 42) -> DataFrame:
+    """Bursts of ``size`` card rows per agency, drawn with replacement from the agency's own shard.
+
+    ``shards`` are the rows of :func:`shard_dataset`. Every drawn row comes with
+    all its columns, its ``burst`` and its ``draw`` in the burst; the same seed
+    draws the same rows.
+    """
+    return sample_with_replacement(shards, agencies, size, bursts, seed).drop("agency_index")
+
+
 def replay_agency_transactions(
     spark: SparkSession,
     shards: DataFrame,

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierstream.operators import monitor as M
+from tierstream.operators.decode import decode_weights
 from tierstream.plans import sqltext as sql
 from tierstream.session import table_path, work_dir
 from tierstream.sources.feeds import stream_feed
-from tierstream.sources.transport import FileTopics
+from tierstream.sources.transport import FileTopics, read_topic
 from tierstream.streaming import landing, models, monitor
-from tierstream.streaming.sinks import last_batch, latest_per_key, or_empty, read_if_exists
+from tierstream.streaming.sinks import last_batch, latest_per_key, or_empty, read_if_exists, sink_append
 
 _KEY = "topic string, partition int, offset bigint"
 _TRANSACTION = "transaction_id bigint, amount double, edge_node string, fraud int, score double, timestamp double"
@@ -106,9 +107,16 @@ def card_transaction_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output(spark, f"{run}/cards", f"{_KEY}, Time double, Amount double, Class int, edge_node string")
 
 
+def _topics(spark: SparkSession, run: str) -> FileTopics:
+    """Topics of one run. Publishing nothing makes their folder, so that they can be read before the first message."""
+    topics = FileTopics(f"{run}/topics")
+    topics.write(spark.createDataFrame([], "topic string, value string"))
+    return topics
+
+
 def _fog(spark: SparkSession, data_dir: str, name: str, strict: bool) -> DataFrame:
     run = work_dir(spark, name)
-    topics = FileTopics(f"{run}/topics")
+    topics = _topics(spark, run)
     _run(models.fog_local_model(_landed(spark, data_dir, "sensor_feed", run), topics, f"{run}/model", f"{run}/checkpoint", strict=strict, available_now=True))
     schema = "node_id string, readings bigint, anomalies bigint, avg_temp double, avg_vib double, weight double"
     return or_empty(spark, latest_per_key(spark, f"{run}/model", ["node_id"]), schema)
@@ -121,7 +129,7 @@ def node_weight_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     node, the weight, the samples field and the micro-batch that published it.
     """
     run = work_dir(spark, "node_weight_publications")
-    topics = FileTopics(f"{run}/topics")
+    topics = _topics(spark, run)
     _run(models.fog_local_model(_landed(spark, data_dir, "sensor_feed", run), topics, f"{run}/model", f"{run}/checkpoint", available_now=True))
     published = topics.read(spark, [models.WEIGHTS_TOPIC])
     return published.select(
@@ -133,6 +141,17 @@ def node_weight_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscribed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights as a subscriber of their topic stores them: each published message decoded and appended once."""
+    run = work_dir(spark, "subscribed_weights")
+    topics = _topics(spark, run)
+    _run(models.fog_local_model(_landed(spark, data_dir, "sensor_feed", run), topics, f"{run}/model", f"{run}/checkpoint", available_now=True))
+    messages = read_topic(spark, topics, [models.WEIGHTS_TOPIC]).withColumn("value", F.col("value").cast("binary"))
+    received = decode_weights(messages).select("node_id", "weight", "samples")
+    _run(sink_append(received, f"{run}/checkpoint-subscriber", "parquet", f"{run}/received", available_now=True))
+    return _output(spark, f"{run}/received", "node_id string, weight double, samples bigint")
+
+
 def fog_local_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fog job over every node topic: final local model per node; weights published per micro-batch."""
     return _fog(spark, data_dir, "fog_local_model", strict=False)
