@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tierstream.operators.decode import decode_sensors
 from tierstream.plans import streams
 from tierstream.plans import transactions as T
 from tierstream.sources.feeds import read_feed, stream_feed
@@ -256,6 +257,23 @@ def test_streams_over_empty_feeds_keep_their_schema(spark, small_dir, scratch):
         assert job(spark, scratch).dtypes == job(spark, small_dir).dtypes
 
 
+def test_jobs_share_one_typed_landing(spark, odd_dir, scratch):
+    feed = stream_feed(spark, os.path.join(odd_dir, "sensor_feed.parquet"))
+    landing.dedupe_messages(feed, f"{scratch}/raw", f"{scratch}/ck-raw", True).awaitTermination()
+    landing.dedupe_messages(feed, f"{scratch}/typed", f"{scratch}/ck-typed", True, decode_sensors).awaitTermination()
+    assert "value" not in spark.read.parquet(f"{scratch}/typed").columns
+    means, weights = {}, {}
+    for name, decode in (("raw", None), ("typed", decode_sensors)):
+        landed = landing.read_landed_stream(spark, f"{scratch}/{name}", decode=decode)
+        models.stream_local_means(landed, f"{scratch}/means-{name}", f"{scratch}/ck-means-{name}", available_now=True).awaitTermination()
+        means[name] = sorted(map(tuple, latest_per_key(spark, f"{scratch}/means-{name}", ["node"]).collect()))
+        topics = FileTopics(f"{scratch}/topics-{name}")
+        models.fog_local_model(landed, topics, f"{scratch}/model-{name}", f"{scratch}/ck-fog-{name}", available_now=True).awaitTermination()
+        weights[name] = sorted(r["value"] for r in topics.read(spark, [models.WEIGHTS_TOPIC]).collect())
+    assert means["raw"] and means["typed"] == means["raw"]
+    assert weights["raw"] and weights["typed"] == weights["raw"]
+
+
 def test_the_watermark_query_leaves_out_late_events(spark, small_dir):
     on_time = T.transactions(spark, small_dir, F.col("timestamp").isNotNull() & (F.col("ts").cast("double") - F.col("timestamp") <= 600))
     seen = F.least(F.col("timestamp"), F.col("ts").cast("double"))

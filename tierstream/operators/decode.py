@@ -8,6 +8,8 @@ with NULL fields; jobs that need only usable messages filter on the flags.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,11 @@ def decode_weights(messages: DataFrame, id_field: str = "node_id", keep_value: b
     return d.withColumn("node_id", node).drop("fog_id")
 
 
+def ensure_decoded(messages: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``messages`` through ``decode``, or as they are if they were landed decoded and carry no payload."""
+    return decode(messages) if "value" in messages.columns else messages
+
+
 def encode_messages(df: DataFrame, columns: list[str], alias: str = "value") -> Column:
     """One JSON object per row, keys in ``columns`` order, NULLs written as ``null``."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}).alias(alias)

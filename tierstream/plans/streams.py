@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierstream.operators import monitor as M
-from tierstream.operators.decode import decode_weights
+from tierstream.operators.decode import decode_sensors, decode_transactions, decode_weights
 from tierstream.plans import sqltext as sql
 from tierstream.session import table_path, work_dir
 from tierstream.sources.feeds import stream_feed
@@ -22,6 +22,7 @@ from tierstream.sources.transport import FileTopics, read_topic
 from tierstream.streaming import landing, models, monitor
 from tierstream.streaming.sinks import last_batch, latest_per_key, or_empty, read_if_exists, sink_append
 
+_DECODERS = {"txn_feed": decode_transactions, "sensor_feed": decode_sensors, "weight_feed": decode_weights}
 _KEY = "topic string, partition int, offset bigint"
 _TRANSACTION = "transaction_id bigint, amount double, edge_node string, fraud int, score double, timestamp double"
 _ENRICHED = (
@@ -43,9 +44,10 @@ def _output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str, table: str, run: str) -> DataFrame:
-    """Land the feed exactly once (first stage), then stream the landed files (second stage)."""
-    _run(landing.dedupe_messages(_feed(spark, data_dir, table), f"{run}/landed", f"{run}/checkpoint-landing", True))
-    return landing.read_landed_stream(spark, f"{run}/landed")
+    """Land the feed exactly once as typed columns (first stage), then stream the landed files (second stage)."""
+    decode = _DECODERS[table]
+    _run(landing.dedupe_messages(_feed(spark, data_dir, table), f"{run}/landed", f"{run}/checkpoint-landing", True, decode))
+    return landing.read_landed_stream(spark, f"{run}/landed", decode=decode)
 
 
 def land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,22 +162,41 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+Decoder = Callable[[DataFrame], DataFrame]
+
+
+def landed_schema(spark: SparkSession, decode: Decoder | None = None) -> T.StructType:
+    """Columns of a feed that ``dedupe_messages`` landed with the same ``decode``."""
+    if decode is None:
+        return LANDED_SCHEMA
+    typed = decode(spark.createDataFrame([], LANDED_SCHEMA)).schema
+    return T.StructType([*typed.fields, LANDED_SCHEMA["batch_id"], LANDED_SCHEMA[DAY]])
+
+
+def read_landed_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, decode: Decoder | None = None
+) -> DataFrame:
     """Stream the files of an exactly-once landed feed as they are committed."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    reader = spark.readStream.schema(landed_schema(spark, decode))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def dedupe_messages(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Land raw messages exactly once per (topic, partition, offset), payload bytes unchanged.
+def dedupe_messages(
+    stream: DataFrame, target: str, checkpoint: str, available_now: bool = False, decode: Decoder | None = None
+) -> StreamingQuery:
+    """Land messages exactly once per (topic, partition, offset).
 
     This is the input of the stateful jobs: they then need no dedupe state.
+    Payloads are landed byte for byte or, with ``decode``, as typed columns
+    alone. Any number of jobs can stream one typed landing; none of them parses
+    or copies payloads again.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_once(_with_day(spread_by_message(batch)), batch_id, target, MESSAGE_KEY, [DAY])
+        rows = spread_by_message(batch)
+        land_once(_with_day(rows if decode is None else decode(rows)), batch_id, target, MESSAGE_KEY, [DAY])
 
     return _start(stream, handle, checkpoint, available_now)
 

@@ -1,7 +1,7 @@
 """The federated model as streams: fog nodes publish local weights, the cloud averages them.
 
 Fog job: one grouped query serves every node. Its input is the exactly-once
-landed feed (each message once, see ``landing.dedupe_messages``), so the only
+landed feed (each message once, raw or decoded, see ``landing.dedupe_messages``), so the only
 streaming state is one row per node. Readings are grouped by the node that owns
 the topic and emitted in ``update`` mode, so each micro-batch
 publishes one weight for every node that received rows in it and none for idle
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierstream.functions.numeric import exact_sum, joined_sum, large_sum, nan_to_null
 from tierstream.operators import sensors as S
-from tierstream.operators.decode import decode_sensors, decode_weights
+from tierstream.operators.decode import decode_sensors, decode_weights, ensure_decoded
 from tierstream.sources.feeds import MESSAGE_KEY
 from tierstream.sources.transport import FileTopics
 from tierstream.streaming.sinks import numbered, write_batch
@@ -64,7 +64,7 @@ def stream_local_means(
     sensor_stream: DataFrame, target: str, checkpoint: str, lateness: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Running means per node (topic text after ``sensor-data-``), updated rows written per micro-batch."""
-    readings = decode_sensors(dedupe_stream(sensor_stream, lateness)).withColumn("node", S.node_of("topic"))
+    readings = ensure_decoded(dedupe_stream(sensor_stream, lateness), decode_sensors).withColumn("node", S.node_of("topic"))
     sums = _running_sums(readings.filter(F.col("node").isNotNull()), "node")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +91,7 @@ def fog_local_model(
     ``strict`` stops the query with an error naming the node (and publishes
     nothing for that batch).
     """
-    readings = decode_sensors(dedupe_stream(sensor_stream, lateness)).withColumn("node_id", S.fog_node_of_topic("topic"))
+    readings = ensure_decoded(dedupe_stream(sensor_stream, lateness), decode_sensors).withColumn("node_id", S.fog_node_of_topic("topic"))
     sums = _running_sums(readings.filter(F.col("node_id").isNotNull()), "node_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +115,7 @@ def cloud_global_model(
     weight_stream: DataFrame, target: str, checkpoint: str, lateness: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Unweighted mean of every weight message so far; the one-row result is written after every batch."""
-    w = decode_weights(dedupe_stream(weight_stream, lateness))
+    w = ensure_decoded(dedupe_stream(weight_stream, lateness), decode_weights)
     agg = w.agg(F.count("weight").alias("messages"), exact_sum("weight").alias("_s"), large_sum("weight").alias("_l"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

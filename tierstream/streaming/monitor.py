@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierstream.functions.numeric import exact_sum, joined_sum, large_sum, money_total
 from tierstream.functions.timeparts import epoch_instant
 from tierstream.operators import monitor as M
-from tierstream.operators.decode import decode_transactions, usable_transaction
+from tierstream.operators.decode import decode_transactions, ensure_decoded, usable_transaction
 from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
 from tierstream.streaming.models import dedupe_stream
 from tierstream.streaming.sinks import land_once, numbered, read_if_exists, write_batch
@@ -50,7 +50,7 @@ def stream_fraud_kpis(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Keep the four monitor KPIs current; one KPI row is written per micro-batch."""
-    passing = M.filter_transactions(decode_transactions(dedupe_stream(stream, lateness)), classes, agencies)
+    passing = M.filter_transactions(ensure_decoded(dedupe_stream(stream, lateness), decode_transactions), classes, agencies)
     per_agency = passing.groupBy("edge_node").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("fraud") > 0).alias("f"),
@@ -116,7 +116,7 @@ def stream_window_counts(
     arrival counts at its arrival, and so can't close windows that are still
     being filled.
     """
-    t = decode_transactions(stream).withColumn("event_time", epoch_instant("timestamp")).filter(F.col("event_time").isNotNull())
+    t = ensure_decoded(stream, decode_transactions).withColumn("event_time", epoch_instant("timestamp")).filter(F.col("event_time").isNotNull())
     late = F.col("event_time") < F.col("ts") - F.expr(f"INTERVAL '{watermark}'")
     t = t.filter(~F.coalesce(late, F.lit(False))).withColumn("event_time", F.least("event_time", "ts"))
     t = t.withWatermark("event_time", watermark)
