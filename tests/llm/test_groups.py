@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tierstream.llm.neighbours import nearest_vectors
 from tierstream.llm.packing import best_fit, pack
+from tierstream.llm.queries import pack_documents
 
 
 def test_neighbours_equal_brute_force_on_a_small_table(spark):
@@ -75,3 +76,15 @@ def test_packing_plans(spark, monkeypatch):
             marks = [by_id[p.doc_id][column] for p in held if by_id[p.doc_id][column] is not None and p.doc_id != 5]
             assert len(marks) == len(set(marks))
     assert pack(docs.where("false"), "doc_id", F.char_length("text"), F.col("source"), F.col("copies"), 100).collect() == []
+
+
+def test_near_copies_do_not_share_a_sequence(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(60)]
+    # Made-up texts: one text with another word replaced in each copy, and texts that have nothing in common with it.
+    texts = [" ".join([*words[:i], f"other{i}", *words[i + 1 :]]) for i in range(0, 60, 6)]
+    texts += [" ".join("".join(rng.choices("qrstuvwxyz", k=6)) for _ in range(60)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, f"source {i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    plan = pack_documents(docs).collect()
+    assert {p.doc_id for p in plan} == set(range(20))
+    assert len({p.bin_id for p in plan if p.doc_id < 10}) == 10 == len({p.bin_id for p in plan})

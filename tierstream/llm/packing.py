@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +18,7 @@ SHARD_ROWS = 2048
 def best_fit(sizes: list[int], marks: list[int], capacity: int) -> list[int]:
     """Bin number of each item; items come in the order in which they are to be placed.
 
-    ``marks`` are bitmaps of an item's source and duplicate cluster. Open bins
+    ``marks`` are bitmaps of what an item may not share a bin over. Open bins
     are ordered by what is left in them. The search starts at the tightest bin
     that an item fits and goes on to its successors until one carries none of
     the item's marks; without such a bin, a new one is opened.
@@ -42,22 +42,36 @@ def best_fit(sizes: list[int], marks: list[int], capacity: int) -> list[int]:
     return placed
 
 
-def _bits(values: list, shift: int) -> tuple[list[int], int]:
-    """A bit per value that occurs twice or more, none for others and for null, and the next free bit."""
-    bits = {}
-    for value, times in Counter(values).items():
-        if value is not None and times > 1:
-            bits[value] = 1 << (shift + len(bits))
-    return [bits.get(v, 0) for v in values], shift + len(bits)
+def _bitmaps(*columns: list) -> list[int]:
+    """Bitmaps of the rows, of which two have a bit in common if the rows share a value in a column.
+
+    A value is an item of a column or, if that is a list, of the list; nulls are
+    not shared. Values that the same rows have need one bit.
+    """
+    holders = defaultdict(list)
+    for number, column in enumerate(columns):
+        for row, value in enumerate(column):
+            for item in set(value) if isinstance(value, list) else (value,):
+                if item is not None:
+                    holders[number, item].append(row)
+    bitmaps = [0] * len(columns[0])
+    for bit, rows in enumerate({tuple(rows) for rows in holders.values() if len(rows) > 1}):
+        for row in rows:
+            bitmaps[row] |= 1 << bit
+    return bitmaps
 
 
-def pack(docs: DataFrame, id_col: str, size: Column, source: Column, cluster: Column, capacity: int) -> DataFrame:
+def pack(
+    docs: DataFrame, id_col: str, size: Column, source: Column, cluster: Column, capacity: int, alike: Column | None = None
+) -> DataFrame:
     """Packing plan: ``id_col``, ``start``, ``length``, ``bin_id`` and ``slot`` for every piece of every document.
 
     A bin holds pieces of at most ``capacity`` units in all, measured by
     ``size``, and at most one of each ``source`` and of each duplicate
-    ``cluster``; null sources and clusters are never in conflict. A document
-    longer than a bin is cut into whole bins and a rest. Pieces are spread over
+    ``cluster``; null sources and clusters are never in conflict. ``alike`` is an
+    array of longs for each document, and documents that have one of them in
+    common don't share a bin either. A document longer than a bin is cut into
+    whole bins and a rest. Pieces are spread over
     shards by number, so no source or group of copies meets in one task, and
     each shard is packed by best fit, largest pieces first. A document without
     content has one row with length 0 and neither bin nor slot. Repeated rows
@@ -69,6 +83,7 @@ def pack(docs: DataFrame, id_col: str, size: Column, source: Column, cluster: Co
             F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
             source.cast("string").alias("source"),
             cluster.cast("string").alias("cluster"),
+            (F.lit(None) if alike is None else alike).cast("array<long>").alias("alike"),
         )
         .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity).cast("long"))))
         .withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity)))
@@ -81,9 +96,8 @@ def pack(docs: DataFrame, id_col: str, size: Column, source: Column, cluster: Co
 
     def place(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("piece", "ascending")])
-        sources, free = _bits(shard["source"].to_pylist(), 0)
-        clusters, _ = _bits(shard["cluster"].to_pylist(), free)
-        bins = best_fit(shard["length"].to_pylist(), [s | c for s, c in zip(sources, clusters)], capacity)
+        marks = _bitmaps(*(shard[column].to_pylist() for column in ("source", "cluster", "alike")))
+        bins = best_fit(shard["length"].to_pylist(), marks, capacity)
         held, slots = Counter(), []
         for number in bins:
             slots.append(held[number])

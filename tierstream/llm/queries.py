@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierstream.llm.bpe import encode_decode
+from tierstream.llm.copies import near_copy_marks
 from tierstream.llm.language import fit_languages, identify
 from tierstream.llm.neighbours import nearest_vectors
 from tierstream.llm.packing import pack
@@ -118,12 +119,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Packs documents into sequences that hold no two texts of one source and no two copies of one text.
+    """Packs documents into sequences that hold no two texts of one source and no two copies or near copies of one text.
 
-    Texts are copies if they differ in white space and case alone.
+    Texts are copies if they differ in white space and case alone, and near
+    copies if they have most word triples in common.
     """
     copies = F.xxhash64(F.lower(F.translate("text", " \t\r\n", "")))
-    return pack(docs, "doc_id", F.char_length("text"), F.col("source"), copies, SEQUENCE_CHARS)
+    return pack(docs, "doc_id", F.char_length("text"), F.col("source"), copies, SEQUENCE_CHARS, near_copy_marks("text"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
