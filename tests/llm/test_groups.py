@@ -1,8 +1,10 @@
 import math
+import os
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tierstream.llm.neighbours import nearest_vectors
 from tierstream.llm.packing import best_fit, pack
@@ -83,8 +85,21 @@ def test_near_copies_do_not_share_a_sequence(spark):
     words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(60)]
     # Made-up texts: one text with another word replaced in each copy, and texts that have nothing in common with it.
     texts = [" ".join([*words[:i], f"other{i}", *words[i + 1 :]]) for i in range(0, 60, 6)]
-    texts += [" ".join("".join(rng.choices("qrstuvwxyz", k=6)) for _ in range(60)) for _ in range(10)]
+    texts += [" ".join("".join(rng.choices("qrstuvwxyz", k=6)) for _ in range(20)) for _ in range(10)]
     docs = spark.createDataFrame([(i, t, f"source {i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     plan = pack_documents(docs).collect()
     assert {p.doc_id for p in plan} == set(range(20))
     assert len({p.bin_id for p in plan if p.doc_id < 10}) == 10 == len({p.bin_id for p in plan})
+
+
+def test_sequences_are_filled_by_tokens(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["7 $ é " * 1500, "word " * 1500, "short text", None, ""]
+    docs = spark.createDataFrame([(i, t, f"source {i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    lengths, bins = {}, {}
+    for p in pack_documents(docs).collect():
+        lengths[p.doc_id] = lengths.get(p.doc_id, 0) + p.length
+        if p.length:
+            bins[p.bin_id] = bins.get(p.bin_id, 0) + p.length
+    assert lengths == {i: len(tokenizer.encode(t or "", add_special_tokens=False)) for i, t in enumerate(texts)}
+    assert max(bins.values()) == 1024

@@ -26,8 +26,6 @@ from tierstream.llm.url_filter import judge_urls
 from tierstream.session import table_path
 
 CONTEXT_TOKENS = 1024
-#: Characters of a packed training sequence.
-SEQUENCE_CHARS = 8192
 #: Verdicts on hosts with their subdomains, by the beginning of the path.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -119,13 +117,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Packs documents into sequences that hold no two texts of one source and no two copies or near copies of one text.
+    """Packs documents into sequences of 1,024 tokens that hold no two texts of one source and no two copies or near copies of one text.
 
     Texts are copies if they differ in white space and case alone, and near
-    copies if they have most word triples in common.
+    copies if they have most word triples in common. ``start`` and ``length`` of
+    the plan count tokens of the whole text.
     """
     copies = F.xxhash64(F.lower(F.translate("text", " \t\r\n", "")))
-    return pack(docs, "doc_id", F.char_length("text"), F.col("source"), copies, SEQUENCE_CHARS, near_copy_marks("text"))
+    tokens = token_counts("text", _vocabulary("byte_bpe_50k.json"))
+    return pack(docs, "doc_id", tokens, F.col("source"), copies, CONTEXT_TOKENS, near_copy_marks("text"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
