@@ -23,11 +23,15 @@ STRETCH = 128
 #: Appending to a list copies it, so matches are first listed in blocks of this size.
 BLOCK = 512
 #: Character classes, the first that fits counts, and the bits per character from which a window of one is random.
-CLASSES = {r"^[0-9_=+/-]+$": math.inf, r"^[0-9A-Fa-f-]+$": 3.1, r"^[a-z0-9_-]+$|^[A-Z0-9_-]+$": 3.7, "": 3.9}
-#: Harmless strings that look random: placeholders, runs of the alphabet or digits, UUIDs and numbered paths.
+#: About 99 % of the windows of random characters of a class reach its bar.
+CLASSES = {r"^[0-9_=+/-]+$": math.inf, r"^[0-9A-Fa-f-]+$": 2.9, r"^[a-z0-9_-]+$|^[A-Z0-9_-]+$": 3.34, "": 3.64}
+#: A word, a name of words in camel case, an abbreviation or a letter, each with a short number or none, or a number.
+_NAME = "(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]{1,12}+|[a-z])[0-9]{0,4}+|[0-9]++)"
+#: Harmless strings that look random: placeholders, runs of the alphabet or digits, UUIDs, numbered paths and joined names.
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme|redacted|x{5,}|abcdef|012345|123456"
     r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^/?(?:[A-Za-z]+/)++[0-9]*/?$"
+    rf"|(?-i:^{_NAME}?+(?:[+/_=-]++{_NAME}?+)*+$)"
 )
 
 _SPANS = "array<struct<start int, kind int, end int>>"
