@@ -75,6 +75,22 @@ def _found(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colum
     return F.when(text.rlike(pattern), _with(pairs, located)).otherwise(F.array().cast(_SPANS))
 
 
+def _blanked(text: Column, pattern: str, keep: Callable[[Column], Column], spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, the matches of ``pattern`` whose text passes ``keep``."""
+    whole = rf"\G((?s:.*?))({pattern})"
+    pairs = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(whole), F.lit(1)).alias("gap"), F.regexp_extract_all(text, F.lit(whole), F.lit(2)).alias("match")
+    )
+
+    def blank(pair: Column) -> Column:
+        spaces = F.repeat(F.lit(" "), F.char_length(pair["match"]))
+        return F.concat(pair["gap"], F.when(keep(pair["match"]), spaces).otherwise(pair["match"]))
+
+    head = F.array_join(F.transform(pairs, blank), "")
+    filled = _with(head, lambda h: F.concat(h, F.substr(text, F.char_length(h) + 1, F.char_length(text))))
+    return F.when(F.size(spans) > 0, filled).otherwise(text)
+
+
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any ``window`` characters in a row; null if shorter.
 
@@ -112,9 +128,7 @@ def _is_random(string: Column) -> Column:
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES.items()):
         least = F.when(string.rlike(pattern), F.lit(bits)).otherwise(least)
-    # A candidate is a whole run of key characters, so a fixed pattern of such characters is inside it or apart from it.
-    known = "|".join(PATTERNS[kind][0] for kind in ("access", "hex"))
-    return ~string.rlike(known) & ~string.rlike(ALLOWED) & (highest_entropy(string) >= least)
+    return ~string.rlike(ALLOWED) & (highest_entropy(string) >= least)
 
 
 def secret_spans(text: Column | str) -> Column:
@@ -123,25 +137,29 @@ def secret_spans(text: Column | str) -> Column:
     Positions are in code points, ``end`` is exclusive and ``kind`` numbers
     ``KINDS``. The fixed patterns always count. Other strings that look like
     keys count if a window of them is more random than text of their character
-    class, unless they are on the allow-list or inside a span of a fixed
-    pattern. A null or empty text has no spans.
+    class, unless they are on the allow-list. Spans of the fixed patterns are cut
+    out of such strings first, and what is left on either side counts on its own.
+    A null or empty text has no spans.
     """
     column = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
     def long_enough(pattern: str, least: int | None) -> Callable[[Column], Column]:
         return lambda match: F.lit(True) if least is None else F.char_length(F.regexp_extract(match, pattern, 1)) >= least
 
+    keeps = {kind: long_enough(pattern, least) for kind, (pattern, least) in PATTERNS.items()}
+
+    def with_random(whole: Column, fixed: Column) -> Column:
+        def search(rest: Column, kinds: list[str]) -> Column:
+            if not kinds:
+                return _found(rest, CANDIDATE, "random", _is_random)
+            pattern, keep = PATTERNS[kinds[0]][0], keeps[kinds[0]]
+            return _with(_blanked(rest, pattern, keep, fixed[kinds[0]]), lambda blanked: search(blanked, kinds[1:]))
+
+        return F.array_sort(F.concat(*(fixed[kind] for kind in PATTERNS), search(whole, list(PATTERNS))))
+
     def spans(whole: Column) -> Column:
-        fixed = [_found(whole, pattern, kind, long_enough(pattern, least)).alias(kind) for kind, (pattern, least) in PATTERNS.items()]
-        return _with(
-            F.struct(*fixed, _found(whole, CANDIDATE, "random", _is_random).alias("random")),
-            lambda s: F.array_sort(
-                F.concat(
-                    *(s[kind] for kind in PATTERNS),
-                    F.filter(s["random"], lambda r: ~F.exists(s["assign"], lambda a: (a["start"] < r["end"]) & (r["start"] < a["end"]))),
-                )
-            ),
-        )
+        fixed = [_found(whole, pattern, kind, keeps[kind]).alias(kind) for kind, (pattern, _) in PATTERNS.items()]
+        return _with(F.struct(*fixed), lambda found: with_random(whole, found))
 
     return _with(column, spans)
 
