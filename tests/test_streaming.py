@@ -12,9 +12,9 @@ from tierstream.operators.decode import decode_sensors
 from tierstream.plans import streams
 from tierstream.plans import transactions as T
 from tierstream.sources.feeds import read_feed, stream_feed
-from tierstream.sources.transport import FileTopics, read_topic
+from tierstream.sources.transport import FileTopics, read_topic, with_publication, without_republished
 from tierstream.streaming import landing, models, monitor
-from tierstream.streaming.sinks import last_batch, latest_per_key, land_once, sink_complete, write_batch
+from tierstream.streaming.sinks import last_batch, latest_per_key, land_once, landed_near, sink_complete, write_batch
 
 FEED = pa.schema(
     [
@@ -133,19 +133,19 @@ def test_strict_fog_fails_on_missing_mean(spark, scratch):
 def test_upsert_incremental_equals_full(spark, odd_dir, scratch):
     feed = _local(scratch) + "/feed"
     _write_chunks(feed, pq.read_table(os.path.join(odd_dir, "txn_feed.parquet")), 3)
-    q = monitor.upsert_by_id(stream_feed(spark, feed, 1), f"{scratch}/log1", f"{scratch}/t1", f"{scratch}/ck1", available_now=True, bucket_width=1000)
+    q = monitor.upsert_by_id(stream_feed(spark, feed, 1), f"{scratch}/log1", f"{scratch}/ck1", available_now=True)
     q.awaitTermination()
-    q = monitor.upsert_by_id(stream_feed(spark, feed), f"{scratch}/log2", f"{scratch}/t2", f"{scratch}/ck2", available_now=True)
+    q = monitor.upsert_by_id(stream_feed(spark, feed), f"{scratch}/log2", f"{scratch}/ck2", available_now=True)
     q.awaitTermination()
-    inc = monitor.current_table(spark, f"{scratch}/t1")
-    full = monitor.current_table(spark, f"{scratch}/t2")
+    inc = monitor.current_table(spark, f"{scratch}/log1")
+    full = monitor.current_table(spark, f"{scratch}/log2")
     assert inc.count() == full.count()
     assert inc.exceptAll(full).count() == 0
     # Merging the same messages again (a new run over the same feed) changes nothing.
     before = sorted(tuple(r) for r in inc.collect())
-    q = monitor.upsert_by_id(stream_feed(spark, feed), f"{scratch}/log1", f"{scratch}/t1", f"{scratch}/ck3", available_now=True, bucket_width=1000)
+    q = monitor.upsert_by_id(stream_feed(spark, feed), f"{scratch}/log1", f"{scratch}/ck3", available_now=True)
     q.awaitTermination()
-    assert sorted(tuple(r) for r in monitor.current_table(spark, f"{scratch}/t1").collect()) == before
+    assert sorted(tuple(r) for r in monitor.current_table(spark, f"{scratch}/log1").collect()) == before
 
 
 def test_federated_pipeline_end_to_end(spark, scratch):
@@ -211,8 +211,8 @@ def test_window_counts_finalise_and_drop_late_events(spark, scratch):
 def test_a_replay_completes_a_half_written_batch(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
     for kept in (rows.where("k = 1"), rows, rows):
-        write_batch(kept, 0, f"{scratch}/table", ["k"])
-    write_batch(rows, 1, f"{scratch}/table", ["k"])
+        write_batch(kept, 0, f"{scratch}/table", "w", ["k"])
+    write_batch(rows, 1, f"{scratch}/table", "w", ["k"])
     assert spark.read.parquet(f"{scratch}/table").groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 3), (1, 3)]
 
     topics = FileTopics(f"{scratch}/topics")
@@ -222,6 +222,84 @@ def test_a_replay_completes_a_half_written_batch(spark, scratch):
     assert sorted(r["value"] for r in topics.read(spark, ["t"]).collect()) == ["x", "x", "y"]
 
 
+def test_jobs_on_one_target_keep_their_batches_apart(spark, scratch):
+    for job in ("one", "two"):
+        write_batch(spark.createDataFrame([(job, 1.0)], "node string, weight double"), 0, f"{scratch}/table", job, ["node"])
+    assert sorted(r.node for r in latest_per_key(spark, f"{scratch}/table", ["node"]).collect()) == ["one", "two"]
+    assert [r.node for r in last_batch(spark, f"{scratch}/table").collect()] == ["two"]
+
+
+def test_a_batch_opens_the_same_files_however_old_its_stream_is(spark, scratch):
+    """Days that a batch doesn't touch are not listed, so old batches cost nothing."""
+    columns = "offset long, day date"
+    day = dt.date(2026, 3, 2)
+    opened = []
+    for i in range(4):
+        rows = spark.createDataFrame([(2 * i, day + dt.timedelta(days=i)), (2 * i + 1, day + dt.timedelta(days=i + 1))], columns)
+        land_once(rows, i, f"{scratch}/log", ["offset"], ["day"])
+        opened.append(len(landed_near(rows, f"{scratch}/log", ["day", "offset"], ["day"]).inputFiles()))
+    assert opened[1:] == [opened[1]] * 3
+    assert len(spark.read.parquet(f"{scratch}/log").inputFiles()) > opened[-1]
+
+
+def test_a_message_published_again_is_read_once(spark):
+    def received(offset, batch_id, values):
+        rows = spark.createDataFrame([(v,) for v in values], "value string")
+        rows = with_publication(rows, "fog", batch_id)
+        return rows.selectExpr("'weights' topic", "0 partition", f"{offset} + monotonically_increasing_id() offset", "value", "headers")
+
+    log = received(0, 0, ["a", "a", "b"]).union(received(1 << 40, 0, ["b", "a", "a"])).union(received(1 << 41, 1, ["a"]))
+    plain = log.limit(1).selectExpr("topic", "partition", "-1L offset", "'other' value", "cast(null as array<struct<key:string,value:binary>>) headers")
+    assert sorted(r.value for r in without_republished(log.union(plain)).collect()) == ["a", "a", "a", "b", "other"]
+
+
+def test_fog_jobs_share_a_topic_and_restart_alone(spark, scratch):
+    """Made-up readings of six nodes; one job is stopped for a while, the other is not, and no weight is published twice."""
+    feed = _local(scratch) + "/sensors"
+    os.makedirs(feed)
+    offsets, when = {}, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def arrive(name, temperature):
+        items = [(f"sensor-data-node-{k}", temperature + k, 0.05) for k in range(1, 7)]
+        pq.write_table(_sensor_rows(items, offsets, when), os.path.join(feed, f"{name}.parquet"))
+
+    topics = FileTopics(f"{scratch}/topics")
+
+    def run(only=(0, 1)):
+        sensors = decode_sensors(stream_feed(spark, feed, 1))
+        for job in only:
+            models.fog_local_model(
+                sensors.filter(models.job_of("topic", 2) == job), topics, f"{scratch}/model-{job}", f"{scratch}/ck-{job}", available_now=True
+            ).awaitTermination()
+        return models.published_weights(topics.read(spark, [models.WEIGHTS_TOPIC])).collect()
+
+    def cloud():
+        models.cloud_from_topics(spark, topics, f"{scratch}/global", f"{scratch}/ck-cloud", available_now=True).awaitTermination()
+        return last_batch(spark, f"{scratch}/global").first()
+
+    arrive("a", 60.0)
+    assert all(r.weights == 1 for r in run()) and cloud().messages == 6
+    arrive("b", 80.0)
+    first_only = {r.node_id: r.weights for r in run(only=[0])}
+    assert set(first_only.values()) == {1, 2}
+    rows = run()
+    assert {r.node_id: r.weights for r in rows} == {f"fog-{k}": 2 for k in range(1, 7)}
+    assert all(r.weights == 2 for r in run())
+    assert {r.node_id: r.last_weight for r in rows} == {f"fog-{k}": pytest.approx((70 + k + 5) / 2) for k in range(1, 7)}
+    result = cloud()
+    assert result.messages == 12
+    assert result.global_weight == pytest.approx(sum(r.weights * r.mean_weight for r in rows) / 12)
+
+
+def test_the_last_weights_do_not_depend_on_the_number_of_jobs(spark, small_dir):
+    final = {r.node_id: r.weight for r in streams.fog_local_model(spark, small_dir).collect()}
+    for jobs in (2, 3):
+        rows = streams.fog_jobs_to_cloud(spark, small_dir, jobs).collect()
+        assert {r.node_id: r.last_weight for r in rows} == final
+        mean = sum(r.weights * r.mean_weight for r in rows) / sum(r.weights for r in rows)
+        assert [r.global_weight for r in rows] == [pytest.approx(mean)] * len(final)
+
+
 def test_landing_keeps_each_message_once_over_many_batches(spark, scratch):
     columns = "topic string, partition int, offset long, day date"
     day = dt.date(2026, 3, 2)
@@ -242,7 +320,7 @@ STREAMS = [
     streams.archive_feeds_by_day, streams.enriched_transaction_history, streams.card_transaction_consumer, streams.fog_local_model,
     streams.cloud_global_model, streams.stream_local_means, streams.stream_fraud_kpis, streams.stream_latest_rows,
     streams.stream_window_counts_with_watermark, streams.upsert_transactions_by_id,
-    streams.node_weight_publications, streams.subscribed_weights,
+    streams.node_weight_publications, streams.subscribed_weights, streams.fog_jobs_to_cloud,
 ]
 
 

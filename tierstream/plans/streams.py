@@ -172,6 +172,22 @@ def cloud_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.agg(F.coalesce(F.max("messages"), F.lit(0)).alias("messages"), F.max("global_weight").alias("global_weight"))
 
 
+def fog_jobs_to_cloud(spark: SparkSession, data_dir: str, jobs: int = 2) -> DataFrame:
+    """The sensor side end to end: independent fog jobs publish to one topic, which the cloud job averages.
+
+    Per node: how many weights it published, their mean, the last one, and the
+    cloud's global weight after its last micro-batch.
+    """
+    run = work_dir(spark, "fog_jobs_to_cloud")
+    topics = _topics(spark, run)
+    for query in models.fog_jobs(_landed(spark, data_dir, "sensor_feed", run), topics, run, jobs, available_now=True):
+        _run(query)
+    _run(models.cloud_from_topics(spark, topics, f"{run}/global", f"{run}/checkpoint-cloud", available_now=True))
+    cloud = or_empty(spark, last_batch(spark, f"{run}/global"), "messages bigint, global_weight double").first()
+    published = models.published_weights(topics.read(spark, [models.WEIGHTS_TOPIC]))
+    return published.withColumn("global_weight", F.lit(cloud.global_weight if cloud else None).cast("double"))
+
+
 def stream_local_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running means per node; the final state after the whole feed."""
     run = work_dir(spark, "stream_local_means")
@@ -213,9 +229,9 @@ def stream_window_counts_with_watermark(spark: SparkSession, data_dir: str) -> D
 def upsert_transactions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions keyed by id (latest message by arrival wins) with their version counts."""
     run = work_dir(spark, "upsert_transactions_by_id")
-    _run(monitor.upsert_by_id(_feed(spark, data_dir, "txn_feed"), f"{run}/log", f"{run}/table", f"{run}/checkpoint", True))
+    _run(monitor.upsert_by_id(_feed(spark, data_dir, "txn_feed"), f"{run}/log", f"{run}/checkpoint", True))
     schema = f"{_TRANSACTION}, ts timestamp, partition int, offset bigint, versions bigint"
-    return or_empty(spark, monitor.current_table(spark, f"{run}/table"), schema)
+    return or_empty(spark, monitor.current_table(spark, f"{run}/log"), schema)
 
 
 # DuckDB SQL (views named after the tables) stating independently what each job returns.

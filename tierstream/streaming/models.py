@@ -14,16 +14,17 @@ complete after each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierstream.functions.numeric import exact_sum, joined_sum, large_sum, nan_to_null
+from tierstream.functions import json as J
+from tierstream.functions.numeric import exact_mean, exact_sum, joined_sum, large_sum, nan_to_null
 from tierstream.operators import sensors as S
-from tierstream.operators.decode import decode_sensors, decode_weights, ensure_decoded
+from tierstream.operators.decode import decode_sensors, decode_weights, encode_messages, ensure_decoded
 from tierstream.sources.feeds import MESSAGE_KEY
 from tierstream.sources.transport import FileTopics
-from tierstream.streaming.sinks import numbered, write_batch
+from tierstream.streaming.sinks import batch_folder, last_batch, write_batch, writer_of
 
 WEIGHTS_TOPIC = "model-weights"
 
@@ -68,7 +69,7 @@ def stream_local_means(
     sums = _running_sums(readings.filter(F.col("node").isNotNull()), "node")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_means(batch).select("node", "readings", "avg_temp", "avg_vib"), numbered(batch.sparkSession, target, checkpoint, batch_id), target, ["node"])
+        write_batch(_means(batch).select("node", "readings", "avg_temp", "avg_vib"), batch_id, target, writer_of(checkpoint), ["node"])
 
     w = sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -102,15 +103,49 @@ def fog_local_model(
         # The node table is written first (raising for a missing mean in strict mode),
         # and the messages are published from what was written.
         model = model.select("node_id", "readings", "anomalies", "avg_temp", "avg_vib", "weight")
-        number = numbered(batch.sparkSession, model_table, checkpoint, batch_id)
-        write_batch(model, number, model_table, ["node_id"])
-        written = batch.sparkSession.read.parquet(f"{model_table}/batch_id={number}")
+        write_batch(model, batch_id, model_table, writer_of(checkpoint), ["node_id"])
+        written = batch.sparkSession.read.parquet(batch_folder(model_table, writer_of(checkpoint), batch_id))
         topics.write(S.weight_messages(written, samples).select("value"), topic=WEIGHTS_TOPIC, batch_id=batch_id, writer=checkpoint)
 
     w = sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def job_of(topic="topic", jobs: int = 1) -> Column:
+    """Number (0 to ``jobs`` - 1) of the fog job that serves a node's topic; every topic belongs to one job."""
+    return F.crc32(F.col(topic) if isinstance(topic, str) else topic) % jobs
+
+
+def fog_jobs(
+    sensor_stream: DataFrame, topics: FileTopics, root: str, jobs: int = 2, available_now: bool = False
+) -> list[StreamingQuery]:
+    """Start ``jobs`` independent fog jobs that share the nodes and publish to one ``model-weights`` topic.
+
+    Each job has its own checkpoint and node table below ``root`` and can be
+    stopped and started again on its own: it goes on where it stopped and
+    publishes no weight twice. Give ``jobs`` the same value at every start.
+    """
+    return [
+        fog_local_model(
+            sensor_stream.filter(job_of("topic", jobs) == job), topics, f"{root}/model-{job}", f"{root}/checkpoint-fog-{job}",
+            available_now=available_now,
+        )
+        for job in range(jobs)
+    ]
+
+
+def published_weights(weight_messages: DataFrame) -> DataFrame:
+    """Per node: the weight messages in the topic, their mean and the weight published last.
+
+    A node belongs to one fog job, whose batch numbers tell the order of its
+    messages. ``weight_messages`` are rows of :class:`FileTopics`.
+    """
+    w = weight_messages.select("batch_id", J.decode_object(F.col("value").cast("binary"), {"node_id": "string", "weight": "double"}).alias("_d"))
+    return w.select("batch_id", "_d.node_id", "_d.weight").groupBy("node_id").agg(
+        F.count("weight").alias("weights"), exact_mean("weight").alias("mean_weight"), F.max_by("weight", "batch_id").alias("last_weight")
+    )
+
+
 def cloud_global_model(
     weight_stream: DataFrame, target: str, checkpoint: str, lateness: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
@@ -122,7 +157,7 @@ def cloud_global_model(
         out = batch.select(
             "messages", F.when(F.col("messages") > 0, joined_sum("_s", "_l") / F.col("messages")).alias("global_weight")
         )
-        write_batch(out, numbered(batch.sparkSession, target, checkpoint, batch_id), target)
+        write_batch(out, batch_id, target, writer_of(checkpoint))
 
     q = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (q.trigger(availableNow=True) if available_now else q).start()
@@ -144,9 +179,6 @@ def federated_model(spark, readings: DataFrame, topics: FileTopics, root: str, s
     ``model-weights``; the cloud job averages every weight. Returns the cloud's
     one-row result after the last micro-batch.
     """
-    from tierstream.operators.decode import encode_messages
-    from tierstream.streaming.sinks import last_batch
-
     routed = S.label_anomalies(S.round_measures(readings)).withColumn("topic", S.route_by_node(readings))
     topics.write(routed.select("topic", encode_messages(routed, ["sensor_id", "temperature", "vibration", "label"])))
     node_topics = topics.read_stream(spark).filter(F.col("topic").startswith(S.NODE_TOPIC_PREFIX))

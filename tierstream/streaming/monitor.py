@@ -6,13 +6,12 @@
   the KPI row, keyed by batch id.
 * Latest rows: each micro-batch merges the previous snapshot (n rows) with the
   batch's own top n and keeps the newest n, so state never exceeds n rows; the
-  snapshot is versioned by batch id and a replay recomputes the same version.
+  snapshot is written per batch and a replay recomputes the same one.
 * Window counts: five-minute event-time windows with a lateness watermark over
   the landed stream, emitted once final (append mode); events later than the
   watermark are dropped.
-* Upsert: a table keyed by ``transaction_id`` in id range buckets; each batch
-  lands its new messages exactly once and rewrites only the buckets it touches,
-  as a new version recorded in a small manifest.
+* Upsert: usable messages are landed exactly once; the current row of every
+  ``transaction_id`` is one aggregation over them.
 """
 
 from __future__ import annotations
@@ -24,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierstream.functions.numeric import exact_sum, joined_sum, large_sum, money_total
-from tierstream.functions.timeparts import epoch_instant
+from tierstream.functions.timeparts import epoch_instant, utc_date
 from tierstream.operators import monitor as M
 from tierstream.operators.decode import decode_transactions, ensure_decoded, usable_transaction
 from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
 from tierstream.streaming.models import dedupe_stream
-from tierstream.streaming.sinks import land_once, numbered, read_if_exists, write_batch
+from tierstream.streaming.landing import DAY
+from tierstream.streaming.sinks import batch_folder, land_once, last_batch, read_if_exists, write_batch, writer_of
 
 ARRIVAL = ("ts", "partition", "offset")
 LATEST_COLUMNS = ["topic", "partition", "offset", "ts", "transaction_id", "amount", "edge_node", "fraud", "risk_score", "status"]
@@ -65,7 +65,7 @@ def stream_fraud_kpis(
             joined_sum(F.round(F.sum("s"), 2), F.coalesce(F.sum("large"), F.lit(0.0))).alias("total_amount"),
             F.count_if(F.col("n") > 0).alias("active_agencies"),
         )
-        write_batch(kpis, numbered(batch.sparkSession, target, checkpoint, batch_id), target)
+        write_batch(kpis, batch_id, target, writer_of(checkpoint))
 
     return _start(per_agency.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
 
@@ -84,18 +84,14 @@ def stream_latest_rows(
     rows = M.enrich(passing).select(*LATEST_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_id = numbered(spark, target, checkpoint, batch_id)
-        previous = read_if_exists(spark, target)
+        spark, writer = batch.sparkSession, writer_of(checkpoint)
         candidates = batch.dropDuplicates(MESSAGE_KEY).orderBy(*[F.col(c).desc() for c in ARRIVAL]).limit(n)
-        if previous is not None:
-            earlier = previous.filter(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                snapshot = earlier.filter(F.col("batch_id") == last).select(*LATEST_COLUMNS)
-                candidates = candidates.unionByName(snapshot)
+        # A query with a new checkpoint goes on from the newest snapshot of any other.
+        snapshot = read_if_exists(spark, batch_folder(target, writer, batch_id - 1)) if batch_id else last_batch(spark, target)
+        if snapshot is not None:
+            candidates = candidates.unionByName(snapshot.select(*LATEST_COLUMNS))
         latest = M.latest_rows(candidates.dropDuplicates(MESSAGE_KEY), n, ARRIVAL)
-        write_batch(latest.select("pos", *LATEST_COLUMNS), batch_id, target, ["pos"])
+        write_batch(latest.select("pos", *LATEST_COLUMNS), batch_id, target, writer, ["pos"])
 
     return _start(rows.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -137,63 +133,28 @@ UPSERT_COLUMNS = ["transaction_id", "amount", "edge_node", "fraud", "score", "ti
 
 
 def fold_versions(rows: DataFrame) -> DataFrame:
-    """One row per transaction id: the fields of its latest message by arrival, and its version count."""
+    """One row per transaction id: the fields of its latest message by arrival, and how many messages it had."""
     latest = F.max_by(F.struct(*UPSERT_COLUMNS), F.struct(*ARRIVAL))
-    return rows.groupBy("transaction_id").agg(latest.alias("_l"), F.sum("versions").alias("versions")).select(
+    return rows.groupBy("transaction_id").agg(latest.alias("_l"), F.count(F.lit(1)).alias("versions")).select(
         *[F.col(f"_l.{c}").alias(c) for c in UPSERT_COLUMNS], "versions"
     )
 
 
-def current_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The upsert table as it stands: for every bucket, the rows of the batch that last wrote it."""
-    manifest = read_if_exists(spark, f"{table}/manifest")
-    if manifest is None:
-        return None
-    latest = manifest.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    return spark.read.parquet(f"{table}/data").join(latest, ["bucket", "batch_id"]).select(*UPSERT_COLUMNS, "versions")
+def current_table(spark: SparkSession, log: str) -> DataFrame | None:
+    """The table keyed by ``transaction_id`` as the messages landed in ``log`` leave it."""
+    landed = read_if_exists(spark, log)
+    return None if landed is None else fold_versions(landed)
 
 
-def upsert_by_id(
-    stream: DataFrame, log: str, table: str, checkpoint: str, available_now: bool = False, bucket_width: int = 1_000_000
-) -> StreamingQuery:
-    """Merge usable transactions into a table keyed by ``transaction_id`` (latest message by arrival wins).
-
-    New messages are landed once in ``log``. The table is split into id range
-    buckets of ``bucket_width`` (ids rise with send order, so a micro-batch
-    touches few buckets); each batch folds its messages into the current rows
-    of the buckets it touches only and writes those buckets as its own version,
-    recorded in a small manifest. Merging the same messages again changes
-    nothing, a replayed batch id rewrites the same version, and incremental
-    runs give the same table as one full run.
+def upsert_by_id(stream: DataFrame, log: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Land usable transactions exactly once in ``log``, from which ``current_table`` takes the latest message of every id.
+
+    Landing the same messages again changes nothing, and incremental runs give
+    the same table as one full run.
     """
-    bucket = F.floor(F.col("transaction_id") / F.lit(bucket_width)).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark: SparkSession = batch.sparkSession
-        batch_id = numbered(spark, table, checkpoint, batch_id)
         usable = decode_transactions(spread_by_message(batch)).filter(F.col("is_object") & usable_transaction())
-        land_once(usable.select("topic", *UPSERT_COLUMNS).withColumn("bucket", bucket), batch_id, log, MESSAGE_KEY, ["bucket"])
-        landed = read_if_exists(spark, log)
-        if landed is None:
-            return
-        new = landed.filter(F.col("batch_id") == batch_id).select(*UPSERT_COLUMNS).withColumn("versions", F.lit(1).cast("bigint"))
-        touched = new.select(bucket.alias("bucket")).distinct()
-        low, high = touched.agg(F.min("bucket"), F.max("bucket")).first()
-        if low is None:
-            return
-        near = F.col("bucket").between(low, high)
-        rows = new
-        manifest = read_if_exists(spark, f"{table}/manifest")
-        if manifest is not None:
-            versions = (
-                manifest.filter((F.col("batch_id") < batch_id) & near)
-                .join(touched, "bucket", "left_semi")
-                .groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-            )
-            previous = spark.read.parquet(f"{table}/data").filter(near)
-            rows = rows.unionByName(previous.join(versions, ["bucket", "batch_id"]).select(*UPSERT_COLUMNS, "versions"))
-        folded = fold_versions(rows).withColumn("bucket", bucket)
-        write_batch(folded, batch_id, f"{table}/data", ["transaction_id"], ["bucket"])
-        write_batch(touched.coalesce(1), batch_id, f"{table}/manifest", ["bucket"])
+        land_once(usable.select("topic", *UPSERT_COLUMNS).withColumn(DAY, utc_date("ts")), batch_id, log, MESSAGE_KEY, [DAY])
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, available_now)

@@ -2,17 +2,20 @@
 
 ``land_once`` gives exactly-once landing on plain Parquet: rows are
 deduplicated within the batch, rows whose key is already in the target are
-removed with an anti-join (restricted to the range of days, logs and offsets
-that the batch spans), and the rest is appended under
+removed with an anti-join, and the rest is appended under
 ``<partition columns>/batch_id=<n>``. A replayed batch finds its own rows
 already landed and adds nothing.
 
-``write_batch`` appends a batch's output once. Both look at single rows, so a
-replay completes a batch of which only some files were committed.
+``write_batch`` writes a batch's output once, into a folder of its own. Both
+look at single rows, so a replay completes a batch of which only some files
+were committed. Both open only the folders that the batch can touch, so a
+micro-batch costs the same however long its stream has been running.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -22,10 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Folder name that Spark gives to a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None, base: str | None = None) -> DataFrame | None:
+    """The Parquet rows at ``path``, which may be a glob below ``base``; None if nothing is there."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    reader = reader if base is None else reader.option("basePath", base)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -37,16 +46,12 @@ def or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFr
     return rows.select(*T.StructType.fromDDL(schema).names)
 
 
-def _without(rows: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
+def without_present(rows: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` whose ``key`` is not in ``present``; nulls count as equal."""
     other = present.select(*[F.col(c).cast(rows.schema[c].dataType).alias(f"_present_{c}") for c in key])
     return rows.join(other, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_present_{c}")) for c in key]), "left_anti")
 
 
-def _append(rows: DataFrame, batch_id: int, target: str, partition_by: Sequence[str]) -> None:
-    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
-
-
 def land_once(
     batch: DataFrame,
     batch_id: int,
@@ -56,78 +61,78 @@ def land_once(
 ) -> None:
     """Append the batch's rows whose ``key`` is not yet in ``target`` (exactly once per key).
 
-    The batch is evaluated once: its rows are kept while their ranges are
-    computed and what has landed is compared.
+    The batch is evaluated once: its rows are kept while their folders and
+    ranges are computed and what has landed there is compared. One landing job
+    writes to a target at a time.
     """
-    rows = batch.dropDuplicates(list(key))
-    existing = read_if_exists(batch.sparkSession, target)
-    if existing is not None:
-        rows = rows.persist()
-    new = rows
-    if existing is not None:
-        cols = list(dict.fromkeys([*partition_by, *key]))
-        new = _without(rows, _within_ranges(rows, existing, cols), cols)
+    rows = batch.dropDuplicates(list(key)).persist()
+    cols = list(dict.fromkeys([*partition_by, *key]))
+    landed = landed_near(rows, target, cols, partition_by)
+    new = rows if landed is None else without_present(rows, landed, cols)
     # Rebalance on the folder columns: each output folder gets few files, and AQE
     # splits a folder too large for one task (a hot topic or day) over several.
-    _append(new.hint("rebalance", *partition_by) if partition_by else new, batch_id, target, partition_by)
+    new = (new.hint("rebalance", *partition_by) if partition_by else new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    new.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
     rows.unpersist()
 
 
-def _within_ranges(batch: DataFrame, landed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Landed rows between the batch's smallest and largest value of every column; only those can collide with it.
+def landed_near(rows: DataFrame, target: str, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame | None:
+    """Landed rows that can collide with ``rows``: in the same folders, and between the smallest and largest value of every column.
 
-    One row of bounds reaches the driver. They select folders and, by their
-    statistics, Parquet row groups.
+    One row with the folders' values and the bounds reaches the driver. Only
+    the folders named by these values are listed; the bounds select Parquet row
+    groups by their statistics.
     """
-    bounds = batch.agg(*[F.min(c).alias(f"low_{c}") for c in columns], *[F.max(c).alias(f"high_{c}") for c in columns]).first()
-    for c in columns:
-        value = F.col(c).cast(batch.schema[c].dataType)
-        landed = landed.filter(value.between(F.lit(bounds[f"low_{c}"]), F.lit(bounds[f"high_{c}"])) | value.isNull())
+    spark, schema = rows.sparkSession, T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])
+    ranges = [c for c in columns if c not in partition_by]
+    found = rows.agg(
+        *[F.collect_set(F.coalesce(F.col(c).cast("string"), F.lit(NULL_FOLDER))).alias(c) for c in partition_by],
+        *[F.min(c).alias(f"low_{c}") for c in ranges], *[F.max(c).alias(f"high_{c}") for c in ranges],
+    ).first()
+    # Characters that folder names may escape match anything: more folders than needed are harmless.
+    folders = [f"{c}={{{','.join(sorted({re.sub(r'[^A-Za-z0-9_.-]+', '*', v) for v in found[c]}))}}}" for c in partition_by]
+    landed = read_if_exists(spark, "/".join([target, *folders]), schema, target)
+    for c in ranges if landed is not None else []:
+        landed = landed.filter(F.col(c).between(F.lit(found[f"low_{c}"]), F.lit(found[f"high_{c}"])) | F.col(c).isNull())
     return landed
 
 
-def write_batch(batch: DataFrame, batch_id: int, target: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
-    """Append a batch's rows under ``batch_id``, each ``key`` once; a replay adds only what is missing.
+def writer_of(checkpoint: str) -> str:
+    """Short name of the query that keeps its progress in ``checkpoint``, fit for a folder name."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+
+def batch_folder(target: str, writer: str, batch_id: int) -> str:
+    return f"{target}/writer={writer}/batch_id={batch_id}"
 
-    Without a ``key`` the batch is a single row.
+
+def write_batch(batch: DataFrame, batch_id: int, target: str, writer: str, key: Sequence[str] = ()) -> None:
+    """Write a batch's rows into the folder of its ``writer`` and number, each ``key`` once; a replay adds only what is missing.
+
+    Without a ``key`` the batch is a single row. Queries that write to one
+    target have names of their own, so none takes another's batch for a replay.
     """
-    existing = read_if_exists(batch.sparkSession, target)
-    if existing is not None:
-        written = existing.filter(F.col("batch_id") == F.lit(batch_id))
+    folder = batch_folder(target, writer, batch_id)
+    written = read_if_exists(batch.sparkSession, folder, batch.schema)
+    if written is not None:
         if key:
-            batch = _without(batch, written, key)
+            batch = without_present(batch, written, key)
         elif not written.isEmpty():
             return
-    _append(batch, batch_id, target, partition_by)
+    batch.withColumn("written", F.current_timestamp()).write.mode("append").parquet(folder)
 
 
-def numbered(spark: SparkSession, target: str, checkpoint: str, batch_id: int) -> int:
-    """Number of a query's micro-batch among all batches that any query ever wrote to ``target``.
-
-    A query with a new checkpoint counts its batches from 0 again; here its
-    numbers go on above those already given. A replayed batch keeps its number.
-    """
-    path = f"{target}-batches"
-    given = read_if_exists(spark, path)
-    following = 0
-    if given is not None:
-        own = (F.col("checkpoint") == checkpoint) & (F.col("batch_id") == batch_id)
-        known, highest = given.agg(F.min(F.when(own, F.col("number"))), F.max("number")).first()
-        if known is not None:
-            return known
-        following = highest + 1 if highest is not None else 0
-    row = spark.range(1).select(F.lit(checkpoint).alias("checkpoint"), F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(following).cast("bigint").alias("number"))
-    row.coalesce(1).write.mode("append").parquet(path)
-    return following
+# Batches of several writers follow one another by the time at which they were written.
+_AGE = ("written", "batch_id", "writer")
 
 
 def latest_per_key(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
-    """Rows of a batch-keyed table with the greatest ``batch_id`` per ``key``."""
+    """Every ``key``'s row in the batch that wrote it last."""
     df = read_if_exists(spark, path)
     if df is None:
         return None
-    best = df.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return df.join(best, [*key, "batch_id"])
+    columns = [c for c in df.columns if c not in (*key, "written", "writer")]
+    return df.groupBy(*key).agg(F.max_by(F.struct(*columns), F.struct(*_AGE)).alias("_row")).select(*key, "_row.*")
 
 
 def last_batch(spark: SparkSession, path: str) -> DataFrame | None:
@@ -135,8 +140,8 @@ def last_batch(spark: SparkSession, path: str) -> DataFrame | None:
     df = read_if_exists(spark, path)
     if df is None:
         return None
-    top = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(top, "batch_id")
+    top = df.agg(F.max_by(F.struct("writer", "batch_id"), F.struct(*_AGE)).alias("_top")).select("_top.*")
+    return df.join(top, ["writer", "batch_id"]).drop("writer", "written")
 
 
 def sink_append(stream: DataFrame, checkpoint: str, fmt: str = "console", path: str | None = None, available_now: bool = False):
