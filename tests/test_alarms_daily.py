@@ -14,7 +14,10 @@ from tierstream.functions.text import canonical_agency
 from tierstream.operators.decode import usable_transaction
 from tierstream.plans import alarms as A
 from tierstream.plans import daily as D
+from tierstream.plans import streams
 from tierstream.plans.transactions import transactions
+from tierstream.sources.feeds import MESSAGE_KEY, read_feed, stream_feed
+from tierstream.streaming.alerts import silent_nodes
 
 
 def _by_log(messages):
@@ -143,3 +146,49 @@ def test_stored_summaries_stay_when_days_are_added(spark, small_dir, scratch):
     D.summarise_days(rows, f"{scratch}/days")
     after = {(r.agency, r.day): bytes(r.sketch) for r in spark.read.parquet(f"{scratch}/days").collect()}
     assert len(after) > len(before) and before.items() <= after.items()
+
+
+def _silent(sensors, weights, patience=6):
+    """Silent hours of all messages, read at once: (node, µs of the hour's start) -> readings."""
+    hour = 3_600_000_000
+    readings, sent = collections.Counter(), collections.defaultdict(list)
+    for m in map(B.sensor, sensors):
+        if m["temperature"] is not None or m["vibration"] is not None:
+            readings[m["topic"].replace("sensor-data-node-", "fog-"), m["us"] // hour * hour] += 1
+    for w in map(B.weight, weights):
+        if w["node_id"] is not None and w["weight"] is not None:
+            sent[w["node_id"]].append(w["us"])
+    newest = min(max((m["us"] for m in feed), default=0) for feed in (sensors, weights))
+    return {
+        (node, start): n for (node, start), n in readings.items()
+        if start + (1 + patience + 24) * hour < newest and not any(start <= t < start + (1 + patience) * hour for t in sent[node])
+    }
+
+
+def _alerts(rows):
+    return {(r.node_id, int(r.us)): r.readings for r in rows.select("node_id", F.unix_micros("hour_start").alias("us"), "readings").collect()}
+
+
+def test_silent_nodes(spark, small_dir):
+    sensors, weights = (B.load_feed(os.path.join(small_dir, f"{t}_feed.parquet"))[0].values() for t in ("sensor", "weight"))
+    want = _silent(list(sensors), list(weights))
+    rows = streams.silent_fog_nodes(spark, small_dir)
+    assert want and _alerts(rows) == want and rows.count() == len(want)
+
+
+def test_alerts_come_once_over_days_and_restarts(spark, small_dir, scratch):
+    """Days arrive one after another, each in a run of its own that goes on from the checkpoint."""
+    feeds = {t: read_feed(spark, os.path.join(small_dir, f"{t}_feed.parquet")).dropDuplicates(MESSAGE_KEY).where("ts < '2026-03-08'") for t in ("sensor", "weight")}
+    want = _silent(*[[{**r.asDict(), "us": int(r.us)} for r in f.withColumn("us", F.unix_micros("ts")).collect()] for f in feeds.values()])
+    seen = {}
+    for day in range(2, 8):
+        for name, feed in feeds.items():
+            feed.where(F.to_date("ts") == F.lit(dt.date(2026, 3, day))).withColumnRenamed("ts", "timestamp").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        silent_nodes(
+            stream_feed(spark, f"{scratch}/sensor"), stream_feed(spark, f"{scratch}/weight"), f"{scratch}/alerts", f"{scratch}/ck", available_now=True
+        ).awaitTermination()
+        rows = spark.read.parquet(f"{scratch}/alerts")
+        found = _alerts(rows)
+        assert seen.items() <= found.items() and rows.count() == len(found)
+        seen = found
+    assert want and seen == want

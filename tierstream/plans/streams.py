@@ -19,7 +19,7 @@ from tierstream.plans import sqltext as sql
 from tierstream.session import table_path, work_dir
 from tierstream.sources.feeds import stream_feed
 from tierstream.sources.transport import FileTopics, read_topic
-from tierstream.streaming import landing, models, monitor
+from tierstream.streaming import alerts, landing, models, monitor
 from tierstream.streaming.sinks import last_batch, latest_per_key, or_empty, read_if_exists, sink_append
 
 _DECODERS = {"txn_feed": decode_transactions, "sensor_feed": decode_sensors, "weight_feed": decode_weights}
@@ -188,6 +188,15 @@ def fog_jobs_to_cloud(spark: SparkSession, data_dir: str, jobs: int = 2) -> Data
     return published.withColumn("global_weight", F.lit(cloud.global_weight if cloud else None).cast("double"))
 
 
+def silent_fog_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a fog node received readings but published no weight until six hours later."""
+    run = work_dir(spark, "silent_fog_nodes")
+    sensors = _landed(spark, data_dir, "sensor_feed", f"{run}/sensors")
+    weights = _landed(spark, data_dir, "weight_feed", f"{run}/weights")
+    _run(alerts.silent_nodes(sensors, weights, f"{run}/alerts", f"{run}/checkpoint", available_now=True))
+    return _output(spark, f"{run}/alerts", "node_id string, hour_start timestamp, readings bigint")
+
+
 def stream_local_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running means per node; the final state after the whole feed."""
     run = work_dir(spark, "stream_local_means")
