@@ -44,6 +44,13 @@ def test_totals_and_time_reports_cover_extreme_messages(spark, extreme):
     assert transactions.hourly_fraud_profile(spark, extreme).agg(F.sum("transactions")).first()[0] == 5
 
 
+def test_agencies_are_ranked_by_their_whole_blocked_amount(spark, scratch):
+    amounts = [("a", 9e17)] * 5 + [("b", 1e18), ("c", 1e17), ("d", -2e18), ("d", 5.0), ("e", 1e17)]
+    feed(spark, scratch, "txn_feed", [("transactions", transaction(i, edge_node=n, amount=a)) for i, (n, a) in enumerate(amounts)])
+    rows = transactions.top_agencies_by_blocked_amount(spark, scratch).orderBy("rank_no").collect()
+    assert [(r.rank_no, r.edge_node, r.blocked_amount) for r in rows] == [(1, "a", 4.5e18), (2, "b", 1e18), (3, "c", 1e17), (4, "e", 1e17), (5, "d", -2e18)]
+
+
 def test_streams_survive_extreme_messages(spark, extreme):
     path = f"{extreme}/txn_feed.parquet"
     for name, start in (("kpis", monitor.stream_fraud_kpis), ("latest", monitor.stream_latest_rows), ("windows", monitor.stream_window_counts)):

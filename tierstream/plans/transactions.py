@@ -132,15 +132,12 @@ def top_agencies_by_blocked_amount(spark: SparkSession, data_dir: str, k: int =
         large_sum("amount").alias("_large"),
         F.count(F.lit(1)).alias("blocked"),
     )
-    order = [F.desc("_large"), F.desc("_sum"), F.asc("edge_node")]
+    # The exact sum settles what is equal as a double.
+    agg = agg.withColumn("blocked_amount", joined_sum(F.round("_sum", 2), "_large"))
+    order = [F.desc("blocked_amount"), F.desc("_sum"), F.asc("edge_node")]
     top = agg.orderBy(*order).limit(k)
     rank = Window.orderBy(*order)
-    return top.select(
-        F.row_number().over(rank).cast("int").alias("rank_no"),
-        "edge_node",
-        joined_sum(F.round("_sum", 2), "_large").alias("blocked_amount"),
-        "blocked",
-    )
+    return top.select(F.row_number().over(rank).cast("int").alias("rank_no"), "edge_node", "blocked_amount", "blocked")
 
 
 def fraud_counts_by_window(spark: SparkSession, data_dir: str, width_seconds: int = 300) -> DataFrame:
