@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierstream.llm.bpe import encode_decode
 from tierstream.llm.copies import near_copy_marks
+from tierstream.llm.infilling import fill_in_middle, restored
 from tierstream.llm.language import fit_languages, identify
 from tierstream.llm.neighbours import nearest_vectors
 from tierstream.llm.packing import pack
@@ -63,6 +64,16 @@ def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, its digest, and that of the text restored from it."""
+    made = _documents(spark, data_dir, "text").select("doc_id", fill_in_middle("text", "doc_id").alias("made")).select("doc_id", "made.*")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def sampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance-resamples the documents towards those that people labelled as good."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
