@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierstream.functions.json import parse_map
 from tierstream.operators.decode import decode_transactions
 from tierstream.operators.sensors import label_anomalies
-from tierstream.plans import sensors, transactions, weights
+from tierstream.plans import quality, sensors, transactions, weights
 from tierstream.sources.feeds import stream_feed
 from tierstream.sources.transport import FileTopics
 from tierstream.streaming import models, monitor
@@ -51,6 +51,16 @@ def test_agencies_are_ranked_by_their_whole_blocked_amount(spark, scratch):
     assert [(r.rank_no, r.edge_node, r.blocked_amount) for r in rows] == [(1, "a", 4.5e18), (2, "b", 1e18), (3, "c", 1e17), (4, "e", 1e17), (5, "d", -2e18)]
 
 
+def test_a_repeated_key_has_its_last_value_everywhere(spark, scratch):
+    head, tail = b'{"transaction_id": 1, "edge_node": "rosso", "score": 0.5, "timestamp": 1772539200.0, ', b"}"
+    values = [b'"fraud": 1, "amount": 5, "amount": "7"', b'"fraud": 1, "amount": "7", "amount": 5', b'"amount": 1, "fraud": 2, "fraud": 2.5', b'"fraud": 1, "amount": 5, "amount": 6.5']
+    path = feed(spark, scratch, "txn_feed", [("transactions", head + v + tail) for v in values])
+    rows = decode_transactions(spark.read.parquet(path).withColumnRenamed("timestamp", "ts")).orderBy("offset").collect()
+    assert [(r.amount, r.fraud) for r in rows] == [(None, 1), (5.0, 1), (1.0, None), (6.5, 1)]
+    report = quality.transaction_quality_report(spark, scratch).first()
+    assert (report.undecodable, report.wrong_type, report.missing_field) == (0, 2, 0)
+
+
 def test_streams_survive_extreme_messages(spark, extreme):
     path = f"{extreme}/txn_feed.parquet"
     for name, start in (("kpis", monitor.stream_fraud_kpis), ("latest", monitor.stream_latest_rows), ("windows", monitor.stream_window_counts)):
@@ -103,8 +113,8 @@ def test_an_upsert_goes_on_with_a_new_checkpoint(spark, scratch):
         data = [(bytearray(json.dumps(r).encode()), "transactions", 0, 10 * run + i, AT, 0) for i, r in enumerate(rows)]
         spark.createDataFrame(data, FEED).write.parquet(f"{scratch}/{run}.parquet")
         stream = stream_feed(spark, f"{scratch}/{run}.parquet")
-        monitor.upsert_by_id(stream, f"{scratch}/log", f"{scratch}/table", f"{scratch}/checkpoint-{run}", available_now=True).awaitTermination()
-    table = {r.transaction_id: (r.amount, r.versions) for r in monitor.current_table(spark, f"{scratch}/table").collect()}
+        monitor.upsert_by_id(stream, f"{scratch}/log", f"{scratch}/checkpoint-{run}", available_now=True).awaitTermination()
+    table = {r.transaction_id: (r.amount, r.versions) for r in monitor.current_table(spark, f"{scratch}/log").collect()}
     assert table == {1: (0.0, 1), 2: (2.0, 2), 3: (1.0, 1), 4: (1.0, 1), 5: (2.0, 1)}
 
 

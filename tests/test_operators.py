@@ -10,6 +10,7 @@ from tierstream.operators.sessions import gap_sessions
 from tierstream.operators.topn import latest_n_per_group
 from tierstream.plans import cards as C
 from tierstream.plans import quality as Q
+from tierstream.sources.files import scan_agencies, write_csv
 
 
 def test_split_sizes(spark):
@@ -205,3 +206,11 @@ def test_resampled_cards_are_rows_of_their_own_agency(spark):
     assert len({(r.edge_node, r.burst, r.draw) for r in drawn}) == len(drawn) == 120
     assert all(r.amount == 7 * r.pos and (r.edge_node == "x") == (r.pos == 0) for r in drawn)
     assert len({r.pos for r in drawn}) > 5
+
+
+def test_agency_files_become_one_table(spark, scratch):
+    paths = {name: f"{scratch}/{name}" for name in ("rosso", "kaedi")}
+    for i, path in enumerate(paths.values()):
+        write_csv(spark.createDataFrame([(i, 1.5), (i, 1.5)], "Time int, Amount double"), path)
+    rows = scan_agencies(spark, paths).collect()
+    assert sorted(map(tuple, rows)) == [("kaedi", 1, 1.5)] * 2 + [("rosso", 0, 1.5)] * 2

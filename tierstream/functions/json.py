@@ -118,9 +118,18 @@ def is_nan(v) -> Column:
     return F.coalesce(F.isnan(d), F.lit(False))
 
 
+def _last_values(m: Column) -> Column:
+    """The map with the last value of every key; the parser keeps all of them and would look up the first."""
+    keys = F.map_keys(m)
+    last = F.filter(F.map_entries(m), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(m.isNull() | (F.size(F.array_distinct(keys)) == F.size(keys)), m).otherwise(F.map_from_entries(last))
+
+
 def parse_map(value) -> Column:
     """Parse a payload into ``map<string, variant>``: every top-level key, NULL unless an object."""
-    return F.from_json(payload_text(value), "map<string, variant>", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(payload_text(value), "map<string, variant>", {"allowSingleQuotes": "false"})
+    # An array of one element names the parsed map, so that it is parsed once.
+    return F.get(F.transform(F.array(parsed), _last_values), F.lit(0))
 
 
 _TYPED = {"long": "BIGINT", "int": "INT", "double": "DOUBLE", "double_nan": "DOUBLE", "string": "VARIANT"}
@@ -144,10 +153,11 @@ def typed_object(parsed, value, fields: dict[str, str]) -> Column:
     NULL), ``double_nan`` or ``string``. Numbers are parsed typed, which already
     rejects quoted numbers, booleans and fractional values for integers;
     strings are parsed as VARIANT and kept only when the JSON value is a string.
-    Two cases the typed parse cannot settle alone are rechecked with a second,
+    Three cases the typed parse cannot settle alone are rechecked with a second,
     VARIANT parse that runs only on those rows: an object whose declared fields
-    all failed or are absent (object or junk?) and a non-finite double (the
-    token ``Infinity`` or the quoted text ``"Infinity"``?).
+    all failed or are absent (object or junk?), a non-finite double (the token
+    ``Infinity`` or the quoted text ``"Infinity"``?), and a field that failed
+    (was it the last value of a repeated key, after a good one?).
     """
     text = _col(value).cast("string")
     p = _col(parsed)
@@ -160,15 +170,16 @@ def typed_object(parsed, value, fields: dict[str, str]) -> Column:
         p.isNotNull() & F.when(clean, F.lit(True)).otherwise(recheck.getField(CORRUPT).isNull()), F.lit(False)
     )
     out = {}
+    failed = p.getField(CORRUPT).isNotNull()
     for k, kind in fields.items():
         v = p.getField(k)
+        exact = F.from_json(text, f"`{k}` VARIANT", {"allowSingleQuotes": "false"}).getField(k)
         if kind == "string":
             out[k] = F.when(is_string(v), v.cast("string"))
         elif kind in ("double", "double_nan"):
-            finite = F.abs(v) < F.lit(float("inf"))
-            token = F.from_json(text, f"`{k}` VARIANT", {"allowSingleQuotes": "false"}).getField(k)
-            checked = F.when(v.isNull() | finite, v).when(is_number(token), v)
+            settled = v.isNull() | (~failed & (F.abs(v) < F.lit(float("inf"))))
+            checked = F.when(settled, v).when(is_number(exact), v)
             out[k] = F.when(~F.isnan(checked), checked) if kind == "double" else checked
         else:
-            out[k] = v
+            out[k] = F.when(v.isNull() | ~failed | is_integer(exact), v)
     return F.struct(*[c.alias(k) for k, c in out.items()], is_obj.alias("_object"))

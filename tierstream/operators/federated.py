@@ -14,8 +14,6 @@ than with statistics of the pooled data, which a federated node could not see.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 from pyspark.sql import DataFrame
@@ -101,7 +99,3 @@ def score(df: DataFrame, w: dict[str, float]) -> F.Column:
     """Anomaly probability under weights ``w``."""
     z = F.lit(w["b"]) + F.lit(w["wt"]) * F.col("x_t") + F.lit(w["wv"]) * F.col("x_v")
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
-
-def sigmoid(z: float) -> float:
-    return 1.0 / (1.0 + math.exp(-z))

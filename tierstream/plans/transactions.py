@@ -191,11 +191,11 @@ def latest_rows_per_agency(spark: SparkSession, data_dir: str, n: int = 40) -> D
     return latest.select("edge_node", "pos", "topic", "partition", "offset", "ts", "transaction_id", "amount", "fraud")
 
 
-def approx_distinct_agencies_by_day(spark: SparkSession, data_dir: str, rsd: float = 0.015) -> DataFrame:
+def approx_distinct_agencies_by_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC broker date: exact message count, estimated distinct agencies and transaction ids (HyperLogLog++).
 
-    ``rsd`` 0.015 (2^13 registers) keeps the standard error at 1.5 %, so an
-    estimate strays beyond 5 % of the exact count with a chance of about 0.1 %.
+    ``rsd`` 0.01 (2^14 registers) keeps the standard error below 1 %, so an
+    estimate strays beyond 5 % of the exact count less than once in a million days.
     """
     t = transactions(spark, data_dir).withColumn("day", utc_date("ts"))
     return t.groupBy("day").agg(

@@ -115,10 +115,17 @@ class KafkaTopics:
         return without_republished(messages.withWatermark("ts", self.lateness))
 
 
-def read_topic(spark: SparkSession, transport, topics: Sequence[str], start: str = "latest") -> DataFrame:
-    """Subscribe to ``topics`` as an unbounded table (``start`` applies to Kafka; file topics replay from the first file)."""
+def read_topic(spark: SparkSession, transport, topics: Sequence[str], start: str | None = None) -> DataFrame:
+    """Subscribe to ``topics`` as an unbounded table.
+
+    ``start`` is where a new subscriber begins: ``earliest``, ``latest`` or
+    offsets as Kafka takes them (its default: ``latest``). File topics always
+    replay from their first message and refuse another start.
+    """
     if isinstance(transport, KafkaTopics):
-        return transport.read_stream(spark, topics, start)
+        return transport.read_stream(spark, topics, start or "latest")
+    if start not in (None, "earliest"):
+        raise ValueError("file topics can only be read from the earliest message")
     return transport.read_stream(spark, topics)
 
 

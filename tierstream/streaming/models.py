@@ -23,7 +23,7 @@ from tierstream.functions.numeric import exact_mean, exact_sum, joined_sum, larg
 from tierstream.operators import sensors as S
 from tierstream.operators.decode import decode_sensors, decode_weights, encode_messages, ensure_decoded
 from tierstream.sources.feeds import MESSAGE_KEY
-from tierstream.sources.transport import FileTopics
+from tierstream.sources.transport import FileTopics, write_topic
 from tierstream.streaming.sinks import batch_folder, last_batch, write_batch, writer_of
 
 WEIGHTS_TOPIC = "model-weights"
@@ -105,7 +105,7 @@ def fog_local_model(
         model = model.select("node_id", "readings", "anomalies", "avg_temp", "avg_vib", "weight")
         write_batch(model, batch_id, model_table, writer_of(checkpoint), ["node_id"])
         written = batch.sparkSession.read.parquet(batch_folder(model_table, writer_of(checkpoint), batch_id))
-        topics.write(S.weight_messages(written, samples).select("value"), topic=WEIGHTS_TOPIC, batch_id=batch_id, writer=checkpoint)
+        write_topic(S.weight_messages(written, samples).select("value"), topics, WEIGHTS_TOPIC, batch_id, checkpoint)
 
     w = sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -180,7 +180,7 @@ def federated_model(spark, readings: DataFrame, topics: FileTopics, root: str, s
     one-row result after the last micro-batch.
     """
     routed = S.label_anomalies(S.round_measures(readings)).withColumn("topic", S.route_by_node(readings))
-    topics.write(routed.select("topic", encode_messages(routed, ["sensor_id", "temperature", "vibration", "label"])))
+    write_topic(routed.select("topic", encode_messages(routed, ["sensor_id", "temperature", "vibration", "label"])), topics)
     node_topics = topics.read_stream(spark).filter(F.col("topic").startswith(S.NODE_TOPIC_PREFIX))
     sensor_stream = node_topics.select(
         F.col("value").cast("binary").alias("value"), "topic",
