@@ -1,9 +1,13 @@
 import random
 import re
+import subprocess
+import sys
 
 import numpy as np
+import pytest
 import xxhash
 
+import tierstream.llm.simhash as simhash_module
 from tierstream.llm.components import smallest_reachable
 from tierstream.llm.simhash import near_duplicates, near_fingerprints
 
@@ -75,3 +79,38 @@ def test_long_chains_reach_their_smallest_node(spark):
     edges = spark.createDataFrame(list(zip(chain, chain[1:])) + [(500, 501), (9, 9)], "a long, b long")
     found = {r.node: r.component for r in smallest_reachable(edges).collect()}
     assert found == {n: 0 for n in range(1, 200)} | {501: 500}
+
+
+def test_long_texts_are_hashed_in_stretches(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["Ab", "c" * 40, "é", "dd"]) for _ in range(n)) + end for n in (1, 2, 3, 4, 30, 200) for end in ("", " \n ")]
+    texts += [" " * 50, "x" * 90, "x" * 90 + " y", "a " + "x" * 90 + " b c"]
+    for length in (1, 3, 5):
+        for block in (1, 16, 64):
+            monkeypatch.setattr(simhash_module, "_BLOCK", block)
+            got = [simhash_module._long_fingerprint(np.frombuffer(t.encode(), np.uint8), length) for t in texts]
+            assert got == [brute_fingerprint(t, length) for t in texts]
+
+
+LONG_TEXT = """
+import resource
+import numpy as np
+import pyarrow as pa
+from tierstream.llm import copies, ngrams, simhash, textbytes
+
+words = np.random.default_rng(0).integers(97, 123, (50_000_000 // 8, 8), np.uint8)  # made-up words
+words[:, 7] = 32
+data = words.ravel()
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+{work}
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+
+
+@pytest.mark.parametrize("work,limit", [
+    ("simhash._long_fingerprint(data, 3)", 200),
+    ("ngrams.word_hashes(data, np.array([0, len(data)]))", 900),
+])
+def test_a_text_of_50_mb_takes_bounded_memory(work, limit):
+    run = subprocess.run([sys.executable, "-c", LONG_TEXT.format(work=work)], capture_output=True, text=True, check=True)
+    assert int(run.stdout) < limit

@@ -18,6 +18,7 @@ def _byte_kinds() -> bytes:
 _KINDS = _byte_kinds()
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
+_STRETCH = 1 << 21
 #: Stands for a word that repeats one of the two before it.
 _REPEAT = np.uint64(0x5851F42D4C957F2D)
 
@@ -46,9 +47,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     bounds = np.flatnonzero(change)
     keep = kinds[bounds[:-1]] != _SPACE
     starts, ends = bounds[:-1][keep], bounds[1:][keep]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_FACTOR, len(data)), out=sums[1:])
-    hashes = _mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
+    hashes = np.empty(len(starts), np.uint64)
+    # A word's hash doesn't depend on where it stands, so long texts are hashed in stretches of whole words.
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), _STRETCH)), len(starts)))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        low, size = starts[a], int(ends[b - 1] - starts[a])
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum((data[low : low + size].astype(np.uint64) + np.uint64(1)) * _powers(_FACTOR, size), out=sums[1:])
+        hashes[a:b] = _mixed((sums[ends[a:b] - low] - sums[starts[a:b] - low]) * _powers(_INVERSE, size + 1)[starts[a:b] - low])
     first = np.searchsorted(starts, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     repeat = np.zeros(len(hashes), bool)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -20,11 +21,12 @@ PART = 2048
 #: Tree nodes that one step of a search may visit, which bounds its memory.
 VISITS = 1 << 21
 
+#: Texts are hashed in blocks of about this many bytes, and longer ones in stretches.
 _BLOCK = 1 << 20
+_WHITE = re.compile(rb"[\x20\x09-\x0D]")
 
 
-def _shingle_hashes(text: bytes, length: int) -> list[int]:
-    words = text.lower().split()
+def _shingle_hashes(words: list[bytes], length: int) -> list[int]:
     if len(words) < length:
         return [xxhash.xxh64_intdigest(b" ".join(words), SEED)] if words else []
     joined = b" ".join(words)
@@ -34,6 +36,28 @@ def _shingle_hashes(text: bytes, length: int) -> list[int]:
     return [digest(joined[a:b], SEED) for a, b in zip(starts, (ends[length - 1 :] - 1).tolist())]
 
 
+def _bits(hashes: list[int]) -> np.ndarray:
+    """One row of 64 bits for each hash."""
+    return np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+
+
+def _long_fingerprint(text: np.ndarray, length: int) -> int:
+    """SimHash of a text too long to hash at once: bits are counted stretch by stretch, each going on from the last words before it."""
+    ones, total, words, at = np.zeros(64, np.int64), 0, [], 0
+    while at < len(text):
+        end = _WHITE.search(text, min(at + _BLOCK, len(text)))
+        end = end.start() if end else len(text)
+        words += text[at:end].tobytes().lower().split()
+        at = end
+        if len(words) >= length or at == len(text):
+            # At the end, words that were all hashed before make no shingle of their own.
+            hashes = _shingle_hashes(words, length) if len(words) >= length or not total else []
+            total += len(hashes)
+            ones += _bits(hashes).sum(0, dtype=np.int64) if hashes else 0
+            words = words[len(words) - length + 1 :] if len(words) >= length else words
+    return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
+
+
 def simhash(text: Column | str, length: int = 3) -> Column:
     """64-bit SimHash (as a long) of each whole text's word shingles, repeats included.
 
@@ -48,8 +72,13 @@ def simhash(text: Column | str, length: int = 3) -> Column:
         for texts in batches:
             data, offsets = text_bytes(texts)
             for first, last in blocks(offsets, _BLOCK):
-                hashes = [_shingle_hashes(data[a:b].tobytes(), length) for a, b in zip(offsets[first:last], offsets[first + 1 : last + 1])]
-                yield pa.array(_majority(hashes).view(np.int64))
+                if offsets[last] - offsets[first] > _BLOCK:  # a single text
+                    prints = np.array([_long_fingerprint(data[offsets[first] : offsets[last]], length)], "<u8")
+                else:
+                    prints = _majority([
+                        _shingle_hashes(data[a:b].tobytes().lower().split(), length) for a, b in zip(offsets[first:last], offsets[first + 1 : last + 1])
+                    ])
+                yield pa.array(prints.view(np.int64))
 
     return fingerprint(text)
 
@@ -60,8 +89,7 @@ def _majority(hashes: list[list[int]]) -> np.ndarray:
     prints = np.zeros(len(hashes), "<u8")
     some = np.flatnonzero(sizes)
     if len(some):
-        flat = np.concatenate([np.array(hashes[i], "<u8") for i in some])
-        bits = np.unpackbits(flat.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        bits = _bits([h for i in some for h in hashes[i]])
         ones = np.add.reduceat(bits, np.cumsum(sizes[some]) - sizes[some], axis=0, dtype=np.int64)
         prints[some] = np.packbits(2 * ones > sizes[some][:, None], axis=1, bitorder="little").view("<u8").ravel()
     return prints
