@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierstream.llm.neighbours import nearest_vectors
+from tierstream.llm.neighbours import fit_forest, nearest_vectors
 from tierstream.llm.packing import best_fit, pack
 from tierstream.llm.queries import pack_documents
 
@@ -19,7 +19,7 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
     rows += [(1000 + 20 * i, v, "x") for i, v in enumerate(odd)] + [(None, [1.0] * 6, "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
     got = {}
-    for r in nearest_vectors(table, "vec_id", "embedding", F.col("vec_id") % 20 == 0, count=20).collect():
+    for r in nearest_vectors(table, "vec_id", "embedding", F.col("vec_id") % 20 == 0, count=20, recall=1).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.id, r.score))
     usable = {i: np.array(v) for i, v, _ in rows if i is not None and i < 1000 and any(v)}
     for query in (i for i in usable if i % 20 == 0):
@@ -30,7 +30,7 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
 
 
 def test_neighbours_recall_with_deep_trees_and_split_leaves(spark, monkeypatch):
-    monkeypatch.setattr("tierstream.llm.neighbours.LEAST_VISITED", 128)
+    monkeypatch.setattr("tierstream.llm.neighbours.DEPTHS", (7,))
     monkeypatch.setattr("tierstream.llm.neighbours.PART_ROWS", 100)
     rng = np.random.default_rng(1)
     data = rng.normal(size=(6000, 64))
@@ -47,6 +47,29 @@ def test_neighbours_recall_with_deep_trees_and_split_leaves(spark, monkeypatch):
     assert hits >= 0.9 * 20 * 300
 
 
+def test_searches_of_clustered_vectors_compare_few(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(100, 32)) * 3  # made-up vectors in a hundred clusters
+    data = centres[rng.integers(0, 100, 8000)] + rng.normal(size=(8000, 32)) / 2
+    forest, visits = fit_forest(np.arange(8000), data, 8000, 20, 0.95, 0)
+    leaves, hits, compared = forest.named_leaves(data), 0, 0
+    for query in range(0, 8000, 80):
+        near = np.isin(leaves, forest.search(data[query], visits, 21))
+        scores = data @ data[query]
+        scores[query] = -np.inf
+        hits += near.any(1)[np.argsort(-scores)[:20]].sum()
+        compared += near.sum()
+    assert hits >= 0.9 * 20 * 100 and compared < 0.2 * 8000 * 100
+
+
+def test_every_query_gets_as_many_neighbours_as_there_are(spark):
+    rng = np.random.default_rng(6)
+    for rows in (1, 2, 15, 21, 60):
+        table = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(rows)], "vec_id long, embedding array<double>")
+        found = nearest_vectors(table, "vec_id", "embedding", F.lit(True), count=20).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [min(20, rows - 1)] * (rows if rows > 1 else 0)
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert best_fit([6, 5, 4, 3], [0, 0, 0, 0], 10) == [0, 1, 0, 1]
     assert best_fit([6, 5, 4, 4], [1, 2, 1, 1], 10) == [0, 1, 1, 2]
