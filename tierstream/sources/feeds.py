@@ -12,8 +12,6 @@ with the event ``timestamp`` carried inside transaction payloads.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,12 +65,9 @@ def read_feed_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame
 
 
 def _stream_path(path: str) -> str:
-    # The file stream source lists a folder; a single file is addressed by a
-    # one-name glob so that nothing else in its folder is picked up.
-    stripped = path.rstrip("/")
-    if os.path.isdir(stripped) or not os.path.exists(stripped):
-        return stripped
-    folder, name = os.path.split(stripped)
+    # The file stream source wants a folder or a glob. A glob of one name fits a
+    # folder and a single file, in any store that Spark can read.
+    folder, _, name = path.rstrip("/").rpartition("/")
     return f"{folder}/{{{name}}}"
 
 
