@@ -64,9 +64,14 @@ def read_feed_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     return read_feed(spark, table_path(data_dir, table))
 
 
-def _stream_path(path: str) -> str:
-    # The file stream source wants a folder or a glob. A glob of one name fits a
-    # folder and a single file, in any store that Spark can read.
+def _stream_path(spark: SparkSession, path: str) -> str:
+    # The file stream source lists a folder; a single file is addressed by a
+    # one-name glob so that nothing else in its folder is picked up. The store
+    # that holds the path tells which it is.
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place) or store.getFileStatus(place).isDirectory():
+        return path
     folder, _, name = path.rstrip("/").rpartition("/")
     return f"{folder}/{{{name}}}"
 
@@ -76,7 +81,7 @@ def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _as_messages(reader.parquet(_stream_path(path)))
+    return _as_messages(reader.parquet(_stream_path(spark, path)))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
