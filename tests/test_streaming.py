@@ -42,7 +42,7 @@ def test_stream_kpis_and_latest_equal_batch(spark, odd_dir, scratch):
     _write_chunks(feed, pq.read_table(os.path.join(odd_dir, "txn_feed.parquet")), 3)
     q = landing.dedupe_messages(stream_feed(spark, feed, 1), f"{scratch}/landed", f"{scratch}/ck0", available_now=True)
     q.awaitTermination()
-    landed = landing.read_landed_stream(spark, f"{scratch}/landed", 1)
+    landed = landing.read_landed_stream(spark, f"{scratch}/landed", 20)  # one file per day and landed batch
     q = monitor.stream_fraud_kpis(landed, f"{scratch}/kpis", f"{scratch}/ck1", available_now=True)
     q.awaitTermination()
     batch_dir = feed  # the batch jobs read the same files

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from tierstream.functions import json as J
 
+# Keys that only the older card schema or only the current one has.
+CARD_ONLY_KEYS = ("Time", "Amount", "Class")
+CURRENT_ONLY_KEYS = ("transaction_id", "amount", "fraud", "timestamp")
+
 
 def has_key(m: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
@@ -25,6 +29,11 @@ def has_any(m: Column, keys: Sequence[str]) -> Column:
     return out
 
 
+def is_card_schema(m: Column) -> Column:
+    """The payload has keys of the older card schema and none of the current one."""
+    return ~has_any(m, CURRENT_ONLY_KEYS) & has_any(m, CARD_ONLY_KEYS)
+
+
 def present(m: Column, key: str) -> Column:
     """The key is there with a non-null value."""
     return has_key(m, key) & ~J.is_json_null(m[key])

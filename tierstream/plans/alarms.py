@@ -1,15 +1,15 @@
-"""Watching the sensor side: late weights and sensors that drift."""
+"""Watching the sensor side: late or wrong weights and sensors that drift."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierstream.functions.numeric import decimal_to_double, exact_mean, py_round
+from tierstream.functions.numeric import decimal_to_double, exact_mean, exact_part, joined_sum, large_part, py_round
 from tierstream.operators.blocks import running_values
 from tierstream.operators.decode import decode_sensors, decode_weights
 from tierstream.operators.sensors import fog_node_of_topic
-from tierstream.plans.weights import WEIGHT_TABLE, with_republished
+from tierstream.plans.weights import WEIGHT_TABLE, weights as weight_messages, with_republished
 from tierstream.sources.feeds import MESSAGE_KEY, distinct_messages, read_feed_table
 
 LOG = ["topic", "partition"]
@@ -64,6 +64,45 @@ def weight_latency_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audited_weights(readings: DataFrame, weights: DataFrame, block_us: int = _HOUR, tolerance: float = 0.0001) -> DataFrame:
+    """Add to each published weight how many messages its node had received by then and the weight they give.
+
+    ``readings`` have ``node_id``, ``arrived`` (µs), ``temperature`` and
+    ``vibration``; ``weights`` have ``node_id``, ``ts`` and ``weight``. Both are
+    laid on one time axis with running totals of the readings, so no weight sums
+    its node's readings again. Without any message, the expected weight is null.
+    """
+    sent = weights.withColumns({"arrived": F.unix_micros("ts"), "_sent": F.lit(True)})
+    axis = readings.select("node_id", "arrived", "temperature", "vibration").unionByName(sent, allowMissingColumns=True)
+    measures = ("temperature", "vibration")
+    totals = {"received": ("sum", F.when(F.col("_sent"), 0).otherwise(1).cast("bigint"))}
+    for m in measures:
+        totals |= {
+            f"_n_{m}": ("sum", F.col(m).isNotNull().cast("bigint")),
+            f"_sum_{m}": ("sum", exact_part(m)),
+            f"_large_{m}": ("sum", large_part(m)),
+        }
+    audited = running_values(axis, ["node_id"], "arrived", totals, block_us).where("_sent")
+    means = [F.when(F.col(f"_n_{m}") > 0, joined_sum(f"_sum_{m}", f"_large_{m}") / F.col(f"_n_{m}")).otherwise(0.0) for m in measures]
+    expected = F.when(F.col("received") > 0, (means[0] + F.lit(100.0) * means[1]) / F.lit(2.0))
+    audited = audited.withColumn("expected_weight", expected)
+    agrees = F.abs(F.col("weight") - F.col("expected_weight")) < F.lit(tolerance)
+    return audited.select(*weights.columns, "received", "expected_weight", agrees.alias("agrees"))
+
+
+def published_weight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published weight against the one that its node's messages up to then give.
+
+    A node that lost its state or sends wrong weights disagrees. Weights of 0
+    and republished ones are checked too. Later messages change no row.
+    """
+    feed = decode_sensors(read_feed_table(spark, data_dir, "sensor_feed")).withColumn("node_id", fog_node_of_topic())
+    messages = feed.where("node_id IS NOT NULL").select(*MESSAGE_KEY, "ts", "node_id", "temperature", "vibration")
+    published = weight_messages(spark, data_dir).where("node_id IS NOT NULL AND weight IS NOT NULL")
+    audited = audited_weights(arrival_times(distinct_messages(messages)), published.select(*MESSAGE_KEY, "ts", "node_id", "weight"))
+    return audited.drop("ts")
+
+
 #: Per measure: digits of a reading, what it may lie above the usual level for free, and the sum that raises an alarm.
 DRIFT_RULES = {"temperature": (2, "2", "20"), "vibration": (3, "0.01", "0.1")}
 _EXACT = "decimal(38,3)"

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from tierstream.functions import json as J
 from tierstream.functions.text import canonical_agency_col
 from tierstream.operators.decode import TRANSACTION_FIELDS
-from tierstream.operators.keys import extra_keys, has_any, present
+from tierstream.operators.keys import CARD_ONLY_KEYS, CURRENT_ONLY_KEYS, extra_keys, is_card_schema, present
 from tierstream.plans import sqltext as sql
 from tierstream.sources.feeds import MESSAGE_KEY, read_feed_table
 
 FEEDS = ("txn_feed", "sensor_feed", "weight_feed")
-CARD_ONLY_KEYS = ("Time", "Amount", "Class")
-CURRENT_ONLY_KEYS = ("transaction_id", "amount", "fraud", "timestamp")
 
 
 def _per_message(df: DataFrame, flags: list[str]) -> DataFrame:
@@ -28,7 +26,7 @@ def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, landed copies and counts of each defect in transaction payloads."""
     raw = read_feed_table(spark, data_dir, "txn_feed")
     m = F.col("_m")
-    card = ~has_any(m, CURRENT_ONLY_KEYS) & has_any(m, CARD_ONLY_KEYS)
+    card = is_card_schema(m)
     missing = F.lit(False)
     for k in TRANSACTION_FIELDS:
         missing = missing | ~present(m, k)
@@ -87,7 +85,7 @@ def card_schema_share(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = raw.withColumn("_m", J.parse_map("value")).select(
         *MESSAGE_KEY,
         J.as_string(m["edge_node"]).alias("edge_node"),
-        (~has_any(m, CURRENT_ONLY_KEYS) & has_any(m, CARD_ONLY_KEYS)).alias("card"),
+        is_card_schema(m).alias("card"),
     ).filter(F.col("edge_node").isNotNull())
     per = flags.dropDuplicates(MESSAGE_KEY)
     agg = per.groupBy("edge_node").agg(F.count(F.lit(1)).alias("messages"), F.count_if("card").alias("card_messages"))

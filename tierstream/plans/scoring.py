@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +107,36 @@ def score_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_tradeoff(transactions(spark, data_dir, F.col("score").isNotNull() & F.col("fraud").isNotNull()))
 
 
+# Isotonic regression interpolates between scores, which takes finite ones.
+_LARGEST_SCORE = 1.7976931348623157e308
+
+
+def fraud_probability(scored: DataFrame) -> DataFrame:
+    """For every distinct ``score``: messages, frauds, and a probability of fraud that never falls as the score rises.
+
+    The probability is the isotonic least-squares fit to the messages of
+    ``scored``, which has ``score`` and ``fraud``. Messages are counted per score
+    first. Neighbouring scores are then pooled within each range of scores, and
+    only the pools, far fewer than the scores, meet on the driver.
+    """
+    per_score = scored.groupBy("score").agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("fraud") > 0).alias("frauds"))
+    # Read by the fit and by the result.
+    levels = per_score.withColumns(
+        {
+            "_at": F.least(F.greatest("score", F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE)),
+            "_rate": F.col("frauds") / F.col("messages"),
+            "_weight": F.col("messages").cast("double"),
+        }
+    ).checkpoint()
+    fit = IsotonicRegression(featuresCol="_at", labelCol="_rate", weightCol="_weight", predictionCol="fraud_probability").fit(levels)
+    return fit.transform(levels).select("score", "messages", "frauds", "fraud_probability")
+
+
+def fraud_probability_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction score as a probability of fraud, so that alerts can be weighed by expected loss."""
+    return fraud_probability(transactions(spark, data_dir, F.col("score").isNotNull() & F.col("fraud").isNotNull()))
+
+
 def numbered_runs(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """Add ``run`` and ``reissued`` to messages with ``topic``, ``partition``, ``offset`` and ``transaction_id``.
 

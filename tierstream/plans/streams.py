@@ -17,7 +17,7 @@ from tierstream.operators import monitor as M
 from tierstream.operators.decode import decode_sensors, decode_transactions, decode_weights
 from tierstream.plans import sqltext as sql
 from tierstream.session import table_path, work_dir
-from tierstream.sources.feeds import stream_feed
+from tierstream.sources.feeds import MESSAGE_KEY, stream_feed
 from tierstream.sources.transport import FileTopics, read_topic
 from tierstream.streaming import alerts, landing, models, monitor
 from tierstream.streaming.sinks import last_batch, latest_per_key, or_empty, read_if_exists, sink_append
@@ -57,6 +57,23 @@ def land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output(spark, f"{run}/transactions", f"{_KEY}, ts timestamp, {_TRANSACTION}, extra string")
 
 
+def recover_quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions brought back from quarantine into the typed table, older card schema included.
+
+    Lands the feed, runs the recovery job over what was quarantined, and returns
+    the rows of the transactions table that came from there.
+    """
+    run = work_dir(spark, "recover_quarantined_transactions")
+    target, quarantine = f"{run}/transactions", f"{run}/quarantine"
+    _run(landing.land_transactions(_feed(spark, data_dir, "txn_feed"), target, quarantine, f"{run}/checkpoint", True))
+    schema = f"{_KEY}, {_TRANSACTION}, card_schema boolean"
+    held = read_if_exists(spark, quarantine)
+    if held is None:
+        return or_empty(spark, None, schema)
+    _run(landing.recover_transactions(landing.read_quarantine_stream(spark, quarantine), target, f"{run}/unreadable", f"{run}/checkpoint-recovery", True))
+    return _output(spark, target, schema).join(held.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
+
+
 def land_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sensor readings table; unusable messages go to quarantine."""
     run = work_dir(spark, "land_sensor_readings")

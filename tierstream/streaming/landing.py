@@ -30,11 +30,13 @@ from tierstream.operators.decode import (
 from tierstream.operators.keys import extra_object
 from tierstream.functions import json as J
 from tierstream.operators.decode import TRANSACTION_FIELDS
+from tierstream.operators.recovery import decode_recoverable
 from tierstream.operators.sensors import node_of
 from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
 from tierstream.streaming.sinks import land_once
 
 DAY = "broker_day"
+LANDED_TRANSACTION = ["topic", "partition", "offset", "ts", *TRANSACTION_FIELDS, "extra", "card_schema"]
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -92,7 +94,7 @@ def land_transactions(stream: DataFrame, target: str, quarantine: str, checkpoin
 
     def finish(good: DataFrame) -> DataFrame:
         # The key-level parse runs on usable messages only.
-        return good.withColumn("extra", extra_object(J.parse_map("value"), TRANSACTION_FIELDS))
+        return good.withColumns({"extra": extra_object(J.parse_map("value"), TRANSACTION_FIELDS), "card_schema": F.lit(False)})
 
     usable = F.col("is_object") & usable_transaction(None)
     reason = _reason(
@@ -105,8 +107,35 @@ def land_transactions(stream: DataFrame, target: str, quarantine: str, checkpoin
             (F.col("timestamp").isNull(), "no numeric timestamp"),
         ]
     )
-    columns = ["topic", "partition", "offset", "ts", "transaction_id", "amount", "edge_node", "fraud", "score", "timestamp", "extra"]
-    return land_typed(stream, decode, usable, reason, columns, target, quarantine, checkpoint, available_now, finish)
+    return land_typed(stream, decode, usable, reason, LANDED_TRANSACTION, target, quarantine, checkpoint, available_now, finish)
+
+
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, value binary"
+
+
+def read_quarantine_stream(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Stream the messages of a quarantine table, in the form that the recovery job takes."""
+    return spark.readStream.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+
+
+def recover_transactions(stream: DataFrame, target: str, unreadable: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Land quarantined messages that can still be read with certainty in the transactions table ``target``.
+
+    The others stay in quarantine, in the table ``unreadable``, each with its
+    reason. Every message is landed once, so running the job again recovers
+    nothing twice. Run it when the landing job is not writing to ``target``.
+    """
+    usable = F.col("amount").isNotNull() & F.col("fraud").isNotNull() & F.col("timestamp").isNotNull()
+    reason = _reason(
+        [
+            (F.col("value").isNull(), "null value"),
+            (~F.col("is_object"), "not a JSON object"),
+            (F.col("amount").isNull(), "no readable amount"),
+            (F.col("fraud").isNull(), "no readable fraud class"),
+            (F.col("timestamp").isNull(), "no readable event time"),
+        ]
+    )
+    return land_typed(stream, decode_recoverable, usable, reason, LANDED_TRANSACTION, target, unreadable, checkpoint, available_now)
 
 
 def land_sensor_readings(stream: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
