@@ -6,10 +6,13 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute as B
 from tests.sql_check import assert_same
 from tierstream.functions.text import canonical_agency
+from tierstream.operators.blocks import running_values
+from tierstream.operators.running import running_totals
 from tierstream.plans import scoring as S
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -50,6 +53,13 @@ def test_past_activity_with_a_hot_agency_and_equal_times(spark):
         assert B.close(got[i].mean_amount_1h, mean)
 
 
+def test_running_values_broadcast_neither_rows_nor_blocks(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("x"))
+    for rows in (running_values(df, ["k"], "x", {"n": ("sum", F.lit(1).cast("bigint"))}, 100), running_totals(df, ["k"], "x", {"n": F.lit(1)}, 100)):
+        assert all(r.n == r.x // 3 + 1 for r in rows.collect())
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_features_of_every_message(spark, small_dir):
     messages, _ = B.load_feed(os.path.join(small_dir, "txn_feed.parquet"))
     rows = [B.transaction(m) for m in messages.values()]

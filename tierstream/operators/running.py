@@ -43,8 +43,10 @@ def running_totals(
         *keys, *[F.coalesce(F.sum(f"_bt_{n}").over(before), F.lit(0)).alias(f"_bp_{n}") for n in names]
     )
     inside = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    joined = base.join(prefixes, keys)
+    rows = base.withColumns({f"_in_{n}": F.sum(f"_v_{n}").over(inside) for n in names})
+    # Blocks and rows both grow with the input, and a checkpoint's size is easily underestimated: merged, never broadcast.
+    joined = rows.join(prefixes.hint("merge"), keys)
     return joined.select(
         *[c for c in df.columns],
-        *[(F.col(f"_bp_{n}") + F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0))).alias(n) for n in names],
+        *[(F.col(f"_bp_{n}") + F.coalesce(F.col(f"_in_{n}"), F.lit(0))).alias(n) for n in names],
     )

@@ -78,7 +78,8 @@ def gap_sessions(
         .select("_k", "_b", (F.col("_before") - F.col("_joined")).alias("_offset"))
     )
 
-    sessions = local.join(buckets, ["_k", "_b"]).withColumn("_sid", F.col("_offset") + F.col("_local"))
+    # Both sides grow with the input and a checkpoint's size is easily underestimated: merged, never broadcast.
+    sessions = local.join(buckets.hint("merge"), ["_k", "_b"]).withColumn("_sid", F.col("_offset") + F.col("_local"))
     return sessions.groupBy("_k", "_sid").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
