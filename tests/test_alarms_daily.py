@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute as B
 from tierstream.functions.text import canonical_agency
+from tierstream.operators.blocks import running_values
 from tierstream.operators.decode import usable_transaction
 from tierstream.plans import alarms as A
 from tierstream.plans import daily as D
@@ -89,6 +90,19 @@ def test_drift_alarms_equal_a_sequential_sum(spark):
         assert sorted((r.measure, r.onset, r.raised, r.ended, r.peak) for r in A.drift_alarms(df, block_offsets=block).collect()) == sorted(want)
 
 
+def test_drift_alarms_sort_each_reading_once_for_all_measures(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted(df, *args, **more):
+        sorted_rows.append(df.count())
+        return running_values(df, *args, **more)
+
+    monkeypatch.setattr(A, "running_values", counted)
+    df = spark.range(50).selectExpr("'s' AS topic", "0 AS partition", "id AS offset", "70.0D AS temperature", "0.05D AS vibration")
+    assert A.drift_alarms(df).count() == 0
+    assert sorted_rows == [50, 50, 50]
+
+
 def test_drift_alarms_of_the_feed(spark, small_dir):
     sensors, _ = B.load_feed(os.path.join(small_dir, "sensor_feed.parquet"))
     want = []

@@ -121,29 +121,36 @@ def drift_alarms(readings: DataFrame, rules: dict[str, tuple[int, str, str]] = D
     never falls below 0. That is the running sum of these excesses minus its
     lowest value so far, and both are found for all parts of a log at once.
     ``readings`` have ``topic``, ``partition``, ``offset`` and the measures;
-    null readings are skipped.
+    null readings are skipped. All measures of a reading stay in one row until
+    the alarms are gathered.
     """
+    rows = readings.select(*MESSAGE_KEY, *[_exact(py_round(m, digits)).alias(m) for m, (digits, _, _) in rules.items()])
+    means = rows.groupBy(*LOG).agg(*[exact_mean(F.col(m).cast("double")).alias(f"_mean_{m}") for m in rules])
+    levels = means.select(*LOG, *[_exact(py_round(f"_mean_{m}", digits)).alias(f"_level_{m}") for m, (digits, _, _) in rules.items()])
+    # One row per log, so that no log's readings meet in one task.
+    rows = rows.join(F.broadcast(levels), LOG)
+    excess = {m: (F.col(m) - F.col(f"_level_{m}") - F.lit(slack).cast(_EXACT)).cast(_EXACT) for m, (_, slack, _) in rules.items()}
+    rows = rows.select(*MESSAGE_KEY, *[e.alias(m) for m, e in excess.items()])
+    rows = running_values(rows, LOG, "offset", {f"total_{m}": ("sum", m) for m in rules}, block_offsets)
+    rows = rows.select(*MESSAGE_KEY, *[F.when(F.col(m).isNotNull(), F.col(f"total_{m}")).alias(m) for m in rules])
+    rows = running_values(rows, LOG, "offset", {f"lowest_{m}": ("min", m) for m in rules}, block_offsets)
+    rows = rows.select(*MESSAGE_KEY, *[(F.col(m) - F.least(f"lowest_{m}", F.lit(0).cast(_EXACT))).alias(m) for m in rules])
+    at_zero = {f"rose_after_{m}": ("max", F.when(F.col(m) == 0, F.col("offset"))) for m in rules}
+    rows = running_values(rows, LOG, "offset", at_zero, block_offsets, strict=True)
     measures = [
-        F.struct(F.lit(m).alias("measure"), _exact(py_round(m, digits)).alias("reading"), F.lit(slack).cast(_EXACT).alias("slack"), F.lit(limit).cast(_EXACT).alias("limit"))
-        for m, (digits, slack, limit) in rules.items()
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("height"), F.col(f"rose_after_{m}").alias("rose_after"), F.lit(limit).cast(_EXACT).alias("limit"))
+        for m, (_, _, limit) in rules.items()
     ]
     log = [*LOG, "measure"]
-    rows = readings.select(*MESSAGE_KEY, F.explode(F.array(*measures)).alias("_m")).select(*MESSAGE_KEY, "_m.*").where("reading IS NOT NULL")
-    level = F.coalesce(*[F.when(F.col("measure") == m, py_round("_mean", digits)) for m, (digits, _, _) in rules.items()])
-    levels = rows.groupBy(*log).agg(exact_mean(F.col("reading").cast("double")).alias("_mean")).select(*log, _exact(level).alias("_level"))
-    excess = (F.col("reading") - F.col("_level") - F.col("slack")).cast(_EXACT)
-    rows = rows.join(levels, log).select(*MESSAGE_KEY, "measure", "limit", excess.alias("excess"))
-    rows = running_values(rows, log, "offset", {"total": ("sum", F.col("excess"))}, block_offsets)
-    rows = running_values(rows, log, "offset", {"lowest": ("min", F.col("total"))}, block_offsets)
-    rows = rows.withColumn("height", F.col("total") - F.least("lowest", F.lit(0).cast(_EXACT)))
-    at_zero = F.when(F.col("height") == 0, F.col("offset"))
-    rows = running_values(rows, log, "offset", {"rose_after": ("max", at_zero)}, block_offsets, strict=True)
     return (
-        rows.groupBy(*log, "rose_after")
+        rows.select(*MESSAGE_KEY, F.explode(F.array(*measures)).alias("_m"))
+        .select(*MESSAGE_KEY, "_m.*")
+        .where("height IS NOT NULL")
+        .groupBy(*log, "rose_after")
         .agg(
             F.min("offset").alias("onset"),
             F.min(F.when(F.col("height") > F.col("limit"), F.col("offset"))).alias("raised"),
-            F.min(at_zero).alias("ended"),
+            F.min(F.when(F.col("height") == 0, F.col("offset"))).alias("ended"),
             decimal_to_double(F.max("height")).alias("peak"),
         )
         .where("raised IS NOT NULL")
