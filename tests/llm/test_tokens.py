@@ -1,13 +1,16 @@
+import json
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tierstream.llm.bpe import encode_by_halves, encode_decode
-from tierstream.llm.pieces import read_vocabulary
-from tierstream.llm.token_counts import token_counts
+from tierstream.llm.pieces import PieceEncoder, read_vocabulary
+from tierstream.llm.textbytes import text_bytes
+from tierstream.llm.token_counts import TokenCounter, token_counts
 
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -69,3 +72,29 @@ def test_halves_join_to_the_whole_encoding(text):
 
 
 _TOKENIZERS = {}
+
+
+def test_a_full_memory_keeps_the_pieces_in_use(monkeypatch):
+    monkeypatch.setattr("tierstream.llm.pieces.REMEMBERED", 4)
+    encoded = []
+    encoder = PieceEncoder(lambda pieces: encoded.extend(pieces) or [len(p) for p in pieces])
+    assert encoder.values(["a", "bb", "ccc"]) == [1, 2, 3]
+    assert encoder.values(["bb", "dddd", "ccc", "e"]) == [2, 4, 3, 1]
+    assert encoded == ["a", "bb", "ccc", "dddd", "e"]
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    counter = TokenCounter(read_vocabulary(BYTE_FILE))
+    counter.count(*text_bytes(pa.array(["a word, a word. A (word) word; word's word!?"])))
+    assert [p for p in counter.encoder.known if "word" in p] == [" word", " (word", " word's"]
+
+
+@pytest.mark.parametrize("special", ["<|endoftext|>", "sep", "end.", " x"])
+def test_counts_with_other_special_tokens(special):
+    made = json.loads(read_vocabulary(BYTE_FILE))
+    made["added_tokens"][0]["content"] = special
+    vocabulary = json.dumps(made)
+    texts = ["the end. <|endoftext|> sep, separate x.", "endsep.end.! (x) it's we'll. 'Tis", "É été. naïve\nÑandú... ǅ a_b c1,2"]
+    counted = TokenCounter(vocabulary).count(*text_bytes(pa.array(texts)))
+    tokenizer = Tokenizer.from_str(vocabulary)
+    assert counted.tolist() == [len(tokenizer.encode(t, add_special_tokens=False)) for t in texts]

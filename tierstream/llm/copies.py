@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tierstream.llm.ngrams import word_hashes
-from tierstream.llm.textbytes import blocks, text_bytes
+from tierstream.llm.textbytes import blocks
 
 #: Marks of a text, and the smallest hashes that each is made of. Texts that share 80 % of their
 #: word triples have a common mark in 99.97 % of cases, texts that share 10 % in 0.02 %.
@@ -36,31 +32,24 @@ def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (mixed >> np.uint64(32)).astype(np.uint32), first
 
 
-def near_copy_marks(text: Column | str) -> Column:
+def near_copy_marks(data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """``MARKS`` numbers for each whole text, of which near copies share at least one.
 
-    The more word triples two texts have in common, the likelier they share a
-    mark. ASCII letters are lower-cased, and white space doesn't count. A text
-    without words, or null, has no marks.
+    ``data`` and ``offsets`` are texts as bytes. The more word triples two texts
+    have in common, the likelier they share a mark. ASCII letters are
+    lower-cased, and white space doesn't count. A text without words has no marks.
     """
-
-    @F.arrow_udf("array<long>")
-    def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            data, offsets = text_bytes(texts)
-            found = [np.zeros((0, MARKS), np.uint64)]
-            sizes = [np.zeros(1, np.int64)]
-            for first, last in blocks(offsets, _BLOCK):
-                low = offsets[first]
-                triples, starts = _triples(data[low : offsets[last]], offsets[first : last + 1] - low)
-                some = np.diff(starts) > 0
-                sizes.append(some * MARKS)
-                if some.any():
-                    found.append(_marks(triples, starts[:-1][some]))
-            ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).ravel().view(np.int64)))
-
-    return marks(text)
+    found = [np.zeros((0, MARKS), np.uint64)]
+    sizes = [np.zeros(1, np.int64)]
+    for first, last in blocks(offsets, _BLOCK):
+        low = offsets[first]
+        triples, starts = _triples(data[low : offsets[last]], offsets[first : last + 1] - low)
+        some = np.diff(starts) > 0
+        sizes.append(some * MARKS)
+        if some.any():
+            found.append(_marks(triples, starts[:-1][some]))
+    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).ravel().view(np.int64)))
 
 
 def _marks(triples: np.ndarray, starts: np.ndarray) -> np.ndarray:

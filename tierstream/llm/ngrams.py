@@ -18,7 +18,8 @@ def _byte_kinds() -> bytes:
 _KINDS = _byte_kinds()
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_STRETCH = 1 << 21
+#: Words are hashed in stretches of about this many bytes, which stay in a core's cache.
+_STRETCH = 1 << 15
 #: Stands for a word that repeats one of the two before it.
 _REPEAT = np.uint64(0x5851F42D4C957F2D)
 
@@ -29,6 +30,9 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+_FACTOR_POWERS, _INVERSE_POWERS = _powers(_FACTOR, 2 * _STRETCH), _powers(_INVERSE, 2 * _STRETCH)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
@@ -52,9 +56,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), _STRETCH)), len(starts)))
     for a, b in zip(cuts[:-1], cuts[1:]):
         low, size = starts[a], int(ends[b - 1] - starts[a])
+        short = size < 2 * _STRETCH
+        up, down = (_FACTOR_POWERS[:size], _INVERSE_POWERS) if short else (_powers(_FACTOR, size), _powers(_INVERSE, size))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum((data[low : low + size].astype(np.uint64) + np.uint64(1)) * _powers(_FACTOR, size), out=sums[1:])
-        hashes[a:b] = _mixed((sums[ends[a:b] - low] - sums[starts[a:b] - low]) * _powers(_INVERSE, size + 1)[starts[a:b] - low])
+        np.cumsum((data[low : low + size].astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
+        hashes[a:b] = _mixed((sums[ends[a:b] - low] - sums[starts[a:b] - low]) * down[starts[a:b] - low])
     first = np.searchsorted(starts, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     repeat = np.zeros(len(hashes), bool)

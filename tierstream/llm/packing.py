@@ -5,16 +5,40 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierstream.llm.copies import near_copy_marks
+from tierstream.llm.textbytes import blocks, text_bytes
+from tierstream.llm.token_counts import token_counter
+
 #: Pieces that one task packs together; their number follows the corpus.
 SHARD_ROWS = 2048
 
 
+def tokens_and_marks(text: Column | str, vocabulary: str) -> Column:
+    """Number of tokens (``n_tokens``) of each whole text and the ``marks`` that it shares with near copies.
+
+    Both are made in one visit to Python. A null text is an empty one.
+    """
+
+    @F.arrow_udf("n_tokens long, marks array<long>")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = token_counter(vocabulary)
+        for texts in batches:
+            data, offsets = text_bytes(texts)
+            for first, last in blocks(offsets):
+                low = offsets[first]
+                block = data[low : offsets[last]], offsets[first : last + 1] - low
+                yield pa.StructArray.from_arrays([pa.array(counter.count(*block)), near_copy_marks(*block)], ["n_tokens", "marks"])
+
+    return measure(text)
+
+
 def best_fit(sizes: list[int], marks: list[int], capacity: int) -> list[int]:
     """Bin number of each item; items come in the order in which they are to be placed.
 

@@ -8,6 +8,7 @@ position. The outcome equals encoding every text whole.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -65,7 +66,7 @@ class PieceEncoder:
         """One value per piece."""
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, pieces
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         for batch in balanced(new):
             self.known.update(zip(batch, self.encode(batch)))
         found = [self.known[p] for p in pieces]
@@ -75,10 +76,17 @@ class PieceEncoder:
         return found
 
 
-def cut_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The pieces of a block of texts, dictionary-encoded, and the number of each text's first piece."""
+def cut_texts(data: np.ndarray, offsets: np.ndarray, endings: str = "") -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of a block of texts, dictionary-encoded, and the number of each text's first piece.
+
+    Texts are also cut between an ASCII letter and a character of ``endings``.
+    """
     mark = np.zeros(len(data) + 1, bool)
     mark[safe_cuts(data)] = True
+    if endings:
+        kinds = bytes(1 if chr(b) in string.ascii_letters else 2 if chr(b) in endings else 0 for b in range(256))
+        found = np.frombuffer(data.tobytes().translate(kinds), np.uint8)
+        mark[1:-1] |= (found[1:] == 2) & (found[:-1] == 1)
     mark[offsets] = True
     starts = np.flatnonzero(mark)
     return strings(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierstream.llm.bpe import encode_decode
-from tierstream.llm.copies import near_copy_marks
 from tierstream.llm.infilling import fill_in_middle, restored
 from tierstream.llm.language import fit_languages, identify
 from tierstream.llm.neighbours import nearest_vectors
-from tierstream.llm.packing import pack
+from tierstream.llm.packing import pack, tokens_and_marks
 from tierstream.llm.pieces import read_vocabulary
 from tierstream.llm.quality import resample
 from tierstream.llm.secrets import KINDS, PATTERNS, listed, secret_spans
@@ -135,8 +134,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     the plan count tokens of the whole text.
     """
     copies = F.xxhash64(F.lower(F.translate("text", " \t\r\n", "")))
-    tokens = token_counts("text", _vocabulary("byte_bpe_50k.json"))
-    return pack(docs, "doc_id", tokens, F.col("source"), copies, CONTEXT_TOKENS, near_copy_marks("text"))
+    measured = docs.select("doc_id", "source", copies.alias("copies"), tokens_and_marks("text", _vocabulary("byte_bpe_50k.json")).alias("made"))
+    return pack(measured, "doc_id", F.col("made.n_tokens"), F.col("source"), F.col("copies"), CONTEXT_TOKENS, F.col("made.marks"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
