@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tierstream.operators.decode import decode_sensors
+from tierstream.functions import json as J
+from tierstream.operators.decode import TRANSACTION_FIELDS, decode_sensors
+from tierstream.operators.keys import extra_object
 from tierstream.plans import streams
 from tierstream.plans import transactions as T
 from tierstream.sources.feeds import read_feed, stream_feed
@@ -84,6 +86,38 @@ def test_landing_restart_and_replay(spark, odd_dir, scratch):
     assert spark.read.parquet(f"{scratch}/replay").count() == rows.dropDuplicates(["topic", "partition", "offset"]).count()
 
 
+def test_typed_landing_keeps_one_copy_of_a_batch(spark, scratch, monkeypatch):
+    plain = '"transaction_id": 1, "amount": 2.5, "fraud": 0, "timestamp": 5.0'
+    payloads = [  # made-up messages: known keys alone, unknown ones, odd spellings of keys and values, and two that are not usable
+        f'{{{plain}}}', f'{{{plain}, "edge_node": "a}}b", "score": null}}', f'{{{plain}, "source": {{"amount": 1}}}}', f'{{{plain}, "k": 1, "k": 2}}',
+        f'{{{plain}, "score": NaN}}', f'{{{plain}, "rate": NaN, "": 3}}', f'{{{plain}, "\\u0053core": 1, "\\u0073core": 2}}', '{"amount": "2.5"}', None,
+    ]
+    when = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(p and p.encode(), "t", 0, i, when, 0) for i, p in enumerate(payloads)] * 2
+    rows += [(p.encode(), None, None, None, when, 0) for p in (payloads[0], payloads[7])] * 2  # a key of nulls is a key like any other
+    feed = _local(scratch) + "/feed"
+    _write_chunks(feed, pa.table(list(zip(*rows)), schema=FEED), 1)
+    plans = []
+
+    def landed(batch, *args, **more):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        land_once(batch, *args, **more)
+
+    monkeypatch.setattr(landing, "land_once", landed)
+    landing.land_transactions(stream_feed(spark, feed), f"{scratch}/out", f"{scratch}/held", f"{scratch}/ck", True).awaitTermination()
+    # What is done to a message happens before the batch is kept; each table only picks its rows.
+    picked, kept = zip(*(p.split("InMemoryRelation") for p in plans))
+    assert len(plans) == 2 and not any("from_json" in p for p in picked) and all("Aggregate" in k for k in kept)
+
+    extra = extra_object(J.parse_map("value"), TRANSACTION_FIELDS)
+    want = {r.offset: r.extra for r in read_feed(spark, feed).select("offset", extra.alias("extra")).collect() if r.offset not in (7, 8)}
+    out, held = spark.read.parquet(f"{scratch}/out").collect(), spark.read.parquet(f"{scratch}/held").collect()
+    assert {r.offset: r.extra for r in out} == want and len(out) == len(want) and sum(v is not None for v in want.values()) == 4
+    assert {(r.offset, r.value and r.value.decode(), r.reason) for r in held} == {
+        (7, payloads[7], "no integer transaction_id"), (8, None, "null value"), (None, payloads[7], "no integer transaction_id"),
+    } and len(held) == 3
+
+
 def _sensor_rows(items, start_offset, when):
     out = []
     for i, (topic, t, v) in enumerate(items):

land_transactions: decode, deduplicate and keep each batch once

Symptom: The typed landings kept a decoded copy of every batch with all payloads, then deduplicated and kept usable and unusable messages again, each on its own. Every usable transaction was also parsed a second time to look for unknown keys.
Evidence: On 2.02 million messages (0.06 GB) the profiler counted 8 scans of stored batches in the plans, 1027 CPU seconds a GB and 1591 MB in the largest executor. Rows read were already one pass over the feed and one over the result.
Fix: A batch is deduplicated once, with payloads only where they go to quarantine, and both tables are written from that copy. Keys are listed first, and only messages with unknown ones are parsed for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1438 -> 1205 s, shuffle 2.16 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 10.35 -> 6.30 GB, longest task 44 -> 50 s, peak JVM execution memory of a task 302 -> 369 MB; at 6 GB of input CPU 6280 -> 4440 s, shuffle 12.97 -> 13.37 GB, spill 0.00 -> 0.00 GB, read 49.24 -> 37.76 GB, longest task 61 -> 72 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 1419 -> 1020 s, shuffle 2.16 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 10.35 -> 6.30 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 302 -> 369 MB.

@@ -44,6 +44,15 @@ def extra_keys(m: Column, declared: Sequence[str]) -> Column:
     return F.array_except(F.map_keys(m), F.array(*[F.lit(k) for k in declared]))
 
 
+def only_declared_keys(value: Column, declared: Sequence[str]) -> Column:
+    """True for a JSON object without keys outside ``declared``, found without decoding any value.
+
+    False also where the keys can't be listed, as beside a bare ``NaN``: only a full parse tells then.
+    """
+    keys = F.json_object_keys(value.cast("string"))
+    return F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(k) for k in declared]))) == 0, F.lit(False))
+
+
 def extra_object(m: Column, declared: Sequence[str]) -> Column:
     """JSON object of the keys outside ``declared``; NULL when there are none."""
     names = F.array(*[F.lit(k) for k in declared])

@@ -27,7 +27,7 @@ from tierstream.operators.decode import (
     decode_weights,
     usable_transaction,
 )
-from tierstream.operators.keys import extra_object
+from tierstream.operators.keys import extra_object, only_declared_keys
 from tierstream.functions import json as J
 from tierstream.operators.decode import TRANSACTION_FIELDS
 from tierstream.operators.recovery import decode_recoverable
@@ -36,7 +36,7 @@ from tierstream.sources.feeds import MESSAGE_KEY, spread_by_message
 from tierstream.streaming.sinks import land_once
 
 DAY = "broker_day"
-LANDED_TRANSACTION = ["topic", "partition", "offset", "ts", *TRANSACTION_FIELDS, "extra", "card_schema"]
+LANDED_TRANSACTION = ["topic", "partition", "offset", "ts", *TRANSACTION_FIELDS, "extra"]
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -66,22 +66,25 @@ def land_typed(
     quarantine: str,
     checkpoint: str,
     available_now: bool = False,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    marks: dict[str, bool] | None = None,
 ) -> StreamingQuery:
     """Decode a feed stream; land usable messages typed and the rest raw with a reason.
 
-    ``finish`` adds columns computed only for usable messages.
+    Both tables are written from one decoded and deduplicated copy of the batch,
+    which holds payloads only where they go to quarantine. ``marks`` are columns
+    of ``target`` with one value for everything that this job lands.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = _with_day(decode(spread_by_message(batch))).withColumn("_usable", F.coalesce(usable, F.lit(False)))
-        decoded = decoded.persist()
-        good = decoded.filter("_usable")
-        good = finish(good) if finish is not None else good
-        land_once(good.select(*columns, DAY), batch_id, target, MESSAGE_KEY, [DAY])
-        bad = decoded.filter(~F.col("_usable")).select(*MESSAGE_KEY, "ts", "value", reason.alias("reason"), DAY)
-        land_once(bad, batch_id, quarantine, MESSAGE_KEY, [DAY])
-        decoded.unpersist()
+        decoded = decode(spread_by_message(batch)).withColumn("_usable", F.coalesce(usable, F.lit(False)))
+        held = {c: F.when(~F.col("_usable"), v) for c, v in (("value", F.col("value")), ("reason", reason))}
+        rows = decoded.withColumns(held).select(*columns, *held, "_usable").dropDuplicates([*MESSAGE_KEY, "_usable"])
+        rows = _with_day(rows).persist()
+        good = rows.filter("_usable").select(*columns, *[F.lit(v).alias(c) for c, v in (marks or {}).items()], DAY)
+        land_once(good, batch_id, target, MESSAGE_KEY, [DAY], distinct=True)
+        bad = rows.filter(~F.col("_usable")).select(*MESSAGE_KEY, "ts", "value", "reason", DAY)
+        land_once(bad, batch_id, quarantine, MESSAGE_KEY, [DAY], distinct=True)
+        rows.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)
 
@@ -90,11 +93,10 @@ def land_transactions(stream: DataFrame, target: str, quarantine: str, checkpoin
     """Typed transactions with unknown keys kept as a JSON ``extra``; unusable messages quarantined."""
 
     def decode(batch: DataFrame) -> DataFrame:
-        return decode_transactions(batch, keep_value=True)
-
-    def finish(good: DataFrame) -> DataFrame:
-        # The key-level parse runs on usable messages only.
-        return good.withColumns({"extra": extra_object(J.parse_map("value"), TRANSACTION_FIELDS), "card_schema": F.lit(False)})
+        # The key-level parse runs only on usable messages that have unknown keys.
+        unknown = usable & ~only_declared_keys(F.col("value"), TRANSACTION_FIELDS)
+        rows = decode_transactions(batch, keep_value=True).withColumn("_keys", F.when(unknown, J.parse_map("value")))
+        return rows.withColumn("extra", extra_object(F.col("_keys"), TRANSACTION_FIELDS))
 
     usable = F.col("is_object") & usable_transaction(None)
     reason = _reason(
@@ -107,7 +109,7 @@ def land_transactions(stream: DataFrame, target: str, quarantine: str, checkpoin
             (F.col("timestamp").isNull(), "no numeric timestamp"),
         ]
     )
-    return land_typed(stream, decode, usable, reason, LANDED_TRANSACTION, target, quarantine, checkpoint, available_now, finish)
+    return land_typed(stream, decode, usable, reason, LANDED_TRANSACTION, target, quarantine, checkpoint, available_now, {"card_schema": False})
 
 
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, value binary"
@@ -135,7 +137,7 @@ def recover_transactions(stream: DataFrame, target: str, unreadable: str, checkp
             (F.col("timestamp").isNull(), "no readable event time"),
         ]
     )
-    return land_typed(stream, decode_recoverable, usable, reason, LANDED_TRANSACTION, target, unreadable, checkpoint, available_now)
+    return land_typed(stream, decode_recoverable, usable, reason, [*LANDED_TRANSACTION, "card_schema"], target, unreadable, checkpoint, available_now)
 
 
 def land_sensor_readings(stream: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

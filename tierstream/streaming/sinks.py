@@ -58,14 +58,16 @@ def land_once(
     target: str,
     key: Sequence[str],
     partition_by: Sequence[str] = (),
+    distinct: bool = False,
 ) -> None:
     """Append the batch's rows whose ``key`` is not yet in ``target`` (exactly once per key).
 
     The batch is evaluated once: its rows are kept while their folders and
-    ranges are computed and what has landed there is compared. One landing job
-    writes to a target at a time.
+    ranges are computed and what has landed there is compared. A caller whose
+    rows are persisted and already one per ``key`` says so with ``distinct``. One
+    landing job writes to a target at a time.
     """
-    rows = batch.dropDuplicates(list(key)).persist()
+    rows = batch if distinct else batch.dropDuplicates(list(key)).persist()
     cols = list(dict.fromkeys([*partition_by, *key]))
     landed = landed_near(rows, target, cols, partition_by)
     new = rows if landed is None else without_present(rows, landed, cols)
@@ -73,7 +75,8 @@ def land_once(
     # splits a folder too large for one task (a hot topic or day) over several.
     new = (new.hint("rebalance", *partition_by) if partition_by else new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     new.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(target)
-    rows.unpersist()
+    if not distinct:
+        rows.unpersist()
 
 
 def landed_near(rows: DataFrame, target: str, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame | None:
