@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute as B
 from tierstream.operators.recovery import decode_recoverable
 from tierstream.plans import alarms, scoring, streams
-from tierstream.sources.feeds import MESSAGE_KEY
+from tierstream.sources.feeds import FEED_SCHEMA, MESSAGE_KEY
 from tierstream.streaming import landing
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()
@@ -79,6 +79,19 @@ def test_values_in_quotes(spark):
     assert [tuple(r) for r in out.select("transaction_id", "amount", "fraud", "timestamp").collect()] == [w for _, w in cases]
 
 
+def test_recovered_rows_are_found_without_the_other_transactions(spark, scratch):
+    usable = {"transaction_id": 1, "amount": 2.5, "fraud": 0, "timestamp": 5.0}
+    # Made-up messages: usable, readable on a second look, unreadable, and a readable one without an offset.
+    feeds = {"some": [(usable, 0), (usable | {"amount": "7"}, 1), ({"amount": 1}, 2), (usable | {"amount": "8"}, None)], "none": [({"amount": 1}, 0)]}
+    found = {}
+    for name, messages in feeds.items():
+        rows = [(bytearray(json.dumps(m).encode()), "t", 0, o, dt.datetime(2026, 3, 2), 0) for m, o in messages] * 2
+        spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{scratch}/{name}/txn_feed.parquet")
+        found[name] = streams.recover_quarantined_transactions(spark, f"{scratch}/{name}")
+    assert [(r.offset, r.amount) for r in found["some"].collect()] == [(1, 7.0)] and found["none"].collect() == []
+    assert "Join" not in found["some"]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_message_is_in_one_table_after_repeated_recovery(spark, small_dir, scratch):
     target, quarantine, rest = (f"{scratch}/{n}" for n in ("transactions", "quarantine", "unreadable"))
     landing.land_transactions(streams._feed(spark, small_dir, "txn_feed"), target, quarantine, f"{scratch}/ck", True).awaitTermination()

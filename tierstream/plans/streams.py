recover_quarantined_transactions: find recovered rows by a mark, not a join

Symptom: To return the few recovered transactions, the job read the whole transactions table again and joined it with the quarantine.
Evidence: On 0.01 GB the profiler counted 609,170 rows read for 7,026 returned; on 0.06 GB 6,091,676 rows for 70,812, and 320 MB shuffled.
Fix: Each landing job marks its rows in the column "recovered". The result is a filter on it, and Parquet statistics skip the files that hold no recovered row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1504 -> 1585 s, shuffle 2.51 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 6.20 GB, longest task 36 -> 55 s, peak JVM execution memory of a task 302 -> 369 MB; at 6 GB of input CPU 6296 -> 5027 s, shuffle 19.98 -> 15.51 GB, spill 0.00 -> 0.00 GB, read 51.96 -> 37.15 GB, longest task 52 -> 68 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1681 -> 1150 s, shuffle 2.51 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 6.20 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 302 -> 369 MB.

@@ -67,11 +67,14 @@ def recover_quarantined_transactions(spark: SparkSession, data_dir: str) -> Data
     target, quarantine = f"{run}/transactions", f"{run}/quarantine"
     _run(landing.land_transactions(_feed(spark, data_dir, "txn_feed"), target, quarantine, f"{run}/checkpoint", True))
     schema = f"{_KEY}, {_TRANSACTION}, card_schema boolean"
-    held = read_if_exists(spark, quarantine)
-    if held is None:
+    if read_if_exists(spark, quarantine) is None:
         return or_empty(spark, None, schema)
     _run(landing.recover_transactions(landing.read_quarantine_stream(spark, quarantine), target, f"{run}/unreadable", f"{run}/checkpoint-recovery", True))
-    return _output(spark, target, schema).join(held.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
+    landed = read_if_exists(spark, target)
+    if landed is not None:
+        # A file holds what one job landed, so its statistics tell whether it has to be read. Rows without a whole key are left out.
+        landed = landed.filter("recovered").dropna(subset=MESSAGE_KEY)
+    return or_empty(spark, landed, schema)
 
 
 def land_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def land_transactions(stream: DataFrame, target: str, quarantine: str, checkpoin
             (F.col("timestamp").isNull(), "no numeric timestamp"),
         ]
     )
-    return land_typed(stream, decode, usable, reason, LANDED_TRANSACTION, target, quarantine, checkpoint, available_now, {"card_schema": False})
+    return land_typed(stream, decode, usable, reason, LANDED_TRANSACTION, target, quarantine, checkpoint, available_now, {"card_schema": False, "recovered": False})
 
 
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, value binary"
@@ -123,8 +123,8 @@ def read_quarantine_stream(spark: SparkSession, quarantine: str) -> DataFrame:
 def recover_transactions(stream: DataFrame, target: str, unreadable: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Land quarantined messages that can still be read with certainty in the transactions table ``target``.
 
-    The others stay in quarantine, in the table ``unreadable``, each with its
-    reason. Every message is landed once, so running the job again recovers
+    They are marked ``recovered`` there. The others stay in quarantine, in the
+    table ``unreadable``, each with its reason. Every message is landed once, so running the job again recovers
     nothing twice. Run it when the landing job is not writing to ``target``.
     """
     usable = F.col("amount").isNotNull() & F.col("fraud").isNotNull() & F.col("timestamp").isNotNull()
@@ -137,7 +137,7 @@ def recover_transactions(stream: DataFrame, target: str, unreadable: str, checkp
             (F.col("timestamp").isNull(), "no readable event time"),
         ]
     )
-    return land_typed(stream, decode_recoverable, usable, reason, [*LANDED_TRANSACTION, "card_schema"], target, unreadable, checkpoint, available_now)
+    return land_typed(stream, decode_recoverable, usable, reason, [*LANDED_TRANSACTION, "card_schema"], target, unreadable, checkpoint, available_now, {"recovered": True})
 
 
 def land_sensor_readings(stream: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
