@@ -53,6 +53,14 @@ def test_past_activity_with_a_hot_agency_and_equal_times(spark):
         assert B.close(got[i].mean_amount_1h, mean)
 
 
+def test_running_values_shuffle_the_given_columns_alone(spark):
+    df = spark.createDataFrame([("a", 1, 2), ("a", 1, None), ("a", 250, 5), ("b", 3, 1), ("b", 3, 1)], "k string, x bigint, v bigint")
+    rows = running_values(df, ["k"], "x", {"s": ("sum", F.col("v") * 7), "m": ("max", "v")}, 100, strict=True)
+    assert sorted((r.k, r.x, r.s, r.m) for r in rows.collect()) == [("a", 1, 0, None), ("a", 1, 0, None), ("a", 250, 14, 2), ("b", 3, 0, None), ("b", 3, 0, None)]
+    before, moved = rows._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "* 7" in before and "* 7" not in moved.split("LogicalRDD")[0]
+
+
 def test_running_values_broadcast_neither_rows_nor_blocks(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("x"))
     for rows in (running_values(df, ["k"], "x", {"n": ("sum", F.lit(1).cast("bigint"))}, 100), running_totals(df, ["k"], "x", {"n": F.lit(1)}, 100)):

@@ -41,8 +41,8 @@ def running_values(
 ) -> DataFrame:
     """Add for each entry of ``values`` its sum, min or max over the rows of the same ``by`` up to this one.
 
-    ``values`` maps each new column to ``("sum" | "min" | "max", column)``; a
-    column of ``df`` given by its name is not stored twice. Rows with the same
+    ``values`` maps each new column to ``("sum" | "min" | "max", column)``; the
+    columns are worked out where they are summed and not stored. Rows with the same
     ``order`` count as one another's past, or with ``strict`` do not. With ``backwards``, the values run from the greatest ``order`` down.
     ``order`` is a bigint and ``width`` the length of a block in its units.
     Without a value, sums are 0, and min and max null. Sums should be over exact
@@ -50,17 +50,15 @@ def running_values(
     columns hold no nulls.
     """
     place = -F.col(order) if backwards else F.col(order)
-    source = {n: c if isinstance(c, str) else f"_value_{n}" for n, (_, c) in values.items()}
-    made = {source[n]: c for n, (_, c) in values.items() if not isinstance(c, str)}
-    base = df.withColumns({"_block": place - F.pmod(place, F.lit(width)), **made})
     # Read twice, by the blocks and by the rows: computed once and kept in the shared folder.
-    base = base.checkpoint()
+    base = df.withColumn("_block", place - F.pmod(place, F.lit(width))).checkpoint()
     keys = [*by, "_block"]
-    blocks = base.groupBy(*keys).agg(*[_FUNCTIONS[how](source[n]).alias(f"_total_{n}") for n, (how, _) in values.items()])
+    blocks = base.groupBy(*keys).agg(*[_FUNCTIONS[how](c).alias(f"_total_{n}") for n, (how, c) in values.items()])
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select(*keys, *[_FUNCTIONS[how](f"_total_{n}").over(earlier).alias(f"_start_{n}") for n, (how, _) in values.items()])
     inside = Window.partitionBy(*keys).orderBy(place).rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
-    rows = base.withColumns({f"_inside_{n}": _FUNCTIONS[how](source[n]).over(inside) for n, (how, _) in values.items()})
+    # Rows move to their blocks before the values are computed, so the shuffle carries the columns of df alone.
+    rows = base.repartition(*keys).withColumns({f"_inside_{n}": _FUNCTIONS[how](c).over(inside) for n, (how, c) in values.items()})
     # Blocks and rows both grow with the input, and a checkpoint's size is easily underestimated, so neither may be
     # broadcast. The window leaves the rows in the order of the merge, which saves a second sort.
     rows = rows.join(starts.hint("merge"), keys)
